@@ -61,16 +61,21 @@ def as_boolean(record: Column, name: str) -> Column:
 
 def type_ok(record: Column, name: str, kind: str) -> Column:
     """True when the member is absent, JSON null or of the expected kind."""
-    check = {"integer": is_integer, "string": is_string, "boolean": is_boolean}[kind]
+    check = {"integer": is_integer, "int32": is_integer, "string": is_string, "boolean": is_boolean}[kind]
     return is_absent(record, name) | F.coalesce(is_json_null(record, name), F.lit(False)) | check(record, name)
 
 
 def typed_value(record: Column, name: str, kind: str) -> Column:
     """The member converted to the column type of ``kind`` (NULL when absent or JSON null)."""
-    getter = {"integer": as_integer, "string": as_string, "boolean": as_boolean}[kind]
+    getter = {"integer": as_integer, "int32": as_int32, "string": as_string, "boolean": as_boolean}[kind]
     return getter(record, name)
 
 
+def as_int32(record: Column, name: str) -> Column:
+    """The member as INT when it is a JSON integer in the 32-bit range, else NULL."""
+    return F.when(is_integer(record, name), F.try_variant_get(record, f"$.{name}", "int"))
+
+
 def with_default(record: Column, name: str, kind: str, default) -> Column:
     """Mapped value: ``default`` when the member is absent, NULL when JSON null."""
     value = typed_value(record, name, kind)

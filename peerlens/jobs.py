@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import schemas
 from .operators import approx, graph, marts, membership, pairs, quality, reports, staging
-from .tables import RawTables, read_raw_tables, read_table
+from .plans import load_reports, models, refresh
+from .sinks.tables import TableStore
+from .sources import api_pages
+from .tables import RawTables, new_run_folder, read_api_log, read_raw_tables, read_table
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -314,3 +318,105 @@ def blank_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_port_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return quality.invalid_port_addresses(read_table(spark, folder, "network_ixlan_connections"))
+
+
+# --- loads and refresh ----------------------------------------------------------------
+
+
+def _refresh_run(spark: SparkSession, folder: str, targets: list[str] | None = None):
+    """Run the loads for ``targets`` into a fresh run folder; return (loaded, store, stored tables)."""
+    stored = _raw(spark, folder)
+    pages = read_api_log(spark, folder)
+    store = TableStore(spark, new_run_folder(spark, "refresh"))
+    loaded = refresh.load_tables(store, pages, stored, refresh.default_load_ts(pages), targets)
+    return loaded, store, stored
+
+
+def read_api_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return api_pages.read_api_pages(read_api_log(spark, folder))
+
+
+def load_organizations(spark: SparkSession, folder: str) -> DataFrame:
+    return _refresh_run(spark, folder, ["organizations"])[0].tables["organizations"]
+
+
+def load_networks(spark: SparkSession, folder: str) -> DataFrame:
+    return _refresh_run(spark, folder, ["networks"])[0].tables["networks"]
+
+
+def load_exchanges(spark: SparkSession, folder: str) -> DataFrame:
+    return _refresh_run(spark, folder, ["internet_exchanges"])[0].tables["internet_exchanges"]
+
+
+def load_lans(spark: SparkSession, folder: str) -> DataFrame:
+    return _refresh_run(spark, folder, ["ix_lans"])[0].tables["ix_lans"]
+
+
+def load_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    return _refresh_run(spark, folder, ["asset_facilities"])[0].tables["asset_facilities"]
+
+
+def load_facility_links(spark: SparkSession, folder: str) -> DataFrame:
+    return _refresh_run(spark, folder, ["facility_network_map"])[0].tables["facility_network_map"]
+
+
+def load_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return _refresh_run(spark, folder, ["network_ixlan_connections"])[0].tables["network_ixlan_connections"]
+
+
+def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+    loaded, store, _ = _refresh_run(spark, folder)
+    table = store.write("quarantine", load_reports.quarantine_bad_records(loaded.rejects))
+    return table.select("endpoint", "seq", "record_id", "reason")
+
+
+def upsert_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    loaded, _, stored = _refresh_run(spark, folder)
+    return load_reports.upsert_change_report(stored.as_dict(), loaded.tables, loaded.winners, loaded.rejects)
+
+
+def stale_update_report(spark: SparkSession, folder: str) -> DataFrame:
+    loaded, store, stored = _refresh_run(
+        spark, folder, ["organizations", "networks", "internet_exchanges", "ix_lans", "network_ixlan_connections"]
+    )
+    return load_reports.stale_update_report(stored.as_dict(), loaded.winners, store.read("api_records"))
+
+
+def connection_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    loaded, store, stored = _refresh_run(spark, folder, ["networks", "ix_lans"])
+    return load_reports.connection_change_history(
+        stored.network_ixlan_connections, store.read("api_records"), loaded.tables["networks"], loaded.tables["ix_lans"]
+    )
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    stored = _raw(spark, folder)
+    pages = read_api_log(spark, folder)
+    store = TableStore(spark, new_run_folder(spark, "refresh"))
+    _, counts = models.refresh_all(store, pages, stored, refresh.default_load_ts(pages))
+    return counts
+
+
+def _namespace_with_raw(spark: SparkSession, folder: str, namespace: str) -> TableStore:
+    run = new_run_folder(spark, "models")
+    models.ensure_namespace(spark, namespace, f"{run}/catalog")
+    models.register_raw_tables(spark, namespace, {name: f"{folder.rstrip('/')}/{name}.parquet" for name in schemas.RAW_SCHEMAS})
+    return TableStore(spark, f"{run}/marts")
+
+
+def rebuild_models(spark: SparkSession, folder: str, namespace: str = "analytics") -> DataFrame:
+    store = _namespace_with_raw(spark, folder, namespace)
+    return models.rebuild_models(spark, namespace, store)
+
+
+def census_catalog(spark: SparkSession, folder: str, namespace: str = "analytics") -> DataFrame:
+    store = _namespace_with_raw(spark, folder, namespace)
+    models.rebuild_models(spark, namespace, store)
+    return models.census_catalog(spark, namespace)
+
+
+def incremental_network_mart(spark: SparkSession, folder: str) -> DataFrame:
+    loaded, store, stored = _refresh_run(spark, folder, ["organizations", "networks", "network_ixlan_connections"])
+    previous = store.ensure("mart_network_peering_summary", lambda: network_mart(stored))
+    updated = models.incremental_network_mart(previous, stored, loaded)
+    return store.write("mart_network_peering_summary", updated)
