@@ -15,6 +15,7 @@ from .operators import approx, graph, marts, membership, pairs, quality, reports
 from .plans import load_reports, models, refresh
 from .sinks.tables import TableStore
 from .sources import api_pages
+from .streaming import page_stream
 from .tables import RawTables, new_run_folder, read_api_log, read_raw_tables, read_table
 
 
@@ -420,3 +421,61 @@ def incremental_network_mart(spark: SparkSession, folder: str) -> DataFrame:
     previous = store.ensure("mart_network_peering_summary", lambda: network_mart(stored))
     updated = models.incremental_network_mart(previous, stored, loaded)
     return store.write("mart_network_peering_summary", updated)
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+
+def _stream_inputs(spark: SparkSession, folder: str):
+    """Stored tables, the load time and the parent tables the connection stream checks against."""
+    stored = _raw(spark, folder)
+    pages = read_api_log(spark, folder)
+    load_ts = refresh.default_load_ts(pages)
+    store = TableStore(spark, new_run_folder(spark, "stream-parents"))
+    parents = refresh.load_tables(store, pages, stored, load_ts, ["networks", "ix_lans"])
+    return stored, load_ts, parents
+
+
+def stream_connection_load(spark: SparkSession, folder: str) -> DataFrame:
+    stored, load_ts, parents = _stream_inputs(spark, folder)
+    run = new_run_folder(spark, "stream-connections")
+    state = page_stream.BatchState(spark, f"{run}/state")
+    cfg = page_stream.ConnectionStreamConfig(
+        stored.network_ixlan_connections, parents.tables["networks"], parents.tables["ix_lans"], load_ts
+    )
+    page_stream.run_stream(
+        page_stream.api_page_stream(spark, folder), page_stream.connection_batch_function(state, cfg), f"{run}/checkpoint"
+    )
+    return page_stream.final_table(state, "connections", stored.network_ixlan_connections)
+
+
+def stream_ix_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    stored, load_ts, parents = _stream_inputs(spark, folder)
+    run = new_run_folder(spark, "stream-ix-traffic")
+    state = page_stream.BatchState(spark, f"{run}/state")
+    cfg = page_stream.ConnectionStreamConfig(
+        stored.network_ixlan_connections, parents.tables["networks"], parents.tables["ix_lans"], load_ts,
+        internet_exchanges=stored.internet_exchanges, mart_lans=stored.ix_lans,
+    )
+    page_stream.run_stream(
+        page_stream.api_page_stream(spark, folder),
+        page_stream.connection_batch_function(state, cfg, with_mart=True),
+        f"{run}/checkpoint",
+    )
+    return page_stream.final_table(
+        state, "mart", marts.mart_ix_traffic_linked(stored.internet_exchanges, stored.ix_lans, stored.network_ixlan_connections)
+    )
+
+
+def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    stored = _raw(spark, folder)
+    pages = read_api_log(spark, folder)
+    run = new_run_folder(spark, "stream-rejects")
+    state = page_stream.BatchState(spark, f"{run}/state")
+    page_stream.run_stream(
+        page_stream.api_page_stream(spark, folder),
+        page_stream.reject_counts_batch_function(state, stored, refresh.default_load_ts(pages)),
+        f"{run}/checkpoint",
+    )
+    empty = spark.createDataFrame([], "endpoint string, reason string, records bigint")
+    return page_stream.final_table(state, "reject_counts", empty)
