@@ -324,45 +324,49 @@ def invalid_port_addresses(spark: SparkSession, folder: str) -> DataFrame:
 # --- loads and refresh ----------------------------------------------------------------
 
 
-def _refresh_run(spark: SparkSession, folder: str, targets: list[str] | None = None):
+def _refresh_run(spark: SparkSession, folder: str, targets: list[str] | None = None, keep_reports: bool = True):
     """Run the loads for ``targets`` into a fresh run folder; return (loaded, store, stored tables)."""
     stored = _raw(spark, folder)
     pages = read_api_log(spark, folder)
     store = TableStore(spark, new_run_folder(spark, "refresh"))
-    loaded = refresh.load_tables(store, pages, stored, refresh.default_load_ts(pages), targets)
+    loaded = refresh.load_tables(store, pages, stored, refresh.default_load_ts(pages), targets, keep_reports)
     return loaded, store, stored
 
 
+def _load_only(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return _refresh_run(spark, folder, [table], keep_reports=False)[0].tables[table]
+
+
 def read_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     return api_pages.read_api_pages(read_api_log(spark, folder))
 
 
 def load_organizations(spark: SparkSession, folder: str) -> DataFrame:
-    return _refresh_run(spark, folder, ["organizations"])[0].tables["organizations"]
+    return _load_only(spark, folder, "organizations")
 
 
 def load_networks(spark: SparkSession, folder: str) -> DataFrame:
-    return _refresh_run(spark, folder, ["networks"])[0].tables["networks"]
+    return _load_only(spark, folder, "networks")
 
 
 def load_exchanges(spark: SparkSession, folder: str) -> DataFrame:
-    return _refresh_run(spark, folder, ["internet_exchanges"])[0].tables["internet_exchanges"]
+    return _load_only(spark, folder, "internet_exchanges")
 
 
 def load_lans(spark: SparkSession, folder: str) -> DataFrame:
-    return _refresh_run(spark, folder, ["ix_lans"])[0].tables["ix_lans"]
+    return _load_only(spark, folder, "ix_lans")
 
 
 def load_facilities(spark: SparkSession, folder: str) -> DataFrame:
-    return _refresh_run(spark, folder, ["asset_facilities"])[0].tables["asset_facilities"]
+    return _load_only(spark, folder, "asset_facilities")
 
 
 def load_facility_links(spark: SparkSession, folder: str) -> DataFrame:
-    return _refresh_run(spark, folder, ["facility_network_map"])[0].tables["facility_network_map"]
+    return _load_only(spark, folder, "facility_network_map")
 
 
 def load_connections(spark: SparkSession, folder: str) -> DataFrame:
-    return _refresh_run(spark, folder, ["network_ixlan_connections"])[0].tables["network_ixlan_connections"]
+    return _load_only(spark, folder, "network_ixlan_connections")
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,7 +436,7 @@ def _stream_inputs(spark: SparkSession, folder: str):
     pages = read_api_log(spark, folder)
     load_ts = refresh.default_load_ts(pages)
     store = TableStore(spark, new_run_folder(spark, "stream-parents"))
-    parents = refresh.load_tables(store, pages, stored, load_ts, ["networks", "ix_lans"])
+    parents = refresh.load_tables(store, pages, stored, load_ts, ["networks", "ix_lans"], keep_reports=False)
     return stored, load_ts, parents
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Put the columns of a one-row global aggregate beside every row of ``df``.
 
-    ``one_row`` is an ungrouped aggregate, so it has exactly one row: broadcasting
-    it is safe at any data size, and the join is an equi-join on a constant key.
+    ``one_row`` is an ungrouped aggregate, so it has exactly one row; each of its
+    columns becomes a scalar subquery, which Spark evaluates once and inlines as
+    a constant, with no join at all.
     """
-    key = "__one_row_key"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
 
 
 def _desc(name: str) -> Column:

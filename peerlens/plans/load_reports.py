@@ -67,8 +67,7 @@ def _key_counts(name: str, stored: DataFrame, new: DataFrame, applied: DataFrame
 
 
 def _attach(counts: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    key = "__k"
-    joined = counts.withColumn(key, F.lit(1)).join(F.broadcast(rejected.withColumn(key, F.lit(1))), key)
+    joined = counts.withColumn("rejected", rejected.select("rejected").scalar())
     return joined.select(
         F.lit(name).alias("table_name"),
         *[F.col(c).cast("bigint").alias(c) for c in ("inserted", "updated", "unchanged", "untouched", "rejected")],

@@ -112,22 +112,27 @@ def load_tables(
     stored: RawTables,
     load_ts: dt.datetime,
     targets: list[str] | None = None,
+    keep_reports: bool = True,
 ) -> LoadedTables:
     """Run the loads for ``targets`` (all seven by default), parents first.
 
-    Each new table, its applied winners and its rejected records are published in
-    ``store``; a table already committed there is reused, not loaded again.
+    Each new table is published in ``store``, and with ``keep_reports`` also its
+    applied winners and its rejected records; a step already committed there is
+    reused, not loaded again.
     """
     ts = F.lit(load_ts).cast("timestamp_ntz")
     records = store.ensure("api_records", lambda: api_records(api_pages))
     out = LoadedTables({}, {}, {})
     for name in needed_for(targets or list(LOAD_ORDER)):
-        if not (store.has(name) and store.has(f"{name}__winners") and store.has(f"{name}__rejects")):
+        parts = [name] + ([f"{name}__winners", f"{name}__rejects"] if keep_reports else [])
+        if not all(store.has(p) for p in parts):
             result = run_load(name, records, stored, out.tables, ts)
-            store.write(f"{name}__rejects", result.rejects)
-            store.write(f"{name}__winners", result.winners)
+            if keep_reports:
+                store.write(f"{name}__rejects", result.rejects)
+                store.write(f"{name}__winners", result.winners)
             store.write(name, result.table)
         out.tables[name] = store.read(name)
-        out.winners[name] = store.read(f"{name}__winners")
-        out.rejects[name] = store.read(f"{name}__rejects")
+        if keep_reports:
+            out.winners[name] = store.read(f"{name}__winners")
+            out.rejects[name] = store.read(f"{name}__rejects")
     return out
