@@ -115,6 +115,25 @@ def merge_upsert(stored: DataFrame, winners: DataFrame, schema, load_ts: Column)
     return joined.select(*[col.cast(schema[name].dataType).alias(name) for col, name in zip(cols, names)])
 
 
+ADMISSION_REASONS = ("no_id", "not_admitted")
+
+
+def cap_in_source_order(checked: DataFrame, cap: int | None) -> DataFrame:
+    """Keep only the first ``cap`` admitted records in API order (``seq``); ``None`` keeps all.
+
+    The cap counts records that pass admission, before parent checks and
+    de-duplication, so fewer rows than the cap may be stored. Records refused at
+    admission stay, so that they are still reported. The first ``cap`` are found
+    with a top-k (sort plus limit), never a global sort.
+    """
+    if cap is None:
+        return checked
+    admitted = F.col("reason").isNull() | ~F.col("reason").isin(*ADMISSION_REASONS)
+    first = checked.filter(admitted).orderBy("seq").limit(cap).select(F.col("seq").alias("__capped_seq"))
+    kept = checked.join(F.broadcast(first), F.col("seq") == F.col("__capped_seq"), "left")
+    return kept.filter(~admitted | F.col("__capped_seq").isNotNull()).drop("__capped_seq")
+
+
 def _mapped(checked: DataFrame, columns: list[tuple[str, Column]]) -> DataFrame:
     return checked.filter(F.col("reason").isNull()).select("seq", "record_id", *[c.alias(n) for n, c in columns])
 
@@ -140,12 +159,13 @@ def _no_id_check() -> tuple[str, Column]:
 ORG_TEXT = ["website", "city", "country", "region_continent", "address1", "address2", "zipcode", "state", "phone", "email"]
 
 
-def load_organizations(records: DataFrame, stored: DataFrame, load_ts: Column) -> LoadResult:
+def load_organizations(records: DataFrame, stored: DataFrame, load_ts: Column, cap: int | None = None) -> LoadResult:
     """Upsert ``org`` records: names longer than 2 characters, optional text '' when absent."""
     recs = _endpoint(records, "org")
     checked = recs.withColumn(
         "reason", _first_reason([_no_id_check(), ("not_admitted", _text_longer_than("name", 2))])
     )
+    checked = cap_in_source_order(checked, cap)
     mapped = _mapped(
         checked,
         [("org_id", F.col("record_id")), ("name", J.as_string(_rec(), "name"))]
@@ -159,7 +179,7 @@ def load_organizations(records: DataFrame, stored: DataFrame, load_ts: Column) -
 # --- exchanges ---------------------------------------------------------------------
 
 
-def load_exchanges(records: DataFrame, stored: DataFrame, load_ts: Column) -> LoadResult:
+def load_exchanges(records: DataFrame, stored: DataFrame, load_ts: Column, cap: int | None = None) -> LoadResult:
     """Upsert ``ix`` records in the target countries with a website and a name longer than 3."""
     recs = _endpoint(records, "ix")
     admitted = (
@@ -169,6 +189,7 @@ def load_exchanges(records: DataFrame, stored: DataFrame, load_ts: Column) -> Lo
         & _text_longer_than("name", 3)
     )
     checked = recs.withColumn("reason", _first_reason([_no_id_check(), ("not_admitted", admitted)]))
+    checked = cap_in_source_order(checked, cap)
     mapped = _mapped(
         checked,
         [
@@ -190,7 +211,7 @@ def load_exchanges(records: DataFrame, stored: DataFrame, load_ts: Column) -> Lo
 # --- facilities ----------------------------------------------------------------------
 
 
-def load_facilities(records: DataFrame, stored: DataFrame, load_ts: Column) -> LoadResult:
+def load_facilities(records: DataFrame, stored: DataFrame, load_ts: Column, cap: int | None = None) -> LoadResult:
     """Insert ``fac`` records not yet stored; stored facilities are never updated.
 
     Admission needs a target country, a name longer than 3 and a ``city`` member
@@ -199,6 +220,7 @@ def load_facilities(records: DataFrame, stored: DataFrame, load_ts: Column) -> L
     recs = _endpoint(records, "fac")
     admitted = _countries_ok() & _text_longer_than("name", 3) & ~J.is_absent(_rec(), "city")
     checked = recs.withColumn("reason", _first_reason([_no_id_check(), ("not_admitted", admitted)]))
+    checked = cap_in_source_order(checked, cap)
     mapped = _mapped(
         checked,
         [
@@ -226,7 +248,9 @@ def load_facilities(records: DataFrame, stored: DataFrame, load_ts: Column) -> L
 # --- networks --------------------------------------------------------------------------
 
 
-def load_networks(records: DataFrame, stored: DataFrame, organizations: DataFrame, load_ts: Column) -> LoadResult:
+def load_networks(
+    records: DataFrame, stored: DataFrame, organizations: DataFrame, load_ts: Column, cap: int | None = None
+) -> LoadResult:
     """Upsert ``net`` records; unknown owners become NULL; an ASN held by another network is refused.
 
     A winner is refused (``asn_taken``) when its ASN is held in the stored table by
@@ -242,6 +266,7 @@ def load_networks(records: DataFrame, stored: DataFrame, organizations: DataFram
     )
     checked = recs.withColumn("reason", _first_reason([_no_id_check(), ("not_admitted", admitted)]))
     checked = _has_key(organizations, "org_id", J.as_integer(_rec(), "org_id"), "owner_known", checked)
+    checked = cap_in_source_order(checked, cap)
     mapped = _mapped(
         checked,
         [
@@ -296,7 +321,9 @@ def load_networks(records: DataFrame, stored: DataFrame, organizations: DataFram
 # --- LANs ------------------------------------------------------------------------------
 
 
-def load_lans(records: DataFrame, stored: DataFrame, exchanges: DataFrame, load_ts: Column) -> LoadResult:
+def load_lans(
+    records: DataFrame, stored: DataFrame, exchanges: DataFrame, load_ts: Column, cap: int | None = None
+) -> LoadResult:
     """Upsert ``ixlan`` records whose exchange exists; absent fields take their defaults."""
     recs = _endpoint(records, "ixlan")
     admitted = J.is_integer(_rec(), "ix_id") & (J.as_integer(_rec(), "ix_id") != 0) & _text_longer_than("name", 2)
@@ -304,6 +331,7 @@ def load_lans(records: DataFrame, stored: DataFrame, exchanges: DataFrame, load_
     checked = recs.withColumn(
         "reason", _first_reason([_no_id_check(), ("not_admitted", admitted), ("no_parent", F.col("parent_ok"))])
     )
+    checked = cap_in_source_order(checked, cap)
     mapped = _mapped(
         checked,
         [
@@ -336,7 +364,12 @@ def new_link_id(facility_id: Column, network_id: Column) -> Column:
 
 
 def load_facility_links(
-    records: DataFrame, stored: DataFrame, facilities: DataFrame, networks: DataFrame, load_ts: Column
+    records: DataFrame,
+    stored: DataFrame,
+    facilities: DataFrame,
+    networks: DataFrame,
+    load_ts: Column,
+    cap: int | None = None,
 ) -> LoadResult:
     """Add new (facility, network) pairs whose facility and network both exist.
 
@@ -356,6 +389,7 @@ def load_facility_links(
         "reason",
         _first_reason([("not_admitted", admitted), ("no_parent", F.col("fac_ok") & F.col("net_ok"))]),
     )
+    checked = cap_in_source_order(checked, cap)
     pairs = _mapped(
         checked,
         [("facility_id", J.as_integer(_rec(), "fac_id")), ("network_id", J.as_integer(_rec(), "net_id"))],
@@ -442,10 +476,15 @@ def connection_columns() -> list[tuple[str, Column]]:
 
 
 def load_connections(
-    records: DataFrame, stored: DataFrame, networks: DataFrame, lans: DataFrame, load_ts: Column
+    records: DataFrame,
+    stored: DataFrame,
+    networks: DataFrame,
+    lans: DataFrame,
+    load_ts: Column,
+    cap: int | None = None,
 ) -> LoadResult:
     """Upsert live ports of at least 1 Gbps whose network and LAN exist, with valid addresses."""
-    checked = connection_checks(records, networks, lans)
+    checked = cap_in_source_order(connection_checks(records, networks, lans), cap)
     mapped = _mapped(checked, connection_columns())
     winners = _pick(mapped, "netixlan_id")
     table = merge_upsert(stored, winners, schemas.NETWORK_IXLAN_CONNECTIONS, load_ts)

@@ -23,7 +23,7 @@ def _edges(folder):
     conns = pd.read_parquet(f"{folder}/network_ixlan_connections.parquet")
     nets = set(pd.read_parquet(f"{folder}/networks.parquet")["network_id"])
     lans = set(pd.read_parquet(f"{folder}/ix_lans.parquet")["ixlan_id"])
-    live = conns[conns["operational"].fillna(False).astype(bool) & conns["net_id"].isin(nets) & conns["ixlan_id"].isin(lans)]
+    live = conns[conns["operational"].eq(True) & conns["net_id"].isin(nets) & conns["ixlan_id"].isin(lans)]
     by_lan, by_net = defaultdict(set), defaultdict(set)
     for n, lan in zip(live["net_id"], live["ixlan_id"]):
         by_lan[lan].add(n)
