@@ -338,7 +338,11 @@ def _load_only(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_api_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return api_pages.read_api_pages(read_api_log(spark, folder))
+    """Records of the fetch log; pages without any usable fetch are published as a report."""
+    log = read_api_log(spark, folder)
+    store = TableStore(spark, new_run_folder(spark, "fetch-log"))
+    store.write("pages_without_usable_fetch", api_pages.pages_without_usable_fetch(log))
+    return api_pages.read_api_pages(log)
 
 
 def load_organizations(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,11 +398,14 @@ def connection_change_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_all(spark: SparkSession, folder: str, namespace: str = "analytics") -> DataFrame:
     stored = _raw(spark, folder)
     pages = read_api_log(spark, folder)
-    store = TableStore(spark, new_run_folder(spark, "refresh"))
+    run = new_run_folder(spark, "refresh")
+    store = TableStore(spark, f"{run}/tables")
     _, counts = models.refresh_all(store, pages, stored, refresh.default_load_ts(pages))
+    models.ensure_namespace(spark, namespace, f"{run}/catalog")
+    models.publish_refresh(spark, namespace, store)
     return counts
 
 

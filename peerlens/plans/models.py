@@ -94,6 +94,15 @@ def rebuild_models(spark: SparkSession, namespace: str, store: TableStore) -> Da
     return reduce(DataFrame.unionByName, parts).withColumn("row_count", F.col("row_count").cast("bigint"))
 
 
+def publish_refresh(spark: SparkSession, namespace: str, store: TableStore) -> None:
+    """Point the namespace at a refresh's tables: raw tables, staging views over them, marts."""
+    register_raw_tables(spark, namespace, {name: store.location(name) for name in schemas.RAW_SCHEMAS})
+    for model, source in STAGING_SOURCES.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{model} AS {staging_view_sql(model, f'{namespace}.{source}')}")
+    for name in MART_NAMES:
+        _point_table(spark, f"{namespace}.{name}", store.location(name))
+
+
 def census_catalog(spark: SparkSession, namespace: str) -> DataFrame:
     """Every table and view of the namespace with its row count."""
     parts = []

@@ -116,23 +116,26 @@ def load_tables(
 ) -> LoadedTables:
     """Run the loads for ``targets`` (all seven by default), parents first.
 
-    Each new table is published in ``store``, and with ``keep_reports`` also its
-    applied winners and its rejected records; a step already committed there is
-    reused, not loaded again.
+    Each new table is published in ``store`` together with its applied winners and
+    its rejected records (the quarantine); parents loaded only to check the
+    targets against keep their reports too when ``keep_reports`` is set. A step
+    already committed there is reused, not loaded again.
     """
     ts = F.lit(load_ts).cast("timestamp_ntz")
     records = store.ensure("api_records", lambda: api_records(api_pages))
     out = LoadedTables({}, {}, {})
-    for name in needed_for(targets or list(LOAD_ORDER)):
-        parts = [name] + ([f"{name}__winners", f"{name}__rejects"] if keep_reports else [])
+    wanted = targets or list(LOAD_ORDER)
+    for name in needed_for(wanted):
+        with_reports = keep_reports or name in wanted
+        parts = [name] + ([f"{name}__winners", f"{name}__rejects"] if with_reports else [])
         if not all(store.has(p) for p in parts):
             result = run_load(name, records, stored, out.tables, ts)
-            if keep_reports:
+            if with_reports:
                 store.write(f"{name}__rejects", result.rejects)
                 store.write(f"{name}__winners", result.winners)
             store.write(name, result.table)
         out.tables[name] = store.read(name)
-        if keep_reports:
+        if with_reports:
             out.winners[name] = store.read(f"{name}__winners")
             out.rejects[name] = store.read(f"{name}__rejects")
     return out

@@ -82,6 +82,7 @@ class PageDelta:
     records: DataFrame
     removed: DataFrame
     added: DataFrame
+    changed: DataFrame
 
 
 def apply_page_batch(
@@ -105,7 +106,7 @@ def apply_page_batch(
     removed = records.join(changed_keys, ["endpoint", "skip"], "left_semi")
     added = _records_of(changed)
     new_records = records.join(changed_keys, ["endpoint", "skip"], "left_anti").unionByName(added)
-    return PageDelta(new_pages, new_records, removed, added)
+    return PageDelta(new_pages, new_records, removed, added, changed_keys)
 
 
 def _empty_pages(spark: SparkSession) -> DataFrame:
@@ -114,6 +115,19 @@ def _empty_pages(spark: SparkSession) -> DataFrame:
     )
 
 
+def _empty_rejects(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "endpoint string, skip bigint, seq bigint, record_id bigint, reason string, record string"
+    )
+
+
+def _connection_rejects(records: DataFrame, networks: DataFrame, lans: DataFrame) -> DataFrame:
+    checked = loads.connection_checks(records, networks, lans)
+    return checked.filter(F.col("reason").isNotNull()).select(
+        "endpoint", "skip", "seq", "record_id", "reason", F.to_json("rec").alias("record")
+    )
+
+
 def _empty_records(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [], "endpoint string, skip bigint, seq bigint, fetch_id bigint, record_id bigint, rec variant"
@@ -225,6 +239,7 @@ def connection_batch_function(state: BatchState, cfg: ConnectionStreamConfig, wi
     def initial(store: TableStore) -> None:
         store.write("pages", _empty_pages(spark))
         store.write("records", _empty_records(spark))
+        store.write("rejects", _empty_rejects(spark))
         store.write("connections", cfg.stored_connections)
         if with_mart:
             store.write(
@@ -239,6 +254,8 @@ def connection_batch_function(state: BatchState, cfg: ConnectionStreamConfig, wi
         out = state.store(batch_id)
         out.write("pages", delta.pages)
         records = out.write("records", delta.records)
+        kept_rejects = prev.read("rejects").join(delta.changed, ["endpoint", "skip"], "left_anti")
+        out.write("rejects", kept_rejects.unionByName(_connection_rejects(delta.added, cfg.networks, cfg.ix_lans)))
         touched = out.write("touched", _touched_ids(delta))
         old_table = prev.read("connections")
         fresh = _connection_rows_for(touched, records, cfg.stored_connections, cfg.networks, cfg.ix_lans, ts)

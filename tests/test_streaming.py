@@ -85,3 +85,18 @@ def test_reject_count_stream_equals_quarantine(spark, folder, shuffled_parts):
     )
     expected = expected.rename(columns={"count": "records"})
     assert_same_rows(got, expected[["endpoint", "reason", "records"]])
+
+
+def test_connection_stream_quarantine_equals_batch_rejects(spark, folder, shuffled_parts):
+    stored, load_ts, parents = jobs._stream_inputs(spark, folder)
+    cfg = page_stream.ConnectionStreamConfig(
+        stored.network_ixlan_connections, parents.tables["networks"], parents.tables["ix_lans"], load_ts
+    )
+    incoming = tempfile.mkdtemp(prefix="pages-in-")
+    state_root = tempfile.mkdtemp(prefix="stream-state-")
+    _write_parts(None, incoming, 0, shuffled_parts)
+    state = _stream(spark, incoming, state_root, lambda st: page_stream.connection_batch_function(st, cfg))
+    got = page_stream.final_table(state, "rejects", None).select("seq", "reason")
+    loaded, _, _ = jobs._refresh_run(spark, folder, ["network_ixlan_connections"])
+    expected = loaded.rejects["network_ixlan_connections"].select("seq", "reason").toPandas()
+    assert_same_rows(got, expected)
