@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..tables import work_root
+
 
 def peering_edges(networks: DataFrame, connections: DataFrame, ix_lans: DataFrame) -> DataFrame:
     """Distinct (``net_id``, ``ixlan_id``) of live ports of existing networks on existing LANs."""
@@ -31,6 +33,7 @@ def peering_edges(networks: DataFrame, connections: DataFrame, ix_lans: DataFram
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a loop state in the shared checkpoint folder and drop its lineage."""
+    work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass, fields, replace
 
@@ -55,12 +56,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for jobs that write tables: the cluster's checkpoint folder.
 
     Every executor and the driver can reach it, so written tables survive the loss
-    of an executor. The setting comes from ``spark.checkpoint.dir``; callers that
-    run without a cluster (tests) must set it themselves.
+    of an executor. The setting comes from ``spark.checkpoint.dir``. Only a
+    single-machine session (``local`` master) without the setting gets a scratch
+    folder of its own; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        root = tempfile.mkdtemp(prefix="peerlens-work-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

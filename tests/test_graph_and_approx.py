@@ -101,3 +101,17 @@ def test_approx_geographic_counts_within_five_percent(spark, folder):
         for a, e in pairs_:
             want = exact.loc[key, e]
             assert abs(row[a] - want) <= 0.05 * want, (key, a)
+
+
+def test_invalid_port_addresses_match_python_parser(spark, folder):
+    import brute_loads
+
+    conns = pd.read_parquet(f"{folder}/network_ixlan_connections.parquet")
+    expected = set()
+    for key, v4, v6 in zip(conns["netixlan_id"], conns["ipaddr4"], conns["ipaddr6"]):
+        if v4 is not None and v4 != "" and not brute_loads.valid_ipv4(v4):
+            expected.add((key, "ipaddr4", v4))
+        if v6 is not None and v6 != "" and not brute_loads.valid_ipv6(v6):
+            expected.add((key, "ipaddr6", v6))
+    got = {tuple(r) for r in jobs.invalid_port_addresses(spark, folder).collect()}
+    assert got == expected
