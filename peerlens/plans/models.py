@@ -19,7 +19,7 @@ from ..operators import marts, quality
 from ..operators.staging import STAGING_SOURCES, staging_view_sql
 from ..sinks.tables import TableStore
 from ..tables import RawTables
-from .refresh import LOAD_ORDER, LoadedTables, load_tables
+from .refresh import LOAD_ORDER, LoadedTables, load_tables, write_concurrently
 
 MART_NAMES = (
     "mart_network_peering_summary",
@@ -133,12 +133,12 @@ def refresh_all(
     """
     loaded = load_tables(store, api_pages, stored, load_ts)
     new = RawTables(**loaded.tables)
-    if not store.has("quarantine"):
-        quarantine = reduce(DataFrame.unionByName, [loaded.rejects[n] for n in LOAD_ORDER])
-        store.write("quarantine", quarantine)
-    for name, build in build_marts(new).items():
-        store.ensure(name, lambda b=build: b)
-    store.ensure("data_tests", lambda: quality.run_data_tests(new.as_dict()))
+    outputs = {
+        "quarantine": reduce(DataFrame.unionByName, [loaded.rejects[n] for n in LOAD_ORDER]),
+        **build_marts(new),
+        "data_tests": quality.run_data_tests(new.as_dict()),
+    }
+    write_concurrently(store, [(name, df) for name, df in outputs.items() if not store.has(name)])
     counts = [
         store.read(name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

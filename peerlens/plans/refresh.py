@@ -9,6 +9,7 @@ are already committed in the run folder are not run again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,6 +72,13 @@ def run_load(
     raise KeyError(name)
 
 
+# Loads that depend only on earlier waves; the loads of one wave run as concurrent Spark jobs.
+LOAD_WAVES = (
+    ("organizations", "internet_exchanges", "asset_facilities"),
+    ("networks", "ix_lans"),
+    ("facility_network_map", "network_ixlan_connections"),
+)
+
 PARENTS = {
     "organizations": (),
     "internet_exchanges": (),
@@ -125,17 +133,31 @@ def load_tables(
     records = store.ensure("api_records", lambda: api_records(api_pages))
     out = LoadedTables({}, {}, {})
     wanted = targets or list(LOAD_ORDER)
-    for name in needed_for(wanted):
-        with_reports = keep_reports or name in wanted
-        parts = [name] + ([f"{name}__winners", f"{name}__rejects"] if with_reports else [])
-        if not all(store.has(p) for p in parts):
+    needed = needed_for(wanted)
+    for wave in LOAD_WAVES:
+        writes = []
+        for name in (n for n in wave if n in needed):
+            with_reports = keep_reports or name in wanted
+            parts = [name] + ([f"{name}__winners", f"{name}__rejects"] if with_reports else [])
+            if all(store.has(p) for p in parts):
+                continue
             result = run_load(name, records, stored, out.tables, ts)
+            writes.append((name, result.table))
             if with_reports:
-                store.write(f"{name}__rejects", result.rejects)
-                store.write(f"{name}__winners", result.winners)
-            store.write(name, result.table)
-        out.tables[name] = store.read(name)
-        if with_reports:
-            out.winners[name] = store.read(f"{name}__winners")
-            out.rejects[name] = store.read(f"{name}__rejects")
+                writes += [(f"{name}__rejects", result.rejects), (f"{name}__winners", result.winners)]
+        write_concurrently(store, writes)
+        for name in (n for n in wave if n in needed):
+            out.tables[name] = store.read(name)
+            if keep_reports or name in wanted:
+                out.winners[name] = store.read(f"{name}__winners")
+                out.rejects[name] = store.read(f"{name}__rejects")
     return out
+
+
+def write_concurrently(store: TableStore, writes: list[tuple[str, DataFrame]]) -> None:
+    """Publish independent tables as concurrent Spark jobs, so small writes overlap."""
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(store.write, name, df) for name, df in writes]:
+            future.result()
