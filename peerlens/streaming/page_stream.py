@@ -27,7 +27,7 @@ from .. import schemas
 from ..functions import json_fields as J
 from ..operators import marts
 from ..plans import loads
-from ..plans.refresh import LOAD_ORDER, needed_for, run_load
+from ..plans.refresh import LOAD_ORDER, needed_for, run_load, write_concurrently
 from ..sinks.tables import TableStore, exists
 from ..sources.api_pages import _parsed
 from ..tables import RawTables
@@ -237,14 +237,15 @@ def connection_batch_function(state: BatchState, cfg: ConnectionStreamConfig, wi
     ts = F.lit(cfg.load_ts).cast("timestamp_ntz")
 
     def initial(store: TableStore) -> None:
-        store.write("pages", _empty_pages(spark))
-        store.write("records", _empty_records(spark))
-        store.write("rejects", _empty_rejects(spark))
-        store.write("connections", cfg.stored_connections)
+        seed = [
+            ("pages", _empty_pages(spark)),
+            ("records", _empty_records(spark)),
+            ("rejects", _empty_rejects(spark)),
+            ("connections", cfg.stored_connections),
+        ]
         if with_mart:
-            store.write(
-                "mart", marts.mart_ix_traffic_linked(cfg.internet_exchanges, cfg.mart_lans, cfg.stored_connections)
-            )
+            seed.append(("mart", marts.mart_ix_traffic_linked(cfg.internet_exchanges, cfg.mart_lans, cfg.stored_connections)))
+        write_concurrently(store, seed)
 
     def process(batch_rows: DataFrame, batch_id: int) -> None:
         if state.committed(batch_id):
@@ -252,11 +253,17 @@ def connection_batch_function(state: BatchState, cfg: ConnectionStreamConfig, wi
         prev = state.previous(batch_id, initial)
         delta = apply_page_batch(batch_rows, prev.read("pages"), prev.read("records"), ["netixlan"])
         out = state.store(batch_id)
-        out.write("pages", delta.pages)
-        records = out.write("records", delta.records)
         kept_rejects = prev.read("rejects").join(delta.changed, ["endpoint", "skip"], "left_anti")
-        out.write("rejects", kept_rejects.unionByName(_connection_rejects(delta.added, cfg.networks, cfg.ix_lans)))
-        touched = out.write("touched", _touched_ids(delta))
+        write_concurrently(
+            out,
+            [
+                ("pages", delta.pages),
+                ("records", delta.records),
+                ("rejects", kept_rejects.unionByName(_connection_rejects(delta.added, cfg.networks, cfg.ix_lans))),
+                ("touched", _touched_ids(delta)),
+            ],
+        )
+        records, touched = out.read("records"), out.read("touched")
         old_table = prev.read("connections")
         fresh = _connection_rows_for(touched, records, cfg.stored_connections, cfg.networks, cfg.ix_lans, ts)
         table = old_table.join(touched, "netixlan_id", "left_anti").unionByName(fresh)
@@ -315,8 +322,7 @@ def reject_counts_batch_function(state: BatchState, stored: RawTables, load_ts:
     ts = F.lit(load_ts).cast("timestamp_ntz")
 
     def seed(store: TableStore) -> None:
-        store.write("pages", _empty_pages(spark))
-        store.write("records", _empty_records(spark))
+        write_concurrently(store, [("pages", _empty_pages(spark)), ("records", _empty_records(spark))])
 
     def process(batch_rows: DataFrame, batch_id: int) -> None:
         if state.committed(batch_id):
@@ -324,8 +330,8 @@ def reject_counts_batch_function(state: BatchState, stored: RawTables, load_ts:
         prev = state.previous(batch_id, seed)
         delta = apply_page_batch(batch_rows, prev.read("pages"), prev.read("records"), None)
         out = state.store(batch_id)
-        out.write("pages", delta.pages)
-        current = out.write("records", delta.records)
+        write_concurrently(out, [("pages", delta.pages), ("records", delta.records)])
+        current = out.read("records")
         new: dict[str, DataFrame] = {}
         rejects = []
         for name in needed_for(list(LOAD_ORDER)):
