@@ -42,6 +42,11 @@ ENDPOINT_OF = {
 }
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time zone takes part."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def default_load_ts(api_pages: DataFrame) -> dt.datetime:
     """The time a refresh is stamped with when none is given: its last fetch."""
     return api_pages.agg(F.max("fetched_at")).first()[0]
@@ -129,7 +134,7 @@ def load_tables(
     targets against keep their reports too when ``keep_reports`` is set. A step
     already committed there is reused, not loaded again.
     """
-    ts = F.lit(load_ts).cast("timestamp_ntz")
+    ts = ntz_literal(load_ts)
     records = store.ensure("api_records", lambda: api_records(api_pages))
     out = LoadedTables({}, {}, {})
     wanted = targets or list(LOAD_ORDER)

@@ -27,7 +27,7 @@ from .. import schemas
 from ..functions import json_fields as J
 from ..operators import marts
 from ..plans import loads
-from ..plans.refresh import LOAD_ORDER, needed_for, run_load, write_concurrently
+from ..plans.refresh import LOAD_ORDER, needed_for, ntz_literal, run_load, write_concurrently
 from ..sinks.tables import TableStore, exists
 from ..sources.api_pages import _parsed
 from ..tables import RawTables
@@ -234,7 +234,7 @@ def _touched_ids(delta: PageDelta) -> DataFrame:
 def connection_batch_function(state: BatchState, cfg: ConnectionStreamConfig, with_mart: bool = False) -> Callable:
     """The ``foreachBatch`` function that keeps the connection table (and optionally the exchange mart) current."""
     spark = state.spark
-    ts = F.lit(cfg.load_ts).cast("timestamp_ntz")
+    ts = ntz_literal(cfg.load_ts)
 
     def initial(store: TableStore) -> None:
         seed = [
@@ -319,7 +319,7 @@ def reject_counts_batch_function(state: BatchState, stored: RawTables, load_ts:
     (parents loaded in the same refresh, ASNs taken by earlier winners).
     """
     spark = state.spark
-    ts = F.lit(load_ts).cast("timestamp_ntz")
+    ts = ntz_literal(load_ts)
 
     def seed(store: TableStore) -> None:
         write_concurrently(store, [("pages", _empty_pages(spark)), ("records", _empty_records(spark))])
