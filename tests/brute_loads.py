@@ -76,13 +76,31 @@ def _text(v) -> bool:
     return isinstance(v, str)
 
 
+# Per key column: counts of keys inserted, updated, unchanged and untouched by the last upsert.
+CHANGES: dict[str, dict[str, int]] = {}
+
+
+def _same(a, b) -> bool:
+    missing_a = a is None or (isinstance(a, float) and a != a)
+    missing_b = b is None or (isinstance(b, float) and b != b)
+    if missing_a or missing_b:
+        return missing_a and missing_b
+    return a == b
+
+
 def _upsert(stored: pd.DataFrame, key: str, winners: dict, load_ts) -> pd.DataFrame:
     rows = {r[key]: dict(r) for r in stored.to_dict("records")}
+    counts = {"inserted": 0, "updated": 0, "unchanged": 0, "untouched": len(rows)}
     for k, vals in winners.items():
         if k in rows:
+            counts["untouched"] -= 1
+            changed = any(not _same(rows[k][c], v) for c, v in vals.items())
+            counts["updated" if changed else "unchanged"] += 1
             rows[k].update(vals)
         else:
+            counts["inserted"] += 1
             rows[k] = {**vals, key: k, "created_at": load_ts, "updated_at": load_ts}
+    CHANGES[key] = counts
     return pd.DataFrame(list(rows.values()))[list(stored.columns)]
 
 

@@ -108,3 +108,32 @@ def test_cap_keeps_first_admitted_records_in_api_order(spark):
     first_ten = set(admitted_seqs[:10])
     assert {r.seq for r in capped.winners.collect()} <= first_ten
     assert capped.rejects.count() == full.rejects.count()
+
+
+def test_change_report_matches_record_by_record_counts(run):
+    tables, pairs, rejects = _expected(run)
+    got = {
+        r.table_name: r
+        for r in load_reports.upsert_change_report(
+            {n: df for n, df in jobs.read_raw_tables(run["loaded"].tables["organizations"].sparkSession, run["folder"]).as_dict().items()},
+            run["loaded"].tables,
+            run["loaded"].winners,
+            run["loaded"].rejects,
+        ).collect()
+    }
+    keys = {
+        "organizations": "org_id", "internet_exchanges": "ix_id", "asset_facilities": "facility_id",
+        "networks": "network_id", "ix_lans": "ixlan_id", "network_ixlan_connections": "netixlan_id",
+    }
+    endpoints = {"organizations": "org", "internet_exchanges": "ix", "asset_facilities": "fac", "networks": "net",
+                 "ix_lans": "ixlan", "network_ixlan_connections": "netixlan"}
+    for table, key in keys.items():
+        want = brute.CHANGES[key]
+        row = got[table]
+        assert (row.inserted, row.updated, row.unchanged, row.untouched) == (
+            want["inserted"], want["updated"], want["unchanged"], want["untouched"]), table
+        assert row.rejected == len(rejects[endpoints[table]]), table
+    stored_pairs = set(zip(run["raw"]["facility_network_map"]["facility_id"], run["raw"]["facility_network_map"]["network_id"]))
+    links = got["facility_network_map"]
+    assert links.inserted == len(pairs) and links.updated == 0
+    assert links.unchanged + links.untouched == len(stored_pairs)
