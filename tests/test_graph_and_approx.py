@@ -117,3 +117,11 @@ def test_invalid_port_addresses_match_python_parser(spark, folder):
             expected.add((key, "ipaddr6", v6))
     got = {tuple(r) for r in jobs.invalid_port_addresses(spark, folder).collect()}
     assert got == expected
+
+
+def test_shared_pairs_same_with_salted_heavy_networks(spark, folder):
+    t = read_raw_tables(spark, folder)
+    membership = jobs.membership_of(t)
+    expected = sorted(tuple(r) for r in pairs.shared_exchange_pairs(membership, heavy_degree=10**9).collect())
+    salted = sorted(tuple(r) for r in pairs.shared_exchange_pairs(membership, heavy_degree=2, max_salt=7).collect())
+    assert salted == expected
