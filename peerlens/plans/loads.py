@@ -28,9 +28,6 @@ from .. import schemas
 from ..functions import json_fields as J
 from ..functions.addresses import is_valid_ipv4, is_valid_ipv6
 
-REASON_ORDER = ("no_id", "not_admitted", "no_parent", "bad_address", "asn_taken")
-
-
 @dataclass
 class LoadResult:
     """Outcome of one load.

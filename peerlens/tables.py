@@ -75,19 +75,6 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through Hadoop so that any shared file system works."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be used by Python code."""
-    return path[5:] if path.startswith("file:") else path
-
-
 __all__ = [
     "RawTables",
     "read_table",
@@ -95,6 +82,4 @@ __all__ = [
     "read_api_log",
     "work_root",
     "new_run_folder",
-    "path_exists",
-    "local_path",
 ]
