@@ -79,6 +79,7 @@ def _python_valid(text: str, family: int) -> bool:
     return True
 
 
+# Made-up address texts for the test, valid and deliberately malformed.
 ADDRESS_CASES = [
     "192.0.2.1", "0.0.0.0", "255.255.255.255", "256.0.0.1", "01.2.3.4", "1.2.3", "1.2.3.4.5", "1.2.3.4 ",
     "1.2.3.4/24", "::", "::1", "1::", "2001:db8::1", "2001:DB8:0:0:0:0:0:1", "1:2:3:4:5:6:7:8", "1:2:3:4:5:6:7:8:9",
