@@ -59,18 +59,26 @@ def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table row and tested column holding NULL, with the row's key."""
-    parts = []
+    """One row per table row and tested column holding NULL, with the row's key.
+
+    Each table is read once: rows with a NULL in any tested column are kept, and
+    the names of their NULL columns are exploded into rows.
+    """
+    by_table: dict[str, list[str]] = {}
     for table, column in NOT_NULL_COLUMNS:
+        by_table.setdefault(table, []).append(column)
+    parts = []
+    for table, columns in by_table.items():
         key = schemas.PRIMARY_KEYS[table]
+        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+        null_names = F.filter(
+            F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]), lambda x: x.isNotNull()
+        )
         parts.append(
             tables[table]
-            .filter(F.col(column).isNull())
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.col(key).cast("bigint").alias("row_id"),
-            )
+            .filter(any_null)
+            .select(F.col(key).cast("bigint").alias("row_id"), F.explode(null_names).alias("column_name"))
+            .select(F.lit(table).alias("table_name"), "column_name", "row_id")
         )
     return _union(parts)
 
