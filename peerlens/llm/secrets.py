@@ -1,0 +1,85 @@
+"""Finding credentials in documents through a trigram index.
+
+From each rule's regular expression follow the trigrams that a matching text must
+hold. Postings (trigram, document) are built for those trigrams, intersected per
+document, and only documents that satisfy a rule's demand are searched with it.
+Rules without any mandatory trigram are searched for in every text. Everything is
+built from Spark's SQL functions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from .spans import Rule, count, listed, no_spans, spans
+from .trigrams import trigram_query
+
+_ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+RULES = (
+    # A named value of at least 12 characters, an access key of 18, a run of 16 hexadecimal digits.
+    Rule("assign", _ASSIGN, lambda m: F.length(F.regexp_extract(m, _ASSIGN, 2)) >= 12),
+    Rule("access", r"AKIA[A-Z0-9]{14,}+"),
+    Rule("hex", r"[0-9a-f]{16,}+"),
+    # Token formats published by their issuers, and the head of a private key.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("repository_token", r"(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}+"),
+    Rule("chat_token", r"(?:xoxa|xoxb|xoxp|xoxr|xoxs)-[A-Za-z0-9-]{10,}+"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"),
+    Rule("map_key", r"AIza[A-Za-z0-9_-]{35,}+"),
+)
+BASE_KINDS = ("assign", "access", "hex")
+
+
+def postings(documents: DataFrame, wanted: list[str]) -> DataFrame:
+    """The inverted index of the ``wanted`` trigrams: one row per trigram and document that holds it."""
+    lower = F.lower("text")
+    held = F.array_compact(F.array(*[F.when(lower.contains(t), F.lit(t)) for t in wanted]))
+    return documents.where("text is not null").select("doc_id", F.explode(held).alias("trigram"))
+
+
+def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``doc_id`` and the kinds of rules (``rules``) whose trigram demand the document satisfies."""
+    queries = {r.kind: trigram_query(r.pattern) for r in rules}
+    wanted = sorted({t for query in queries.values() for part in query for t in part})
+    held = postings(documents, wanted).groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
+
+    def satisfied(query: list[frozenset[str]]) -> Column:
+        demands = F.array(*[F.array(*map(F.lit, sorted(part))) for part in query])
+        return F.exists(demands, lambda part: F.size(F.array_except(part, F.col("held"))) == 0)
+
+    kinds = F.array_compact(F.array(*[F.when(satisfied(q), F.lit(kind)) for kind, q in queries.items() if q]))
+    return held.select("doc_id", kinds.alias("rules")).where(F.size("rules") > 0)
+
+
+def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Credentials in every text.
+
+    ``documents`` has ``doc_id`` and ``text``; other columns are ignored. Returns
+    one row per input row: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex``,
+    ``base_sha256`` (digest of the spans of these three kinds) and ``spans``: all
+    spans as ``kind:start:end``, by start and then in the order of ``rules``,
+    joined by commas. Positions count code points; ends are exclusive.
+
+    A null text counts as empty and has no span. Spans of different kinds may
+    overlap. Repeated rows each get a row. An empty table gives an empty result.
+    """
+    documents = documents.select("doc_id", "text")
+    found = candidates(documents, rules).withColumnRenamed("doc_id", "id")
+    text = F.coalesce("text", F.lit(""))
+    parts = []
+    for rank, rule in enumerate(rules):
+        own = spans(text, rule, rank)
+        searched = F.array_contains("rules", rule.kind)
+        parts.append(F.when(searched, own).otherwise(no_spans()) if trigram_query(rule.pattern) else own)
+    every = documents.join(found, documents["doc_id"].eqNullSafe(found["id"]), "left").select(
+        "doc_id", F.array_sort(F.concat(*parts)).alias("found")
+    )
+    base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
+    return every.select(
+        "doc_id",
+        *[count(F.col("found"), kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
