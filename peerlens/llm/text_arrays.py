@@ -107,12 +107,17 @@ def words(texts: Texts, lower: bool = False) -> Words:
     before_space[offsets[1:][offsets[1:] > 0] - 1] = True
     starts = np.flatnonzero(~space & after_space)
     ends = np.flatnonzero(~space & before_space) + 1
+    return Words(starts, ends, run_hashes(data, starts, ends, lower), np.searchsorted(starts, offsets))
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the byte runs from ``starts`` to ``ends``; equal runs have equal hashes."""
+    n = len(data)
     powers, inverse_powers = _power_tables(n + 1)
     sums = np.empty(n + 1, np.uint64)
     sums[0] = 0
     np.cumsum((_LOWER_VALUE if lower else _VALUE)[data] * powers[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse_powers[starts])
-    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+    return mix((sums[ends] - sums[starts]) * inverse_powers[starts])
 
 
 def combine(parts: list[np.ndarray]) -> np.ndarray:
