@@ -25,6 +25,7 @@ MASKS = ("110010111", "101011101", "1001110101")
 # Bits of the filter that keeps hashes absent from the benchmark out of the join:
 # 4 MB whatever the benchmark's size, which is all that is collected or broadcast.
 FILTER_BITS = 1 << 25
+_SLOTS = (0, 25)  # each hash sets two bits, the ones its 25 bits from here on name
 _BITMAP_BITS = 32768  # bits of one of Spark's bitmap rows
 
 
@@ -61,8 +62,10 @@ def _suspects(bits):
             for texts in ta.slices(batch.column("text")):
                 found = []
                 for text, at, hashes in _seeds(ta.words(texts, lower=True)):
-                    slot = hashes & np.uint64(FILTER_BITS - 1)
-                    hit = np.flatnonzero(known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+                    hit = np.arange(len(hashes))
+                    for shift in _SLOTS:
+                        slot = hashes[hit] >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)
+                        hit = hit[(known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1) > 0]
                     found.append((text[hit], at[hit], hashes[hit].view(np.int64)))
                 if not found or not any(len(f[0]) for f in found):
                     continue
@@ -144,9 +147,11 @@ def benchmark_overlaps(
         benchmark.select(F.col("item_id").cast("long"), "text", F.monotonically_increasing_id().alias("item")), "benchmark"
     )
     seeds = stored(items.select("item", "text").mapInArrow(_item_seeds, "hash long, item long, item_at long"), "benchmark")
-    slot = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    slots = [F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(FILTER_BITS - 1)) for shift in _SLOTS]
+    slot = F.col("slot")
     bitmaps = (
-        seeds.select(F.floor(slot / _BITMAP_BITS).alias("part"), (slot % _BITMAP_BITS).alias("bit"))
+        seeds.select(F.explode(F.array(*slots)).alias("slot"))
+        .select(F.floor(slot / _BITMAP_BITS).alias("part"), (slot % _BITMAP_BITS).alias("bit"))
         .groupBy("part")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
         .collect()
