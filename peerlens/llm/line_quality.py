@@ -100,7 +100,7 @@ def frequent_lines(measured: DataFrame, most_documents: int) -> DataFrame:
     held = measured.select("host", lines.alias("own")).select(
         "host",
         F.array_min("own").alias("least"),
-        let(F.col("own"), lambda x: F.array_min(F.filter(x, lambda y: y != F.array_min(x)))).alias("next"),
+        let(F.array_min("own"), lambda least: F.array_min(F.filter("own", lambda x: x != least))).alias("next"),
         F.explode("own").alias("line"),
     )
     other = F.when(F.col("line") == F.col("least"), F.col("next")).otherwise(F.col("least"))
