@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -219,7 +219,12 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
     A null text counts as empty and has no tokens. Repeated rows each get a row;
     an empty table gives an empty result.
     """
-    added = {"token_ids": "array<int>", "n_tokens": "long", "same_as_original": "boolean", "round_trip": "boolean"}
+    added = {
+        "token_ids": ArrayType(IntegerType()),
+        "n_tokens": LongType(),
+        "same_as_original": BooleanType(),
+        "round_trip": BooleanType(),
+    }
     kept = [c for c in documents.columns if c != "text" and c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
