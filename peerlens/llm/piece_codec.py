@@ -27,7 +27,7 @@ from . import text_arrays as ta
 from .token_counts import MARKER, cuts_at_spaces
 
 
-_REMEMBERED = 1_000_000  # words whose tokens a worker keeps
+_REMEMBERED = 400_000  # words whose tokens a worker keeps
 _JOINED = 1000  # words encoded as one text
 
 
@@ -177,12 +177,12 @@ def _units(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
 def encode(codec: Codec, column: pa.Array) -> Iterator[tuple[pa.ListArray, pa.Array, pa.Array]]:
     """Token ids of texts, whether they equal the original library's, and whether they decode to the text.
 
-    One result for each run of a few megabytes of text.
+    One result for each run of about a megabyte of text.
     """
     column = pc.fill_null(column, "")
     if codec.by_words:
         column = pc.if_else(pc.equal(column, ""), "", pc.binary_join_element_wise("", column, " "))
-    for texts in ta.slices(column, 4 << 20):
+    for texts in ta.slices(column):
         if codec.by_words:
             starts, firsts = _units(texts)
             hashes = ta.run_hashes(texts.data, starts, np.append(starts[1:], len(texts.data)))
