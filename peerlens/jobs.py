@@ -179,6 +179,16 @@ def network_bandwidth_distribution(spark: SparkSession, folder: str) -> DataFram
     return reports.network_bandwidth_distribution(network_mart(_raw(spark, folder)))
 
 
+def market_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.market_size_distribution(geo_mart(_raw(spark, folder)))
+
+
+def facility_operator_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    facilities = stg_facilities(spark, folder)
+    operators = read_table(spark, folder, "facility_operators")
+    return reports.facility_operator_concentration(facilities, read_table(spark, folder, "facility_network_map"), operators)
+
+
 def exchange_region_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.exchange_region_distribution(ix_mart_linked(_raw(spark, folder)))
 

@@ -12,6 +12,8 @@ recomputes the current step.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every network of the bipartite edge list with the smallest network id of its component.
 
     Min-label propagation: a LAN takes the smallest label of its networks, a network
@@ -46,7 +48,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
     """
     edges = _cut(edges)
     labels = _cut(edges.select("net_id").distinct().withColumn("label", F.col("net_id")))
-    for _ in range(max_iterations):
+    while True:
         lan_labels = edges.join(labels, "net_id").groupBy("ixlan_id").agg(F.min("label").alias("lan_label"))
         proposed = edges.join(lan_labels, "ixlan_id").groupBy("net_id").agg(F.min("lan_label").alias("proposed"))
         updated = _cut(
@@ -60,7 +62,6 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
         labels = updated.select("net_id", "label")
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def peering_graph_components(networks: DataFrame, connections: DataFrame, ix_lans: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def busiest_network(networks: DataFrame, connections: DataFrame, ix_lans: DataFr
     return ports.orderBy(F.col("ports").desc(), F.col("net_id").asc()).limit(1).select("net_id")
 
 
-def hop_distances(edges: DataFrame, source: DataFrame, max_hops: int = 100000) -> DataFrame:
+def hop_distances(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Breadth-first search from the networks in ``source`` (column ``net_id``).
 
     Each round moves the frontier to its LANs not yet seen and from there to
@@ -102,7 +103,7 @@ def hop_distances(edges: DataFrame, source: DataFrame, max_hops: int = 100000) -
     reached = _cut(source.select("net_id", F.lit(0).alias("hops")))
     frontier = reached.select("net_id")
     seen_lans = None
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         lans = edges.join(frontier, "net_id", "left_semi").select("ixlan_id").distinct()
         if seen_lans is not None:
             lans = lans.join(seen_lans, "ixlan_id", "left_anti")
@@ -119,7 +120,6 @@ def hop_distances(edges: DataFrame, source: DataFrame, max_hops: int = 100000) -
             return reached
         reached = _cut(reached.unionByName(nxt.withColumn("hops", F.lit(hop))))
         frontier = nxt
-    raise RuntimeError("hop search did not finish")
 
 
 def network_hop_distance(

@@ -2,9 +2,9 @@
 
 Each ``sql/<name>.sql`` file computes one model or report in the plain
 join-then-group form over tables named as the raw tables. A first comment line
-``-- uses: a, b`` names the models it reads; :func:`reference_sql` inlines them as
-common table expressions, so the text runs on its own in any engine that has the
-raw tables (the tests run it on DuckDB).
+``-- uses: a, b`` names the models it reads. Those with SQL of their own are inlined
+by :func:`reference_sql` as common table expressions; the others, the finished marts,
+are read as tables (:func:`models_read`). The tests run the text on DuckDB.
 """
 
 from __future__ import annotations
@@ -32,9 +32,15 @@ def _uses(name: str) -> list[str]:
     return [u.strip() for u in m.group(1).split(",")] if m else []
 
 
+def models_read(name: str) -> set[str]:
+    """Models that the SQL of ``name`` expects as tables beside the raw ones."""
+    inlined = [name, *_ordered_dependencies(name, [])]
+    return {used for n in inlined for used in _uses(n)} - set(available())
+
+
 def _ordered_dependencies(name: str, seen: list[str]) -> list[str]:
     for dep in _uses(name):
-        if dep not in seen:
+        if dep not in seen and dep in available():
             _ordered_dependencies(dep, seen)
             seen.append(dep)
     return seen
@@ -45,7 +51,7 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """Self-contained SQL text for ``name``, with the models it reads inlined."""
+    """SQL text for ``name``, with the models that have SQL inlined."""
     deps = _ordered_dependencies(name, [])
     main = _body(name)
     if not deps:

@@ -8,7 +8,7 @@ by one small merge (``TakeOrderedAndProject``), never a full sort.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -219,6 +219,42 @@ def network_bandwidth_distribution(network_mart: DataFrame) -> DataFrame:
     )
 
 
+def market_size_distribution(geo_mart: DataFrame) -> DataFrame:
+    """Markets, networks, connections and bandwidth per market size tier."""
+    per_tier = geo_mart.groupBy("market_size_tier").agg(
+        F.count(F.lit(1)).alias("market_count"),
+        *[
+            F.sum(c).cast("bigint").alias(c)
+            for c in ("total_networks", "total_peering_connections", "total_bandwidth_mbps")
+        ],
+    )
+    total = per_tier.agg(F.sum("total_networks").alias("all_networks"))
+    return attach_row(per_tier, total).select(
+        *per_tier.columns, _share(F.col("total_networks"), F.col("all_networks")).alias("share_of_networks")
+    )
+
+
+def facility_operator_concentration(facilities: DataFrame, facility_map: DataFrame, operators: DataFrame) -> DataFrame:
+    """Each operator's share of a country's tenancies, and how concentrated that market is.
+
+    ``facilities`` are staged (``clean_country``); ``operators`` groups them by any
+    ``operator`` the caller chooses. A tenancy is a network in a facility; the
+    concentration is the sum of squared shares (1: one operator holds everything).
+    """
+    tenancies = facility_map.select("facility_id", "network_id").distinct().groupBy("facility_id").agg(F.count("*").alias("n"))
+    operator = F.coalesce(F.nullif("operator", F.lit("")), F.lit("Unknown"))
+    per_operator = (
+        facilities.select("facility_id", F.col("clean_country").alias("country"))
+        .join(operators.select("facility_id", "operator"), "facility_id", "left")
+        .join(tenancies, "facility_id", "left")
+        .groupBy("country", operator.alias("operator"))
+        .agg(F.count("*").alias("facilities"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tenancies"))
+    )
+    country = Window.partitionBy("country")
+    shared = per_operator.withColumn("tenancy_share", _share(F.col("tenancies"), F.sum("tenancies").over(country)))
+    return shared.withColumn("concentration", F.sum(F.col("tenancy_share") * F.col("tenancy_share")).over(country))
+
+
 def exchange_region_distribution(ix_mart: DataFrame) -> DataFrame:
     """Exchanges, connections, bandwidth and summed members per exchange region."""
     return ix_mart.groupBy("ix_region").agg(

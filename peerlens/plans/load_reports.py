@@ -92,11 +92,16 @@ def _link_counts(stored: DataFrame, new: DataFrame, applied: DataFrame) -> DataF
 
 
 def parse_iso_utc(text: Column) -> Column:
-    """An ISO-8601 time as a UTC wall-clock TIMESTAMP_NTZ (``Z`` or an offset)."""
-    zulu = F.regexp_extract(text, r"^(.*)Z$", 1)
-    return F.when(zulu != "", F.try_to_timestamp(zulu).cast("timestamp_ntz")).otherwise(
-        F.try_to_timestamp(text).cast("timestamp_ntz")
-    )
+    """An ISO-8601 time as a UTC wall-clock TIMESTAMP_NTZ (``Z``, an offset, or neither for UTC).
+
+    The clock part is read without a zone and the offset subtracted, so the
+    session's time zone takes no part.
+    """
+    parts = r"^(.*?T?[0-9:.]+?)(?:Z|([+-])([0-9]{2}):?([0-9]{2}))?$"
+    part = lambda i: F.regexp_extract(text, parts, i)
+    minutes = 60 * F.coalesce(part(3).try_cast("int"), F.lit(0)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    east = F.when(part(2) == "-", -minutes).otherwise(minutes)
+    return part(1).try_cast("timestamp_ntz") - F.make_dt_interval(mins=east)
 
 
 def stale_update_report(

@@ -112,25 +112,6 @@ def merge_upsert(stored: DataFrame, winners: DataFrame, schema, load_ts: Column)
     return joined.select(*[col.cast(schema[name].dataType).alias(name) for col, name in zip(cols, names)])
 
 
-ADMISSION_REASONS = ("no_id", "not_admitted")
-
-
-def cap_in_source_order(checked: DataFrame, cap: int | None) -> DataFrame:
-    """Keep only the first ``cap`` admitted records in API order (``seq``); ``None`` keeps all.
-
-    The cap counts records that pass admission, before parent checks and
-    de-duplication, so fewer rows than the cap may be stored. Records refused at
-    admission stay, so that they are still reported. The first ``cap`` are found
-    with a top-k (sort plus limit), never a global sort.
-    """
-    if cap is None:
-        return checked
-    admitted = F.col("reason").isNull() | ~F.col("reason").isin(*ADMISSION_REASONS)
-    first = checked.filter(admitted).orderBy("seq").limit(cap).select(F.col("seq").alias("__capped_seq"))
-    kept = checked.join(F.broadcast(first), F.col("seq") == F.col("__capped_seq"), "left")
-    return kept.filter(~admitted | F.col("__capped_seq").isNotNull()).drop("__capped_seq")
-
-
 def _mapped(checked: DataFrame, columns: list[tuple[str, Column]]) -> DataFrame:
     return checked.filter(F.col("reason").isNull()).select("seq", "record_id", *[c.alias(n) for n, c in columns])
 
@@ -156,13 +137,12 @@ def _no_id_check() -> tuple[str, Column]:
 ORG_TEXT = ["website", "city", "country", "region_continent", "address1", "address2", "zipcode", "state", "phone", "email"]
 
 
-def load_organizations(records: DataFrame, stored: DataFrame, load_ts: Column, cap: int | None = None) -> LoadResult:
+def load_organizations(records: DataFrame, stored: DataFrame, load_ts: Column) -> LoadResult:
     """Upsert ``org`` records: names longer than 2 characters, optional text '' when absent."""
     recs = _endpoint(records, "org")
     checked = recs.withColumn(
         "reason", _first_reason([_no_id_check(), ("not_admitted", _text_longer_than("name", 2))])
     )
-    checked = cap_in_source_order(checked, cap)
     mapped = _mapped(
         checked,
         [("org_id", F.col("record_id")), ("name", J.as_string(_rec(), "name"))]
@@ -176,7 +156,7 @@ def load_organizations(records: DataFrame, stored: DataFrame, load_ts: Column, c
 # --- exchanges ---------------------------------------------------------------------
 
 
-def load_exchanges(records: DataFrame, stored: DataFrame, load_ts: Column, cap: int | None = None) -> LoadResult:
+def load_exchanges(records: DataFrame, stored: DataFrame, load_ts: Column) -> LoadResult:
     """Upsert ``ix`` records in the target countries with a website and a name longer than 3."""
     recs = _endpoint(records, "ix")
     admitted = (
@@ -186,7 +166,6 @@ def load_exchanges(records: DataFrame, stored: DataFrame, load_ts: Column, cap:
         & _text_longer_than("name", 3)
     )
     checked = recs.withColumn("reason", _first_reason([_no_id_check(), ("not_admitted", admitted)]))
-    checked = cap_in_source_order(checked, cap)
     mapped = _mapped(
         checked,
         [
@@ -208,7 +187,7 @@ def load_exchanges(records: DataFrame, stored: DataFrame, load_ts: Column, cap:
 # --- facilities ----------------------------------------------------------------------
 
 
-def load_facilities(records: DataFrame, stored: DataFrame, load_ts: Column, cap: int | None = None) -> LoadResult:
+def load_facilities(records: DataFrame, stored: DataFrame, load_ts: Column) -> LoadResult:
     """Insert ``fac`` records not yet stored; stored facilities are never updated.
 
     Admission needs a target country, a name longer than 3 and a ``city`` member
@@ -217,7 +196,6 @@ def load_facilities(records: DataFrame, stored: DataFrame, load_ts: Column, cap:
     recs = _endpoint(records, "fac")
     admitted = _countries_ok() & _text_longer_than("name", 3) & ~J.is_absent(_rec(), "city")
     checked = recs.withColumn("reason", _first_reason([_no_id_check(), ("not_admitted", admitted)]))
-    checked = cap_in_source_order(checked, cap)
     mapped = _mapped(
         checked,
         [
@@ -246,7 +224,7 @@ def load_facilities(records: DataFrame, stored: DataFrame, load_ts: Column, cap:
 
 
 def load_networks(
-    records: DataFrame, stored: DataFrame, organizations: DataFrame, load_ts: Column, cap: int | None = None
+    records: DataFrame, stored: DataFrame, organizations: DataFrame, load_ts: Column
 ) -> LoadResult:
     """Upsert ``net`` records; unknown owners become NULL; an ASN held by another network is refused.
 
@@ -263,7 +241,6 @@ def load_networks(
     )
     checked = recs.withColumn("reason", _first_reason([_no_id_check(), ("not_admitted", admitted)]))
     checked = _has_key(organizations, "org_id", J.as_integer(_rec(), "org_id"), "owner_known", checked)
-    checked = cap_in_source_order(checked, cap)
     mapped = _mapped(
         checked,
         [
@@ -319,7 +296,7 @@ def load_networks(
 
 
 def load_lans(
-    records: DataFrame, stored: DataFrame, exchanges: DataFrame, load_ts: Column, cap: int | None = None
+    records: DataFrame, stored: DataFrame, exchanges: DataFrame, load_ts: Column
 ) -> LoadResult:
     """Upsert ``ixlan`` records whose exchange exists; absent fields take their defaults."""
     recs = _endpoint(records, "ixlan")
@@ -328,7 +305,6 @@ def load_lans(
     checked = recs.withColumn(
         "reason", _first_reason([_no_id_check(), ("not_admitted", admitted), ("no_parent", F.col("parent_ok"))])
     )
-    checked = cap_in_source_order(checked, cap)
     mapped = _mapped(
         checked,
         [
@@ -357,7 +333,9 @@ def new_link_id(facility_id: Column, network_id: Column) -> Column:
     Stored ids are small serial numbers; derived ids start at 2^32 and cannot meet
     them while facility ids stay below 2^31 and network ids below 2^32.
     """
-    return F.shiftleft(facility_id.cast("bigint"), 32) + network_id.cast("bigint")
+    fits = (facility_id < 2**31) & (network_id < 2**32)
+    link = F.shiftleft(facility_id.cast("bigint"), 32) + network_id.cast("bigint")
+    return F.when(fits, link).otherwise(F.raise_error(F.lit("facility or network id too large for a link id")).cast("bigint"))
 
 
 def load_facility_links(
@@ -366,12 +344,12 @@ def load_facility_links(
     facilities: DataFrame,
     networks: DataFrame,
     load_ts: Column,
-    cap: int | None = None,
 ) -> LoadResult:
     """Add new (facility, network) pairs whose facility and network both exist.
 
     Stored rows, repeated pairs included, are kept; each new pair adds exactly one
     row however often it repeats in the batch. The record's own id is ignored.
+    The winners are all admitted pairs, stored ones included.
     """
     recs = _endpoint(records, "netfac")
     admitted = (
@@ -386,7 +364,6 @@ def load_facility_links(
         "reason",
         _first_reason([("not_admitted", admitted), ("no_parent", F.col("fac_ok") & F.col("net_ok"))]),
     )
-    checked = cap_in_source_order(checked, cap)
     pairs = _mapped(
         checked,
         [("facility_id", J.as_integer(_rec(), "fac_id")), ("network_id", J.as_integer(_rec(), "net_id"))],
@@ -405,7 +382,7 @@ def load_facility_links(
     table = stored.select(*schemas.FACILITY_NETWORK_MAP.fieldNames()).unionByName(
         inserted.select([F.col(f.name).cast(f.dataType) for f in schemas.FACILITY_NETWORK_MAP.fields])
     )
-    winners = fresh.select("facility_id", "network_id", "seq")
+    winners = first.select("facility_id", "network_id", "seq")
     rejects = _rejects(checked, "netfac")
     return LoadResult(table, winners, rejects)
 
@@ -478,10 +455,9 @@ def load_connections(
     networks: DataFrame,
     lans: DataFrame,
     load_ts: Column,
-    cap: int | None = None,
 ) -> LoadResult:
     """Upsert live ports of at least 1 Gbps whose network and LAN exist, with valid addresses."""
-    checked = cap_in_source_order(connection_checks(records, networks, lans), cap)
+    checked = connection_checks(records, networks, lans)
     mapped = _mapped(checked, connection_columns())
     winners = _pick(mapped, "netixlan_id")
     table = merge_upsert(stored, winners, schemas.NETWORK_IXLAN_CONNECTIONS, load_ts)

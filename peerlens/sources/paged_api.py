@@ -2,11 +2,13 @@
 
 The registry API pages with ``limit`` and ``skip`` and signals the end with an
 empty page. :class:`PagedApiDataSource` (format ``paged_api``) reads a block of
-pages: its partitions split the block, each task fetches its pages in order,
-retries throttled requests, and emits one fetch-log row per HTTP request, in the
-same shape as the stored fetch log (so :mod:`peerlens.sources.api_pages` turns
-it into records). :func:`fetch_endpoint` reads block after block, saving each,
-until a block holds an empty page or a failed one, or the page cap is reached.
+pages: its partitions split the block, each task fetches its pages in order and
+emits one fetch-log row per HTTP request, in the same shape as the stored fetch
+log (so :mod:`peerlens.sources.api_pages` turns it into records). A page is asked
+for again until it arrives: without end when the API throttles (or up to option
+``throttled_retries``), up to option ``retries`` after any other failure, and then
+an error is raised, so that no page is ever skipped. :func:`fetch_endpoint` reads
+block after block, saving each, until a page holds no records.
 
 The HTTP call is pluggable: option ``fetcher`` names a ``module:function`` that
 takes (url, timeout) and returns (status, body text); by default the standard
@@ -17,8 +19,10 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib
+import json
 import time
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +35,16 @@ FETCH_LOG_DDL = (
     "fetch_id bigint, endpoint string, skip bigint, page_limit int, fetched_at timestamp_ntz, "
     "http_status int, body string"
 )
-MAX_ATTEMPTS_PER_PAGE = 64
+ATTEMPTS_PER_PAGE = 1_000_000  # spacing of the fetch ids of two pages
+
+
+def _holds_records(body: str | None) -> bool:
+    """Whether a response body is a JSON object with a list of records, possibly empty."""
+    try:
+        parsed = json.loads(body or "")
+    except ValueError:
+        return False
+    return isinstance(parsed, dict) and isinstance(parsed.get("data"), list)
 
 
 def http_fetch(url: str, timeout: float) -> tuple[int, str | None]:
@@ -70,6 +83,7 @@ class PagedApiReader(DataSourceReader):
         self.pages = int(options.get("pages", "1"))
         self.partitions_wanted = max(1, int(options.get("partitions", "1")))
         self.retries = int(options.get("retries", "3"))
+        self.throttled_retries = int(options.get("throttled_retries", "-1"))
         self.backoff = float(options.get("backoff", "5"))
         self.pause = float(options.get("pause", "0"))
         self.timeout = float(options.get("timeout", "30"))
@@ -94,12 +108,15 @@ class PagedApiReader(DataSourceReader):
             url = f"{self.url}/{self.endpoint}?limit={self.page_size}&skip={skip}"
             if self.query:
                 url = f"{url}&{self.query}"
-            for attempt in range(min(self.retries + 1, MAX_ATTEMPTS_PER_PAGE)):
+            for attempt in count():
                 status, body = fetch(url, self.timeout)
                 fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                yield (page * MAX_ATTEMPTS_PER_PAGE + attempt, self.endpoint, skip, self.page_size, fetched_at, status, body)
-                if status != 429:
+                yield (page * ATTEMPTS_PER_PAGE + attempt, self.endpoint, skip, self.page_size, fetched_at, status, body)
+                if status == 200 and _holds_records(body):
                     break
+                throttled = status == 429 and self.throttled_retries < 0
+                if not throttled and attempt >= (self.throttled_retries if status == 429 else self.retries):
+                    raise RuntimeError(f"{url} failed {attempt + 1} times, last with status {status}")
                 time.sleep(self.backoff)
             if self.pause:
                 time.sleep(self.pause)
@@ -130,43 +147,23 @@ def read_page_block(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     )
 
 
-def fetch_endpoint(
-    spark: SparkSession,
-    store: TableStore,
-    options: dict[str, str],
-    block_pages: int = 32,
-    max_pages: int | None = None,
-) -> DataFrame:
-    """Fetch pages of one endpoint block by block into ``store`` until the data ends.
+def fetch_endpoint(spark: SparkSession, store: TableStore, options: dict[str, str], block_pages: int = 32) -> DataFrame:
+    """Fetch all pages of one endpoint block by block into ``store``; return their fetch log.
 
     Each block is saved before it is inspected, so Spark never fetches a page
-    twice. Reading stops after the block that holds the first empty or failed
-    page, or at ``max_pages``; the fetch log of all saved blocks is returned.
+    twice, and a stopped fetch goes on after its last saved block. Only a page
+    without records ends the endpoint: a page that keeps failing raises an error.
     """
     endpoint = options["endpoint"]
     start = int(options.get("start_page", "0"))
-    block = 0
-    while max_pages is None or start < max_pages:
-        pages = block_pages if max_pages is None else min(block_pages, max_pages - start)
-        name = f"fetch_{endpoint}_{block:06d}"
-        log = store.ensure(
-            name, lambda s=start, p=pages: read_page_block(spark, {**options, "start_page": str(s), "pages": str(p)})
-        )
-        last = log.groupBy("skip").agg(
-            F.max_by(F.struct("http_status", "body"), F.col("fetch_id")).alias("final")
-        )
-        body = F.try_parse_json(F.col("final.body"))
-        ended = last.filter(
-            (F.col("final.http_status") != 200)
-            | body.isNull()
-            | (F.coalesce(F.array_size(F.try_variant_get(body, "$.data", "array<variant>")), F.lit(0)) == 0)
-        )
-        start += pages
-        block += 1
-        if ended.limit(1).count() > 0:
-            break
-    parts = [store.read(f"fetch_{endpoint}_{b:06d}") for b in range(block)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    saved = []
+    while True:
+        block = {**options, "start_page": str(start), "pages": str(block_pages)}
+        name = f"fetch_{endpoint}_{start:09d}"
+        log = store.ensure(name, lambda: read_page_block(spark, block))
+        saved.append(store.location(name))
+        records = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
+        good = log.filter("http_status = 200").select(F.array_size(records).alias("records"))
+        if good.filter("records = 0").limit(1).count() > 0:
+            return spark.read.schema(schemas.API_PAGES).parquet(*saved)
+        start += block_pages

@@ -38,13 +38,13 @@ _COMMITTED = "_COMMITTED"
 def api_page_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The fetch log of ``folder`` read as a stream of rows with the declared schema.
 
-    Every file named ``api_pages*.parquet`` that appears in the folder is a new
-    part of the log.
+    Every file ``api_pages*.parquet`` that appears in the folder is a new part of
+    the log, and so is every file in a folder of such a name.
     """
-    reader = spark.readStream.schema(schemas.API_PAGES).option("pathGlobFilter", "api_pages*.parquet")
+    reader = spark.readStream.schema(schemas.API_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/api_pages*.parquet")
 
 
 def _best_in_batch(rows: DataFrame, endpoints: list[str] | None) -> DataFrame:

@@ -1,7 +1,8 @@
 """A made-up registry API for tests: seven exchange records in pages, with throttling.
 
 Nothing here comes from a real service. ``skip`` 3 is throttled on its first
-request; an endpoint named ``always_busy`` is always throttled.
+request; ``always_busy`` is always throttled, ``broken`` always fails, and the first
+page of ``flaky`` fails once and is then cut off once.
 """
 
 from __future__ import annotations
@@ -21,5 +22,9 @@ def fetch(url: str, timeout: float) -> tuple[int, str]:
     _calls[key] = _calls.get(key, 0) + 1
     if endpoint == "always_busy" or (skip == 3 and _calls[key] == 1):
         return 429, '{"message": "throttled"}'
+    if endpoint == "broken" or (endpoint == "flaky" and skip == 0 and _calls[key] == 1):
+        return 500, "error"
+    if endpoint == "flaky" and skip == 0 and _calls[key] == 2:
+        return 200, '{"data": [{"id"'
     data = [{"id": i + 1, "name": f"Exchange {i}"} for i in range(skip, min(skip + limit, 7))]
     return 200, json.dumps({"data": data})

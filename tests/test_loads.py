@@ -90,26 +90,6 @@ def test_quarantine_reasons_match(run):
     assert len(got) == len(got_set)
 
 
-def test_cap_keeps_first_admitted_records_in_api_order(spark):
-    from pyspark.sql import functions as F
-
-    from peerlens.plans import loads
-    from peerlens.sources.api_pages import api_records
-    from peerlens.tables import read_api_log, read_raw_tables
-
-    folder = f"{data_dir()}/sf0.01"
-    recs = api_records(read_api_log(spark, folder))
-    stored = read_raw_tables(spark, folder).organizations
-    ts = F.lit("2026-07-01 00:00:00").cast("timestamp_ntz")
-    full = loads.load_organizations(recs, stored, ts)
-    capped = loads.load_organizations(recs, stored, ts, cap=10)
-    admitted_seqs = sorted(r.seq for r in recs.filter("endpoint = 'org'").join(
-        full.rejects.select("seq"), "seq", "left_anti").filter("endpoint = 'org'").collect())
-    first_ten = set(admitted_seqs[:10])
-    assert {r.seq for r in capped.winners.collect()} <= first_ten
-    assert capped.rejects.count() == full.rejects.count()
-
-
 def test_change_report_matches_record_by_record_counts(run):
     tables, pairs, rejects = _expected(run)
     got = {

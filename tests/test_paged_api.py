@@ -31,15 +31,17 @@ def test_pages_until_empty_with_retry(api):
     assert [r.record_id for r in records] == list(range(1, 8))
 
 
-def test_cap_stops_mid_data(api):
+def test_failed_page_is_asked_for_again_and_later_blocks_follow(api):
     store = TableStore(api, tempfile.mkdtemp(prefix="fetch-"))
-    log = fetch_endpoint(api, store, {**OPTIONS, "endpoint": "ix"}, block_pages=1, max_pages=1)
-    assert sorted(r.skip for r in log.collect()) == [0]
+    log = fetch_endpoint(api, store, {**OPTIONS, "endpoint": "flaky"}, block_pages=1)
+    rows = sorted((r.skip, r.fetch_id % 1_000_000, r.http_status) for r in log.collect())
+    assert rows == [(0, 0, 500), (0, 1, 200), (0, 2, 200), (3, 0, 429), (3, 1, 200), (6, 0, 200), (9, 0, 200)]
+    assert [r.record_id for r in read_api_pages(log).orderBy("seq").collect()] == list(range(1, 8))
 
 
-def test_throttled_to_the_end_gives_up(api):
+@pytest.mark.parametrize("endpoint", ["always_busy", "broken"])
+def test_page_that_keeps_failing_raises(api, endpoint):
     store = TableStore(api, tempfile.mkdtemp(prefix="fetch-"))
-    log = fetch_endpoint(api, store, {**OPTIONS, "endpoint": "always_busy", "retries": "2"}, block_pages=1)
-    statuses = [r.http_status for r in log.collect()]
-    assert statuses == [429, 429, 429]
-    assert read_api_pages(log).count() == 0
+    with pytest.raises(Exception, match="failed 3 times"):
+        options = {**OPTIONS, "endpoint": endpoint, "retries": "2", "throttled_retries": "2"}
+        fetch_endpoint(api, store, options, block_pages=1)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, run_sql
+from conftest import assert_same_rows, data_dir, duck
 from peerlens import jobs
-from peerlens.operators.reference_sql import available, reference_sql
+from peerlens.operators.reference_sql import available, models_read, reference_sql
 
 # Reports whose row order is part of the result.
 ORDERED = {
@@ -22,5 +22,8 @@ NAMES = [n for n in available() if hasattr(jobs, n)]
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, name, table_set):
     folder = f"{data_dir()}/{table_set}"
-    expected = run_sql(folder, reference_sql(name))
+    con = duck(folder)
+    for model in models_read(name):
+        con.register(model, getattr(jobs, model)(spark, folder).toArrow())
+    expected = con.execute(reference_sql(name)).fetchdf()
     assert_same_rows(getattr(jobs, name)(spark, folder), expected, ordered=name in ORDERED)
