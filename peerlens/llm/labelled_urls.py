@@ -35,4 +35,6 @@ def _named(words: list[str], label: int) -> list[tuple[str, int]]:
     return table
 
 
-LABELLED_URLS = _named(UNWANTED, 1) + _named(WANTED, 0)
+# Hosts without a word of their own are wanted.
+_BARE = [(f"{s}example.{e}{path}", 0) for s in _SUBDOMAINS for e in _ENDINGS for path in ("", "/", "/en/450")]
+LABELLED_URLS = _named(UNWANTED, 1) + _named(WANTED, 0) + _BARE
