@@ -66,16 +66,14 @@ def test_hop_distance_matches_search(spark, folder):
     assert got == expected
 
 
-def test_partner_candidates_exact_whatever_the_hot_split(spark, folder):
+def test_partner_candidates_are_exact_for_any_block_size(spark, folder):
     t = read_raw_tables(spark, folder)
     membership = jobs.membership_of(t)
     expected = run_sql(folder, reference_sql("peering_partner_candidates"))
     want = sorted(map(tuple, expected[["network_id", "rank", "partner_id", "shared_exchanges"]].values.tolist()))
-    for hot_threshold, max_hot, chunk_size in [(0, 3, 2000), (5, 10, 65536), (10**9, 10, 1000)]:
-        got = pairs.peering_partner_candidates(
-            membership, k=5, hot_threshold=hot_threshold, max_hot=max_hot, chunk_size=chunk_size
-        )
-        assert sorted(tuple(r) for r in got.collect()) == want, (hot_threshold, max_hot, chunk_size)
+    for block_networks in (40, 1024):
+        got = pairs.peering_partner_candidates(membership, k=5, block_networks=block_networks)
+        assert sorted(tuple(r) for r in got.collect()) == want, block_networks
 
 
 def test_approx_exchange_members_within_two_percent(spark, folder):

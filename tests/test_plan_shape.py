@@ -16,7 +16,7 @@ JOBS = [
     "approx_exchange_members", "approx_geographic_counts", "approx_speed_quantiles", "run_data_tests",
     "orphan_report", "blank_value_profile", "invalid_port_addresses", "read_api_pages",
 ]
-# peering_partner_candidates is left out on purpose: it counts partners per network
+# peering_partner_candidates is left out on purpose: it compares blocks of networks
 # with numpy in grouped pandas tasks, which is faster than shuffling network pairs.
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]
 
