@@ -10,6 +10,7 @@ groups. Prefix lengths, zones and spaces are not allowed.
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
 _V4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
@@ -40,3 +41,14 @@ def is_valid_ipv4(text: Column) -> Column:
 
 def is_valid_ipv6(text: Column) -> Column:
     return text.rlike(IPV6_PATTERN)
+
+
+def full_ipv6(text: Column) -> Column:
+    """A valid IPv6 address as eight groups of four lower-case hex digits, so equal addresses are equal text."""
+    octets = [F.regexp_extract(text, r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)\z", i) for i in (1, 2, 3, 4)]
+    a, b, c, d = [F.lpad(F.conv(octet, 10, 16), 2, "0") for octet in octets]
+    dotted = F.concat(F.regexp_replace(text, r"[0-9]+(?:\.[0-9]+)+\z", ""), a, b, F.lit(":"), c, d)
+    halves = F.split(F.lower(F.when(text.contains("."), dotted).otherwise(text)), "::")
+    left, right = [F.filter(F.split(F.coalesce(F.get(halves, i), F.lit("")), ":"), lambda g: g != "") for i in (F.lit(0), F.lit(1))]
+    zeros = F.array_repeat(F.lit("0"), F.lit(8) - F.size(left) - F.size(right))
+    return F.array_join(F.transform(F.concat(left, zeros, right), lambda g: F.lpad(g, 4, "0")), ":")

@@ -11,18 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas
-from .operators import approx, graph, marts, membership, pairs, quality, reports, staging
+from .operators import approx, capacity, graph, marts, membership, pairs, quality, reports, staging
 from .plans import load_reports, models, refresh
 from .sinks.tables import TableStore
 from .sources import api_pages
 from .streaming import page_stream
-from .tables import RawTables, new_run_folder, read_api_log, read_raw_tables, read_table
+from .tables import RawTables, new_run_folder, read_api_log, read_raw_tables, read_table, work_root
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
     return read_raw_tables(spark, folder)
 
 
+def _replaced(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """``table`` written as the new version of the model ``name`` in the work folder, and read back."""
+    return TableStore(spark, f"{work_root(spark)}/models").write(name, table)
+
+
 # --- marts -----------------------------------------------------------------------
 
 
@@ -56,27 +61,27 @@ def facility_mart(t: RawTables) -> DataFrame:
 
 
 def mart_network_peering_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return network_mart(_raw(spark, folder))
+    return _replaced(spark, "mart_network_peering_summary", network_mart(_raw(spark, folder)))
 
 
 def mart_ix_traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ix_mart(_raw(spark, folder))
+    return _replaced(spark, "mart_ix_traffic_summary", ix_mart(_raw(spark, folder)))
 
 
 def mart_ix_traffic_linked(spark: SparkSession, folder: str) -> DataFrame:
-    return ix_mart_linked(_raw(spark, folder))
+    return _replaced(spark, "mart_ix_traffic_linked", ix_mart_linked(_raw(spark, folder)))
 
 
 def mart_geographic_analytics(spark: SparkSession, folder: str) -> DataFrame:
-    return geo_mart(_raw(spark, folder))
+    return _replaced(spark, "mart_geographic_analytics", geo_mart(_raw(spark, folder)))
 
 
 def mart_geographic_linked(spark: SparkSession, folder: str) -> DataFrame:
-    return geo_mart_linked(_raw(spark, folder))
+    return _replaced(spark, "mart_geographic_linked", geo_mart_linked(_raw(spark, folder)))
 
 
 def mart_facility_analytics(spark: SparkSession, folder: str) -> DataFrame:
-    return facility_mart(_raw(spark, folder))
+    return _replaced(spark, "mart_facility_analytics", facility_mart(_raw(spark, folder)))
 
 
 def view_peering_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,6 +266,16 @@ def speed_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
     return membership.speed_tier_mix(t.networks, t.network_ixlan_connections)
 
 
+def exchange_outage_impact(spark: SparkSession, folder: str) -> DataFrame:
+    t = _raw(spark, folder)
+    return membership.exchange_outage_impact(t.networks, t.network_ixlan_connections, t.ix_lans, t.internet_exchanges)
+
+
+def capacity_growth_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _raw(spark, folder)
+    return capacity.capacity_growth_forecast(t.network_ixlan_connections, t.ix_lans, t.internet_exchanges)
+
+
 def facilities_behind_top_exchanges(spark: SparkSession, folder: str) -> DataFrame:
     t = _raw(spark, folder)
     return membership.facilities_behind_top_exchanges(
@@ -316,7 +331,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.run_data_tests(_raw(spark, folder).as_dict())
+    return _replaced(spark, "data_tests", quality.run_data_tests(_raw(spark, folder).as_dict()))
 
 
 def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,6 +346,10 @@ def invalid_port_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return quality.invalid_port_addresses(read_table(spark, folder, "network_ixlan_connections"))
 
 
+def port_address_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.port_address_conflicts(read_table(spark, folder, "network_ixlan_connections"))
+
+
 # --- loads and refresh ----------------------------------------------------------------
 
 
@@ -395,23 +414,41 @@ def upsert_change_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_update_report(spark: SparkSession, folder: str) -> DataFrame:
-    loaded, store, stored = _refresh_run(
+    loaded, _, stored = _refresh_run(
         spark, folder, ["organizations", "networks", "internet_exchanges", "ix_lans", "network_ixlan_connections"]
     )
-    return load_reports.stale_update_report(stored.as_dict(), loaded.winners, store.read("api_records"))
+    return load_reports.stale_update_report(stored.as_dict(), loaded.winners, loaded.records)
 
 
 def connection_change_history(spark: SparkSession, folder: str) -> DataFrame:
     loaded, store, stored = _refresh_run(spark, folder, ["networks", "ix_lans"])
+    records = refresh.records_for(store, read_api_log(spark, folder), ["network_ixlan_connections"])
     return load_reports.connection_change_history(
-        stored.network_ixlan_connections, store.read("api_records"), loaded.tables["networks"], loaded.tables["ix_lans"]
+        stored.network_ixlan_connections, records, loaded.tables["networks"], loaded.tables["ix_lans"]
     )
 
 
-def refresh_all(spark: SparkSession, folder: str, namespace: str = "analytics") -> DataFrame:
+def refresh_network_changes(spark: SparkSession, folder: str) -> DataFrame:
+    loaded, _, stored = _refresh_run(spark, folder, ["organizations", "networks", "network_ixlan_connections"], keep_reports=False)
+    return load_reports.refresh_network_changes(network_mart(stored), network_mart(stored.with_tables(**loaded.tables)))
+
+
+def close_down_ports(spark: SparkSession, folder: str) -> DataFrame:
+    """Ports the refresh leaves live although reported down; the corrected table is written beside the loaded ones."""
+    loaded, store, _ = _refresh_run(spark, folder, ["network_ixlan_connections"], keep_reports=False)
+    connections = loaded.tables["network_ixlan_connections"]
+    closed = store.write("closed_ports", load_reports.ports_reported_down(connections, loaded.records))
+    store.write("network_ixlan_connections_corrected", load_reports.with_ports_closed(connections, closed))
+    return closed
+
+
+def refresh_all(
+    spark: SparkSession, folder: str, namespace: str = "analytics", run_folder: str | None = None
+) -> DataFrame:
+    """Run a full refresh. Given the ``run_folder`` of a stopped one, it goes on where that stopped."""
     stored = _raw(spark, folder)
     pages = read_api_log(spark, folder)
-    run = new_run_folder(spark, "refresh")
+    run = run_folder or new_run_folder(spark, "refresh")
     store = TableStore(spark, f"{run}/tables")
     _, counts = models.refresh_all(store, pages, stored, refresh.default_load_ts(pages))
     models.ensure_namespace(spark, namespace, f"{run}/catalog")
@@ -445,21 +482,22 @@ def incremental_network_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --- streaming ----------------------------------------------------------------------------
+# Each stream goes on where it stopped when it is given the ``run_folder`` of its last run.
 
 
-def _stream_inputs(spark: SparkSession, folder: str):
+def _stream_inputs(spark: SparkSession, folder: str, run: str):
     """Stored tables, the load time and the parent tables the connection stream checks against."""
     stored = _raw(spark, folder)
     pages = read_api_log(spark, folder)
     load_ts = refresh.default_load_ts(pages)
-    store = TableStore(spark, new_run_folder(spark, "stream-parents"))
+    store = TableStore(spark, f"{run}/parents")
     parents = refresh.load_tables(store, pages, stored, load_ts, ["networks", "ix_lans"], keep_reports=False)
     return stored, load_ts, parents
 
 
-def stream_connection_load(spark: SparkSession, folder: str) -> DataFrame:
-    stored, load_ts, parents = _stream_inputs(spark, folder)
-    run = new_run_folder(spark, "stream-connections")
+def stream_connection_load(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    run = run_folder or new_run_folder(spark, "stream-connections")
+    stored, load_ts, parents = _stream_inputs(spark, folder, run)
     state = page_stream.BatchState(spark, f"{run}/state")
     cfg = page_stream.ConnectionStreamConfig(
         stored.network_ixlan_connections, parents.tables["networks"], parents.tables["ix_lans"], load_ts
@@ -470,9 +508,9 @@ def stream_connection_load(spark: SparkSession, folder: str) -> DataFrame:
     return page_stream.final_table(state, "connections", stored.network_ixlan_connections)
 
 
-def stream_ix_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    stored, load_ts, parents = _stream_inputs(spark, folder)
-    run = new_run_folder(spark, "stream-ix-traffic")
+def stream_ix_traffic(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
+    run = run_folder or new_run_folder(spark, "stream-ix-traffic")
+    stored, load_ts, parents = _stream_inputs(spark, folder, run)
     state = page_stream.BatchState(spark, f"{run}/state")
     cfg = page_stream.ConnectionStreamConfig(
         stored.network_ixlan_connections, parents.tables["networks"], parents.tables["ix_lans"], load_ts,
@@ -488,10 +526,10 @@ def stream_ix_traffic(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_reject_counts(spark: SparkSession, folder: str, run_folder: str | None = None) -> DataFrame:
     stored = _raw(spark, folder)
     pages = read_api_log(spark, folder)
-    run = new_run_folder(spark, "stream-rejects")
+    run = run_folder or new_run_folder(spark, "stream-rejects")
     state = page_stream.BatchState(spark, f"{run}/state")
     page_stream.run_stream(
         page_stream.api_page_stream(spark, folder),

@@ -8,7 +8,7 @@ pair instead of one per port.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
@@ -188,3 +188,30 @@ def facilities_behind_top_exchanges(
         .groupBy("ix_id", "facility_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("shared_networks"))
     )
+
+
+def exchange_outage_impact(
+    networks: DataFrame, connections: DataFrame, ix_lans: DataFrame, internet_exchanges: DataFrame
+) -> DataFrame:
+    """What an outage of each exchange takes down.
+
+    Per exchange with a member: its members, their live connections and bandwidth
+    there, the members that have most of their bandwidth there (their main
+    exchange, the smallest id among equals) and those without any other exchange.
+    """
+    pairs = exchange_pairs_of_networks(connections, ix_lans, internet_exchanges)
+    members = pairs.join(networks.select(F.col("network_id").alias("net_id")), "net_id", "left_semi")
+    of_network = Window.partitionBy("net_id")
+    by_bandwidth = of_network.orderBy(F.col("bandwidth").desc(), F.col("ix_id").asc())
+    return (
+        members.withColumn("place", F.row_number().over(by_bandwidth))
+        .withColumn("exchanges", F.count(F.lit(1)).over(of_network))
+        .groupBy("ix_id")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.sum("ports").alias("lost_connections"),
+            F.sum("bandwidth").cast("bigint").alias("lost_bandwidth_mbps"),
+            F.count_if(F.col("place") == 1).alias("main_networks"),
+            F.count_if(F.col("exchanges") == 1).alias("stranded_networks"),
+        )
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..functions.addresses import is_valid_ipv4, is_valid_ipv6
+from ..functions.addresses import full_ipv6, is_valid_ipv4, is_valid_ipv6
 
 # Columns tested unique and not null, and the two tested not null only.
 UNIQUE_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -201,12 +201,28 @@ def blank_value_profile(tables: dict[str, DataFrame], table_names: list[str] | N
 def invalid_port_addresses(connections: DataFrame) -> DataFrame:
     """Stored ports whose non-empty IPv4 or IPv6 address text is not a valid address."""
     checks = [("ipaddr4", is_valid_ipv4), ("ipaddr6", is_valid_ipv6)]
-    parts = []
-    for column, valid in checks:
-        v = F.col(column)
-        parts.append(
-            connections.filter(v.isNotNull() & (v != "") & ~valid(v)).select(
-                "netixlan_id", F.lit(column).alias("column_name"), v.alias("value")
-            )
-        )
-    return _union(parts)
+    wrong = [
+        F.when((F.col(c) != "") & ~valid(F.col(c)), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+        for c, valid in checks
+    ]
+    return connections.select("netixlan_id", F.inline(F.array_compact(F.array(*wrong))))
+
+
+def port_address_conflicts(connections: DataFrame) -> DataFrame:
+    """Addresses that two or more live ports of one LAN claim, with their ports and networks.
+
+    Text that is no valid address is ignored. IPv6 addresses are compared and
+    shown in their full form. Ports are counted per network first, so a placeholder
+    address held by many ports is combined before the shuffle.
+    """
+    v4, v6 = F.col("ipaddr4"), F.col("ipaddr6")
+    claimed = F.array_compact(F.array(F.when(is_valid_ipv4(v4), v4), F.when(is_valid_ipv6(v6), full_ipv6(v6))))
+    return (
+        connections.where("operational")
+        .select("ixlan_id", "net_id", F.explode(claimed).alias("address"))
+        .groupBy("ixlan_id", "address", "net_id")
+        .agg(F.count(F.lit(1)).alias("ports"))
+        .groupBy("ixlan_id", "address")
+        .agg(F.sum("ports").alias("ports"), F.count(F.lit(1)).alias("networks"))
+        .where(F.col("ports") > 1)
+    )

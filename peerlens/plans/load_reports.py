@@ -174,3 +174,53 @@ def connection_change_history(
         "operational",
         (F.col("version") == F.col("last_version")).alias("is_current"),
     )
+
+
+_TIERS = ["peering_tier", "bandwidth_tier", "ix_presence_tier"]
+
+
+def refresh_network_changes(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
+    """Networks that entered or left the network mart, or moved to another tier, with both states."""
+    shown = [*_TIERS, "total_peering_connections", "total_bandwidth_mbps"]
+    old, new = [
+        mart.select(F.col("network_id").alias(f"{side}_id"), *[F.col(c).alias(f"{side}_{c}") for c in shown])
+        for side, mart in (("old", old_mart), ("new", new_mart))
+    ]
+    change = (
+        F.when(F.col("old_id").isNull(), "entered")
+        .when(F.col("new_id").isNull(), "left")
+        .when(reduce(Column.__or__, [F.col(f"old_{t}") != F.col(f"new_{t}") for t in _TIERS]), "moved")
+    )
+    return (
+        old.join(new, F.col("old_id") == F.col("new_id"), "full")
+        .withColumn("change", change)
+        .where("change is not null")
+        .select(
+            F.coalesce("old_id", "new_id").alias("network_id"), "change", *[f"{side}_{c}" for c in shown for side in ("old", "new")]
+        )
+    )
+
+
+def ports_reported_down(connections: DataFrame, records: DataFrame) -> DataFrame:
+    """Live ports whose newest API record says that they are down, with that record's ``seq``.
+
+    The connection load refuses such records, which leaves the ports live. A null,
+    absent or malformed state does not close a port.
+    """
+    down = F.coalesce(~J.as_boolean(F.col("rec"), "operational"), F.lit(False))
+    newest = (
+        records.where((F.col("endpoint") == "netixlan") & F.col("record_id").isNotNull())
+        .groupBy(F.col("record_id").alias("netixlan_id"))
+        .agg(F.max_by(down, "seq").alias("down"), F.max("seq").alias("seq"))
+        .where("down")
+    )
+    live = connections.where("operational").select("netixlan_id", "net_id", "ixlan_id", "speed")
+    return live.join(newest, "netixlan_id").select("netixlan_id", "net_id", "ixlan_id", "speed", "seq")
+
+
+def with_ports_closed(connections: DataFrame, closed: DataFrame) -> DataFrame:
+    """``connections`` with ``operational`` false for the ports of ``closed``."""
+    ids = closed.select(F.col("netixlan_id").alias("closed_id"))
+    marked = connections.join(ids, connections["netixlan_id"] == ids["closed_id"], "left")
+    state = F.when(F.col("closed_id").isNotNull(), F.lit(False)).otherwise(F.col("operational"))
+    return marked.withColumn("operational", state).drop("closed_id")

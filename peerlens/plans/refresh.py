@@ -112,11 +112,23 @@ def needed_for(targets: list[str]) -> list[str]:
 
 @dataclass
 class LoadedTables:
-    """New tables, winners and rejects of the loads that ran, read back from the run folder."""
+    """New tables, winners and rejects of the loads that ran, read back from the run folder, and their records."""
 
     tables: dict[str, DataFrame]
     winners: dict[str, DataFrame]
     rejects: dict[str, DataFrame]
+    records: DataFrame
+
+
+def records_for(store: TableStore, api_pages: DataFrame, tables: list[str]) -> DataFrame:
+    """API records of the endpoints that feed ``tables``, parsed once and stored by endpoint.
+
+    Pages of other endpoints are not parsed, and each load reads its endpoint only.
+    """
+    endpoints = [ENDPOINT_OF[name] for name in LOAD_ORDER if name in tables]
+    name = "api_records" if len(endpoints) == len(LOAD_ORDER) else "_".join(["api_records", *endpoints])
+    wanted = api_pages.where(F.col("endpoint").isin(endpoints))
+    return store.ensure(name, lambda: api_records(wanted), partition_by=["endpoint"])
 
 
 def load_tables(
@@ -135,10 +147,10 @@ def load_tables(
     already committed there is reused, not loaded again.
     """
     ts = ntz_literal(load_ts)
-    records = store.ensure("api_records", lambda: api_records(api_pages))
-    out = LoadedTables({}, {}, {})
     wanted = targets or list(LOAD_ORDER)
     needed = needed_for(wanted)
+    records = records_for(store, api_pages, needed)
+    out = LoadedTables({}, {}, {}, records)
     for wave in LOAD_WAVES:
         writes = []
         for name in (n for n in wave if n in needed):

@@ -52,10 +52,10 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def publish(df: DataFrame, table_path: str) -> str:
+def publish(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new committed version of the table at ``table_path``; return its path."""
     version = f"{table_path.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(version)
+    df.write.mode("errorifexists").parquet(version, partitionBy=partition_by)
     return version
 
 
@@ -85,8 +85,8 @@ class TableStore:
         """Publish a new version of ``name`` and return it read back from storage."""
         return self.spark.read.parquet(publish(df, self.path(name)))
 
-    def ensure(self, name: str, build) -> DataFrame:
+    def ensure(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
         """The committed table ``name``, building and publishing it only if none exists yet."""
         if not self.has(name):
-            publish(build(), self.path(name))
+            publish(build(), self.path(name), partition_by)
         return self.read(name)

@@ -20,9 +20,10 @@ from ..functions import json_fields as J
 
 def _parsed(api_pages: DataFrame) -> DataFrame:
     body = F.try_parse_json(F.col("body"))
-    data = F.try_variant_get(body, "$.data", "variant")
-    is_object = F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
-    data_ok = data.isNull() | F.coalesce(F.schema_of_variant(data).startswith("ARRAY"), F.lit(False))
+    # A body that parses and begins with a brace is an object.
+    is_object = F.col("body").rlike(r"\A[ \t\r\n]*\{")
+    has_data = F.try_variant_get(body, "$.data", "variant").isNotNull()
+    data_ok = ~has_data | F.try_variant_get(body, "$.data", "array<variant>").isNotNull()
     usable = (F.col("http_status") == 200) & body.isNotNull() & is_object & data_ok
     return api_pages.withColumn("__body", body).withColumn("usable", F.coalesce(usable, F.lit(False)))
 

@@ -6,6 +6,7 @@ The folder that holds the sf0.001, sf0.01 and sf0.1 table sets comes from the
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -65,11 +66,14 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        v = float(f"{v:.11g}")
         if v.is_integer():
             return int(v)
         return round(v, 6)
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:
+        return dt.datetime(v.year, v.month, v.day)
     try:
         import numpy as np
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from peerlens.functions import cleaning as C
 from peerlens.functions import tiers as T
-from peerlens.functions.addresses import IPV4_PATTERN, IPV6_PATTERN
+from peerlens.functions.addresses import IPV4_PATTERN, IPV6_PATTERN, full_ipv6
+from peerlens.operators.quality import port_address_conflicts
 
 
 def _eval(spark, values, expr, kind="bigint"):
@@ -102,3 +103,20 @@ def test_every_ipv6_text_form_is_valid(spark, address):
     forms = [str(address), address.exploded, address.compressed.upper()]
     df = spark.createDataFrame([(f,) for f in forms], "a string")
     assert all(r[0] for r in df.select(F.col("a").rlike(IPV6_PATTERN)).collect())
+
+
+def test_address_conflicts_compare_addresses_not_text(spark):
+    # Addresses made up for the test; each row is (port, network, LAN, IPv4, IPv6, live).
+    forms = ["2001:DB8::1", "2001:db8:0:0:0:0:0:1", "2001:0db8::0001", "::ffff:192.0.2.1", "0:0:0:0:0:ffff:c000:201", "::", "1::", "::1.2.3.4"]
+    rows = [(i, i, 1, None, f, True) for i, f in enumerate(forms)]
+    rows += [(20, 5, 1, "192.0.2.9", "", True), (21, 5, 1, "192.0.2.9", "x", True), (22, 6, 2, "192.0.2.9", None, True)]
+    rows += [(23, 7, 2, "192.0.2.9", None, False), (24, 7, 1, "192.0.2.09", None, True)]
+    ports = spark.createDataFrame(rows, "netixlan_id long, net_id long, ixlan_id long, ipaddr4 string, ipaddr6 string, operational boolean")
+    full = ports.where("netixlan_id < 20").select("netixlan_id", full_ipv6(F.col("ipaddr6"))).collect()
+    assert [r[1] for r in sorted(full)] == [ipaddress.IPv6Address(f).packed.hex(":", 2) for f in forms]
+    found = {tuple(r) for r in port_address_conflicts(ports).collect()}
+    assert found == {
+        (1, "2001:0db8:0000:0000:0000:0000:0000:0001", 3, 3),
+        (1, "0000:0000:0000:0000:0000:ffff:c000:0201", 2, 2),
+        (1, "192.0.2.9", 2, 1),
+    }

@@ -6,15 +6,15 @@ import pytest
 
 from conftest import data_dir
 from peerlens import jobs
+from peerlens.tables import read_raw_tables
 
 JOBS = [
-    "mart_network_peering_summary", "mart_ix_traffic_summary", "mart_ix_traffic_linked",
-    "mart_geographic_analytics", "mart_geographic_linked", "mart_facility_analytics",
     "view_peering_summary", "view_ix_traffic_summary", "top_networks", "kpi_regions",
     "executive_summary", "country_network_share", "asn_exchange_membership", "network_footprint",
     "organization_portfolio", "shared_exchange_pairs",
-    "approx_exchange_members", "approx_geographic_counts", "approx_speed_quantiles", "run_data_tests",
+    "approx_exchange_members", "approx_geographic_counts", "approx_speed_quantiles",
     "orphan_report", "blank_value_profile", "invalid_port_addresses", "read_api_pages",
+    "exchange_outage_impact", "port_address_conflicts",
 ]
 # peering_partner_candidates is left out on purpose: it compares blocks of networks
 # with numpy in grouped pandas tasks, which is faster than shuffling network pairs.
@@ -29,6 +29,13 @@ def test_plan_has_no_cartesian_join_or_python(spark, name):
         assert node not in plan, f"{name} plans {node}"
 
 
+@pytest.mark.parametrize("name", ["network_mart", "ix_mart", "ix_mart_linked", "geo_mart", "geo_mart_linked", "facility_mart"])
+def test_plan_of_marts_has_no_cartesian_join_or_python(spark, name):
+    df = getattr(jobs, name)(read_raw_tables(spark, f"{data_dir()}/sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in FORBIDDEN if node in plan]
+
+
 def test_scans_read_only_needed_columns(spark):
     df = jobs.top_networks(spark, f"{data_dir()}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()

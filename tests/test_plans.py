@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 import pytest
 
@@ -93,3 +95,47 @@ def test_stale_report_only_old_records_of_stored_keys(spark, folder, run):
     conns = pd.read_parquet(f"{folder}/network_ixlan_connections.parquet")
     stale_conns = report[report["endpoint"] == "netixlan"]
     assert stale_conns["record_id"].isin(conns["netixlan_id"]).all()
+
+
+def test_stopped_refresh_goes_on_in_its_run_folder(spark, folder):
+    run_folder = new_run_folder(spark, "refresh-test")
+    store = TableStore(spark, f"{run_folder}/tables")
+    pages = read_api_log(spark, folder)
+    # Stopped after the networks and what they depend on.
+    refresh.load_tables(store, pages, read_raw_tables(spark, folder), refresh.default_load_ts(pages), ["networks"])
+    done = {name: store.location(name) for name in ("organizations", "networks")}
+    counts = {r.table_name: r.row_count for r in jobs.refresh_all(spark, folder, "resumed", run_folder).collect()}
+    assert {name: store.location(name) for name in done} == done
+    whole = {r.table_name: r.row_count for r in jobs.refresh_all(spark, folder, "whole").collect()}
+    assert counts == whole and len(whole) == 11
+
+
+def test_network_changes_name_every_difference_between_the_marts(spark, folder, run):
+    loaded, _, stored = run
+    tiers = ["peering_tier", "bandwidth_tier", "ix_presence_tier"]
+    old, new = [
+        {r.network_id: [r[t] for t in tiers] for r in jobs.network_mart(t).collect()} for t in (stored, RawTables(**loaded.tables))
+    ]
+    want = {
+        n: "entered" if n not in old else "left" if n not in new else "moved"
+        for n in old.keys() | new.keys()
+        if old.get(n) != new.get(n)
+    }
+    rows = jobs.refresh_network_changes(spark, folder).collect()
+    assert {r.network_id: r.change for r in rows} == want and len(rows) == len(want) > 0
+    assert all([r["new_" + t] for t in tiers] == new.get(r.network_id, [None] * 3) for r in rows)
+
+
+def test_ports_reported_down_are_closed(spark, folder, run):
+    loaded, store, _ = run
+    newest = {}
+    for r in jobs.read_api_pages(spark, folder).where("endpoint = 'netixlan' and record_id is not null").collect():
+        newest[r.record_id] = max(newest.get(r.record_id, (-1, "")), (r.seq, r.record))
+    connections = loaded.tables["network_ixlan_connections"]
+    live = {r.netixlan_id for r in connections.where("operational").collect()}
+    want = {(i, seq) for i, (seq, record) in newest.items() if i in live and json.loads(record).get("operational") is False}
+    closed = load_reports.ports_reported_down(connections, loaded.records)
+    assert {(r.netixlan_id, r.seq) for r in closed.collect()} == want and want
+    corrected = load_reports.with_ports_closed(connections, closed)
+    assert corrected.columns == connections.columns and corrected.count() == connections.count()
+    assert {r.netixlan_id for r in corrected.where("operational").collect()} == live - {i for i, _ in want}
