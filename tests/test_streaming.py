@@ -12,6 +12,7 @@ from peerlens import jobs
 from peerlens.operators import marts
 from peerlens.plans import load_reports
 from peerlens.streaming import page_stream
+from peerlens.tables import new_run_folder
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def _stream(spark, stream_folder, state_root, process_factory):
 
 
 def test_connection_stream_with_restart_equals_batch(spark, folder, shuffled_parts):
-    stored, load_ts, parents = jobs._stream_inputs(spark, folder)
+    stored, load_ts, parents = jobs._stream_inputs(spark, folder, new_run_folder(spark, "stream-test"))
     cfg = page_stream.ConnectionStreamConfig(
         stored.network_ixlan_connections, parents.tables["networks"], parents.tables["ix_lans"], load_ts,
         internet_exchanges=stored.internet_exchanges, mart_lans=stored.ix_lans,
@@ -73,7 +74,7 @@ def test_connection_stream_with_restart_equals_batch(spark, folder, shuffled_par
 
 
 def test_reject_count_stream_equals_quarantine(spark, folder, shuffled_parts):
-    stored, load_ts, _ = jobs._stream_inputs(spark, folder)
+    stored, load_ts, _ = jobs._stream_inputs(spark, folder, new_run_folder(spark, "stream-test"))
     incoming = tempfile.mkdtemp(prefix="pages-in-")
     state_root = tempfile.mkdtemp(prefix="stream-state-")
     _write_parts(None, incoming, 0, shuffled_parts)
@@ -88,7 +89,7 @@ def test_reject_count_stream_equals_quarantine(spark, folder, shuffled_parts):
 
 
 def test_connection_stream_quarantine_equals_batch_rejects(spark, folder, shuffled_parts):
-    stored, load_ts, parents = jobs._stream_inputs(spark, folder)
+    stored, load_ts, parents = jobs._stream_inputs(spark, folder, new_run_folder(spark, "stream-test"))
     cfg = page_stream.ConnectionStreamConfig(
         stored.network_ixlan_connections, parents.tables["networks"], parents.tables["ix_lans"], load_ts
     )
