@@ -11,10 +11,13 @@ percent, and linked documents form groups.
    tied to the smallest class of its band value, so a band value shared by n
    classes gives n rows. Two sets of similarity 0.85 share no band with a
    probability of about 1 in 80,000, more similar ones with far less.
-3. Candidates connected in this way form clusters. Within a cluster all pairs are
-   examined, in blocks of bounded size: signatures rule documents out, and the
-   remaining ones are compared on their full sets. A block returns a spanning
-   forest of its links, not the links.
+3. Candidates connected in this way form clusters, which are cut into blocks of
+   bounded size. Every block is compared with itself and with the first block of
+   its cluster: signatures rule documents out, and the remaining ones are compared
+   on their full sets. A comparison returns a spanning forest of its links.
+   This settles most of a large group at a cost in proportion to its size. The
+   cluster is then cut again along the groups found so far, and only blocks of
+   different groups meet, so that no link between two groups is missed.
 4. Groups are the connected components of those links.
 """
 
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import text_arrays as ta
@@ -36,7 +39,7 @@ BANDS, ROWS = 24, 6
 # How far a similarity estimated from a signature may fall below the true one
 # before it is trusted to rule a pair out: five standard deviations.
 MARGIN = 5 * 0.5 / (BANDS * ROWS) ** 0.5
-# Most documents and shingles of one block; two blocks meet in a task.
+# Documents and shingles of one block, about; two blocks meet in a task.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 256, 200_000
 
 _draw = np.random.default_rng(2024)
@@ -158,6 +161,71 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(e, pa.int64()) for e in ends], names=["a", "b"])
 
 
+def _blocks() -> Column:
+    """How many blocks the documents of a group need."""
+    full = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    return F.ceil(full).cast("int").alias("blocks")
+
+
+def _block() -> Column:
+    return F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+
+
+def _links(placed: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+    """Links between documents of blocks that meet.
+
+    ``placed`` has ``cluster``, ``id``, ``own`` (the document's block) and
+    ``others`` (the blocks of the cluster that it meets, its own among them if
+    its documents are to be compared with each other).
+    """
+    met = (
+        placed.join(texts, "id")
+        .withColumn("other", F.explode("others"))
+        .select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "text")
+        .repartition("cluster", "low", "high")
+        .sortWithinPartitions("cluster", "low", "high")
+    )
+    return met.mapInArrow(_confirmed(threshold), "a long, b long")
+
+
+def _first_meetings(sized: DataFrame) -> DataFrame:
+    """Every block meets the first block of its cluster."""
+    cut = sized.groupBy("cluster").agg(_blocks())
+    others = (
+        F.when(F.col("blocks") == 1, F.array(F.lit(0)))
+        .when(F.col("own") == 0, F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1))))
+        .otherwise(F.array(F.lit(0)))
+    )
+    return sized.join(cut, "cluster").withColumn("own", _block()).select("cluster", "id", "own", others.alias("others"))
+
+
+def _later_meetings(sized: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks of different ``groups`` meet, in clusters of more than one block.
+
+    A group that needs several blocks has them to itself; all smaller groups of a
+    cluster share blocks (their ``party`` is null), which also meet one another.
+    """
+    large = sized.groupBy("cluster").agg(_blocks()).where("blocks > 1").select("cluster")
+    grouped = (
+        sized.join(large, "cluster")
+        .join(groups.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("party", F.coalesce("component", "id"))
+    )
+    alone = grouped.groupBy("cluster", "party").agg(_blocks()).where("blocks > 1").select("cluster", "party", F.lit(True).alias("alone"))
+    grouped = grouped.join(alone, ["cluster", "party"], "left").withColumn("party", F.when(F.col("alone"), F.col("party")))
+    grouped = stored(grouped.select("cluster", "party", "id", "n_shingles"), "near-duplicates")
+
+    parties = stored(grouped.groupBy("cluster", "party").agg(_blocks()), "near-duplicates")
+    met = parties.select("cluster", F.col("party").alias("other"), F.col("blocks").alias("other_blocks"))
+    meetings = parties.join(met, "cluster").where("party is null or not party <=> other")
+    meetings = meetings.withColumnsRenamed({"cluster": "in_cluster", "party": "of_party"})
+    same = (F.col("cluster") == F.col("in_cluster")) & F.col("party").eqNullSafe(F.col("of_party"))
+    others = F.transform(F.sequence(F.lit(0), F.col("other_blocks") - 1), lambda block: F.xxhash64("other", block))
+    return grouped.join(meetings, same).select(
+        "cluster", "id", F.xxhash64("party", _block()).alias("own"), others.alias("others")
+    )
+
+
 def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``threshold`` percent.
 
@@ -188,30 +256,13 @@ def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     members = classes.select("id", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     candidates = members.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    clusters = stored(connected_components(candidates), "near-duplicates").withColumnRenamed("node", "id")
+    clusters = connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    sized = stored(clusters.join(classes.select("id", "n_shingles"), "id"), "near-duplicates")
 
-    sized = clusters.join(classes.select("id", "n_shingles"), "id")
-    blocks = sized.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").where("text is not null")
-    met = (
-        clusters.join(blocks, "component")
-        .withColumn("block", block)
-        .join(texts, "id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.col("component").alias("cluster"),
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            "id",
-            "text",
-        )
-        .repartition("cluster", "low", "high")
-        .sortWithinPartitions("cluster", "low", "high")
-    )
-    groups = connected_components(met.mapInArrow(_confirmed(threshold), "a long, b long"))
+    groups = stored(connected_components(_links(_first_meetings(sized), texts, threshold)), "near-duplicates")
+    more = _links(_later_meetings(sized, groups), texts, threshold)
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
 
     named = classes.join(groups.withColumnRenamed("node", "id"), "id").select(*digest, "component")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "least_id", "doc_id"))
