@@ -171,16 +171,15 @@ def _block() -> Column:
     return F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
 
 
-def _links(placed: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
+def _links(placed: DataFrame, threshold: int) -> DataFrame:
     """Links between documents of blocks that meet.
 
-    ``placed`` has ``cluster``, ``id``, ``own`` (the document's block) and
-    ``others`` (the blocks of the cluster that it meets, its own among them if
-    its documents are to be compared with each other).
+    ``placed`` has ``cluster``, ``id``, ``text``, ``own`` (the document's block)
+    and ``others`` (the blocks of the cluster that it meets, its own among them
+    if its documents are to be compared with each other).
     """
     met = (
-        placed.join(texts, "id")
-        .withColumn("other", F.explode("others"))
+        placed.withColumn("other", F.explode("others"))
         .select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "text")
         .repartition("cluster", "low", "high")
         .sortWithinPartitions("cluster", "low", "high")
@@ -257,11 +256,16 @@ def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     candidates = members.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     clusters = connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    sized = stored(clusters.join(classes.select("id", "n_shingles"), "id"), "near-duplicates")
+    sizes = classes.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"))
+    sized = stored(clusters.join(sizes, "id"), "near-duplicates")
 
+    # Placements are stored before texts join them: Spark then knows their size and
+    # need not shuffle all texts for a few. Later joins read clustered texts only.
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").where("text is not null")
-    groups = stored(connected_components(_links(_first_meetings(sized), texts, threshold)), "near-duplicates")
-    more = _links(_later_meetings(sized, groups), texts, threshold)
+    first = stored(stored(_first_meetings(sized), "near-duplicates").join(texts, "id"), "near-duplicates")
+    groups = stored(connected_components(_links(first, threshold)), "near-duplicates")
+    later = stored(_later_meetings(sized, groups), "near-duplicates").join(first.select("id", "text"), "id")
+    more = _links(later, threshold)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
 
     named = classes.join(groups.withColumnRenamed("node", "id"), "id").select(*digest, "component")
