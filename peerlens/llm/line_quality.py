@@ -90,28 +90,12 @@ def text_measures(documents: DataFrame) -> DataFrame:
 def frequent_lines(measured: DataFrame, most_documents: int) -> DataFrame:
     """(host, line) pairs held by more than ``most_documents`` different documents of the host.
 
-    Copies of one document must not make its lines look like boilerplate. So a
-    line's documents are told apart by another of their lines (the smallest
-    hash), and the line counts as held by ``n^2 / sum(c^2)`` documents, where n
-    documents hold it and c of them share that other line: n if all differ, 1 if
-    all are copies.
+    Copies of one text must not make its lines look like boilerplate, so each
+    text counts once per host. Texts that differ anywhere are different documents.
     """
-    lines = F.array_distinct(F.col("lines.line"))
-    held = measured.select("host", lines.alias("own")).select(
-        "host",
-        F.array_min("own").alias("least"),
-        let(F.array_min("own"), lambda least: F.array_min(F.filter("own", lambda x: x != least))).alias("next"),
-        F.explode("own").alias("line"),
-    )
-    other = F.when(F.col("line") == F.col("least"), F.col("next")).otherwise(F.col("least"))
-    return (
-        held.groupBy("host", "line", other.alias("other"))
-        .agg(F.count("*").cast("double").alias("c"))
-        .groupBy("host", "line")
-        .agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.col("c")).alias("squares"))
-        .where(F.col("n") * F.col("n") > most_documents * F.col("squares"))
-        .select("host", "line")
-    )
+    texts = measured.select("host", "text_hash", F.array_distinct("lines.line").alias("own")).dropDuplicates(["host", "text_hash"])
+    held = texts.select("host", F.explode("own").alias("line")).groupBy("host", "line").count()
+    return held.where(F.col("count") > most_documents).select("host", "line")
 
 
 def _judged(documents: DataFrame, most_documents: int, least_left: float) -> DataFrame:
