@@ -82,21 +82,22 @@ class Model:
 
 
 def train(labelled: DataFrame, most_documents: int = 3000) -> Model:
-    """Fit the classifiers on about ``most_documents`` rows of ``text`` and ``lang``.
+    """Fit the classifiers on about ``most_documents`` different texts with their ``lang``.
 
-    The sample holds as many texts of each language, taken by a hash of the text;
-    its features, not its texts, are collected. Rows without a language or
+    The sample holds as many texts of each language, taken by a hash of the text,
+    and copies of a text count once; its features, not its texts, are collected. Rows without a language or
     without a text are left out.
     """
-    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.where("text is not null and lang is not null")
+    labelled = labelled.select("text", "lang", F.xxhash64("text", F.lit(7)).alias("hash"))
+    sizes = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return Model([], codewords(0), np.zeros((BUCKETS + 1, 1)), np.ones(1))
     each = most_documents / len(sizes)
     share = F.lit(0.0)
     for lang, n in sizes.items():
         share = F.when(F.col("lang") == lang, F.lit(min(1.0, each / n))).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < share * 1_000_000
+    drawn = F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +106,8 @@ def train(labelled: DataFrame, most_documents: int = 3000) -> Model:
                 langs = batch.column("lang").slice(texts.first, texts.end - texts.first)
                 yield pa.RecordBatch.from_arrays([langs, rows], names=["lang", "features"])
 
-    rows = labelled.where(drawn | (share >= 1)).mapInArrow(features, "lang string, features binary").collect()
+    sample = labelled.where(drawn | (share >= 1)).dropDuplicates(["lang", "hash"]).select("text", "lang")
+    rows = sample.mapInArrow(features, "lang string, features binary").collect()
     rows.sort(key=lambda r: (r["lang"], bytes(r["features"])))
     languages = sorted({r["lang"] for r in rows})
     codes = codewords(len(languages))
