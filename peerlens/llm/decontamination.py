@@ -10,6 +10,7 @@ around each hit the two texts are compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,22 @@ from pyspark.sql import functions as F
 from . import text_arrays as ta
 from .storage import stored
 
-# Six words under each mask. With one word in five changed, a run of 20 words is
-# hit with a probability of 0.95, one of 30 words with 0.99.
-MASKS = ("110010111", "101011101", "1001110101")
+# Six words under each mask. Together they hit every run of 13 or more words in
+# which at least four words in five are equal, wherever the changed ones stand.
+MASKS = ("1110111", "11010000111", "110110011")
+LEAST_WORDS = 13
+
+
+def short_masks(words: int) -> list[str]:
+    """Masks over a whole item of fewer than 13 words; one fits however one word in five was changed."""
+    changed = words // 5
+    parts = (1, words, 4)[changed]
+    return [
+        "".join("0" if i * parts // words in left_out else "1" for i in range(words))
+        for left_out in combinations(range(parts), changed)
+    ]
+
+
 # Bits of the filter that keeps hashes absent from the benchmark out of the join:
 # 4 MB whatever the benchmark's size, which is all that is collected or broadcast.
 FILTER_BITS = 1 << 25
@@ -29,15 +43,15 @@ _SLOTS = (0, 25)  # each hash sets two bits, the ones its 25 bits from here on n
 _BITMAP_BITS = 32768  # bits of one of Spark's bitmap rows
 
 
-def _seeds(found: ta.Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _seeds(found: ta.Words, masks: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each mask: text number, position in the text and hash of every place it fits."""
     text = np.repeat(np.arange(len(found.offsets) - 1), np.diff(found.offsets))
-    for salt, mask in enumerate(MASKS):
+    for mask in masks:
         n = len(found.hashes) - len(mask) + 1
         if n <= 0:
             continue
         parts = [found.hashes[k : n + k] for k, bit in enumerate(mask) if bit == "1"]
-        hashes = ta.combine(parts) + np.uint64(salt)
+        hashes = ta.combine(parts) + np.uint64(int("1" + mask, 2))
         fits = np.flatnonzero(text[:n] == text[len(mask) - 1 :])
         yield text[fits], fits - found.offsets[text[fits]], hashes[fits]
 
@@ -46,14 +60,24 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         item = batch.column("item").to_numpy()
         for texts in ta.slices(batch.column("text")):
-            for text, at, hashes in _seeds(ta.words(texts, lower=True)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(item[texts.first + text]), pa.array(at)],
-                    names=["hash", "item", "item_at"],
-                )
-
-
-def _suspects(bits):
+            found = ta.words(texts, lower=True)
+            sizes = np.diff(found.offsets)
+            for size in np.unique(np.minimum(sizes, LEAST_WORDS)).tolist():
+                masks = MASKS if size == LEAST_WORDS else short_masks(size) if size else []
+                for text, at, hashes in _seeds(found, masks):
+                    own = np.minimum(sizes[text], LEAST_WORDS) == size
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(hashes[own].view(np.int64)),
+                            pa.array(item[texts.first + text[own]]),
+                            pa.array(at[own]),
+                            pa.array(np.full(own.sum(), size)),
+                        ],
+                        names=["hash", "item", "item_at", "size"],
+                    )
+
+
+def _suspects(bits, masks: list[str]):
     """Documents with hashes that pass the filter, and those hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +85,7 @@ def _suspects(bits):
         for batch in batches:
             for texts in ta.slices(batch.column("text")):
                 found = []
-                for text, at, hashes in _seeds(ta.words(texts, lower=True)):
+                for text, at, hashes in _seeds(ta.words(texts, lower=True), masks):
                     hit = np.arange(len(hashes))
                     for shift in _SLOTS:
                         slot = hashes[hit] >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)
@@ -137,7 +161,8 @@ def benchmark_overlaps(
     document), ``n_words``, ``n_equal`` and ``text_hash`` (``xxhash64`` of the
     document's text, to tell rows that share a doc_id apart).
 
-    Texts that are null, empty or shorter than nine words match nothing. Repeated
+    Texts that are null or have no word match nothing. With the default limits no
+    such run is missed; a lower ``identity`` or ``least_words`` may miss some. Repeated
     rows are found as often as they occur; ids may be null and stay null. Equal
     runs of one pair are reported once, the one with most equal words. If either
     table is empty the result is empty.
@@ -146,7 +171,9 @@ def benchmark_overlaps(
     items = stored(
         benchmark.select(F.col("item_id").cast("long"), "text", F.monotonically_increasing_id().alias("item")), "benchmark"
     )
-    seeds = stored(items.select("item", "text").mapInArrow(_item_seeds, "hash long, item long, item_at long"), "benchmark")
+    seeds = stored(items.select("item", "text").mapInArrow(_item_seeds, "hash long, item long, item_at long, size long"), "benchmark")
+    short = [r["size"] for r in seeds.where(F.col("size") < LEAST_WORDS).select("size").distinct().collect()]
+    masks = [*MASKS, *(mask for size in sorted(short) for mask in short_masks(size))]
     slots = [F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit(FILTER_BITS - 1)) for shift in _SLOTS]
     slot = F.col("slot")
     bitmaps = (
@@ -162,7 +189,7 @@ def benchmark_overlaps(
     suspects = stored(
         documents.select(F.col("doc_id").cast("long"), F.col("text"))
         .mapInArrow(
-            _suspects(spark.sparkContext.broadcast(bytes(bits))),
+            _suspects(spark.sparkContext.broadcast(bytes(bits)), masks),
             "doc_id long, text string, seeds array<struct<hash: long, at: long>>",
         )
         .withColumn("row", F.monotonically_increasing_id()),
