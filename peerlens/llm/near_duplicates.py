@@ -6,11 +6,12 @@ percent, and linked documents form groups.
 
 1. Documents with equal sets collapse into one class, so a text copied a million
    times costs one row from here on.
-2. Per class, the minima of ``BANDS * ROWS`` universal hash functions over the set
-   are cut into bands. Classes that agree on a whole band are candidates; each is
+2. Per class, the minima of universal hash functions over the set are cut into
+   bands of ``ROWS``. Classes that agree on a whole band are candidates; each is
    tied to the smallest class of its band value, so a band value shared by n
-   classes gives n rows. Two sets of similarity 0.85 share no band with a
-   probability of about 1 in 80,000, more similar ones with far less.
+   classes gives n rows. There are as many bands as the threshold needs: two sets
+   exactly as similar as that share no band with a probability of at most 1 in
+   80,000, more similar ones with far less.
 3. Candidates connected in this way form clusters, which are cut into blocks of
    bounded size. Every block is compared with itself and with the first block of
    its cluster: signatures rule documents out, and the remaining ones are compared
@@ -23,7 +24,9 @@ percent, and linked documents form groups.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,54 +38,70 @@ from .components import connected_components
 from .storage import stored
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 24, 6
+ROWS = 6
+MISSED = 1 / 80_000
+# Hash functions of the signatures that rule pairs out.
+COMPARED = 144
 # How far a similarity estimated from a signature may fall below the true one
 # before it is trusted to rule a pair out: five standard deviations.
-MARGIN = 5 * 0.5 / (BANDS * ROWS) ** 0.5
+MARGIN = 5 * 0.5 / COMPARED**0.5
 # Documents and shingles of one block, about; two blocks meet in a task.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 256, 200_000
 
-_draw = np.random.default_rng(2024)
-_FACTORS = _draw.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_TERMS = _draw.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
 
+def bands_for(threshold: int) -> int:
+    """How many bands sets of ``threshold`` percent similarity need to share one."""
+    shared = min(threshold / 100, 0.99) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-shared))
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """The minimum of every hash function over every (non-empty) set: one row per set."""
+
+@cache
+def _functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and terms of ``n`` hash functions."""
+    draw = np.random.default_rng(2024)
+    factors = draw.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return factors, draw.integers(0, 1 << 63, n, dtype=np.uint64)
+
+
+def signatures(sets: list[np.ndarray], n: int = COMPARED) -> np.ndarray:
+    """The minimum of each of ``n`` hash functions over every (non-empty) set: one row per set."""
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     shingles = np.concatenate(sets)
-    found = np.empty((len(sets), len(_FACTORS)), np.uint64)
+    found = np.empty((len(sets), n), np.uint64)
     hashed = np.empty_like(shingles)
-    for k, (factor, term) in enumerate(zip(_FACTORS, _TERMS)):
+    for k, (factor, term) in enumerate(zip(*_functions(n))):
         np.multiply(shingles, factor, out=hashed)
         hashed += term
         found[:, k] = np.minimum.reduceat(hashed, starts)
     return found >> np.uint64(32)
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in ta.slices(batch.column("text")):
-            sets = ta.shingle_sets(ta.words(texts, lower=True), SHINGLE_WORDS)
-            full = [i for i, s in enumerate(sets) if len(s)]
-            digest = np.zeros((2, len(sets)), np.uint64)
-            bands: list = [None] * len(sets)
-            if full:
-                keys = signatures([sets[i] for i in full]).reshape(len(full), BANDS, ROWS)
-                keys = ta.combine([keys[:, :, r] for r in range(ROWS)] + [np.arange(BANDS, dtype=np.uint64)[None, :]])
-                for i, own in zip(full, keys.view(np.int64)):
-                    digest[:, i] = sets[i].sum(), ta.mix(sets[i]).sum()
-                    bands[i] = own
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").slice(texts.first, texts.end - texts.first),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(digest[0].view(np.int64)),
-                    pa.array(digest[1].view(np.int64)),
-                    pa.array(bands, pa.list_(pa.int64())),
-                ],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
-            )
+def _described(n_bands: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in ta.slices(batch.column("text")):
+                sets = ta.shingle_sets(ta.words(texts, lower=True), SHINGLE_WORDS)
+                full = [i for i, s in enumerate(sets) if len(s)]
+                digest = np.zeros((2, len(sets)), np.uint64)
+                bands: list = [None] * len(sets)
+                if full:
+                    keys = signatures([sets[i] for i in full], n_bands * ROWS).reshape(len(full), n_bands, ROWS)
+                    keys = ta.combine([keys[:, :, r] for r in range(ROWS)] + [np.arange(n_bands, dtype=np.uint64)[None, :]])
+                    for i, own in zip(full, keys.view(np.int64)):
+                        digest[:, i] = sets[i].sum(), ta.mix(sets[i]).sum()
+                        bands[i] = own
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").slice(texts.first, texts.end - texts.first),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array(digest[0].view(np.int64)),
+                        pa.array(digest[1].view(np.int64)),
+                        pa.array(bands, pa.list_(pa.int64())),
+                    ],
+                    names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
+                )
+
+    return run
 
 
 def _spanning_forest(linked: np.ndarray) -> list[tuple[int, int]]:
@@ -241,7 +260,7 @@ def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     """
     described = stored(
         documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _described, "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
+            _described(bands_for(threshold)), "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
         ),
         "near-duplicates",
     )
