@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,19 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         before = state
         links = stored(_small_star(_large_star(links)), "components")
+
+
+def spanning_forest(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Edges that connect what the symmetric boolean matrix connects, one fewer than nodes per component."""
+    edges, unseen = [], np.ones(len(linked), bool)
+    for root in range(len(linked)):
+        if not unseen[root]:
+            continue
+        unseen[root], front = False, [root]
+        while front:
+            node = front.pop()
+            fresh = np.flatnonzero(linked[node] & unseen).tolist()
+            unseen[fresh] = False
+            edges += [(node, other) for other in fresh]
+            front += fresh
+    return edges

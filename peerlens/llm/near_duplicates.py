@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import text_arrays as ta
-from .components import connected_components
+from .components import connected_components, spanning_forest
 from .storage import stored
 
 SHINGLE_WORDS = 5
@@ -104,22 +104,6 @@ def _described(n_bands: int):
     return run
 
 
-def _spanning_forest(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Edges that connect what the symmetric boolean matrix connects, one fewer than nodes per component."""
-    edges, unseen = [], np.ones(len(linked), bool)
-    for root in range(len(linked)):
-        if not unseen[root]:
-            continue
-        unseen[root], front = False, [root]
-        while front:
-            node = front.pop()
-            fresh = np.flatnonzero(linked[node] & unseen).tolist()
-            unseen[fresh] = False
-            edges += [(node, other) for other in fresh]
-            front += fresh
-    return edges
-
-
 def links_among(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
     """A spanning forest of the pairs of sets whose similarity is at least ``threshold`` percent."""
     chosen = np.arange(len(sets))
@@ -148,7 +132,7 @@ def links_among(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]
         common += present @ present.T
     common = common.astype(np.int64)
     linked = 100 * common >= threshold * (sizes[:, None] + sizes[None, :] - common)
-    return [(int(chosen[a]), int(chosen[b])) for a, b in _spanning_forest(linked)]
+    return [(int(chosen[a]), int(chosen[b])) for a, b in spanning_forest(linked)]
 
 
 def _confirmed(threshold: int):

@@ -1,7 +1,8 @@
 """The operators of this subpackage applied to a folder of tables.
 
 A folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``pages.parquet`` (page_id, url, html) and ``benchmark.parquet`` (item_id, text).
+``pages.parquet`` (page_id, url, html), ``benchmark.parquet`` (item_id, text),
+``labels.parquet`` (doc_id, quality, toxic) and ``embeddings.parquet`` (vec_id, embedding, label).
 Every function reads the whole table and returns the operator's whole result.
 """
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..tables import read_table
 from . import (
     decontamination,
+    embedding_duplicates,
+    filter_audit,
     languages,
     line_quality,
     main_text,
@@ -69,3 +72,11 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, folder, "pages"))
+
+
+def group_near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return embedding_duplicates.near_duplicate_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def audit_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_audit.filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
