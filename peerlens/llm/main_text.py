@@ -2,18 +2,23 @@
 
 A page is read as the sequence of its leaf blocks, the pieces of text between
 block-level tags. Each block has features: the tags, classes and ids around it,
-and the look of its text. A linear-chain conditional random field, trained on
-labelled pages, gives every block a score and neighbouring blocks a tie; the best
-labelling of the whole page is found with the Viterbi algorithm.
+how much of the page's text lies in the same container, and the look of its own
+text. A linear-chain conditional random field, trained on labelled pages, gives
+every block a score and neighbouring blocks a tie; the best labelling of the whole
+page is found with the Viterbi algorithm.
+
+Pages are read in time proportional to their length, however deeply elements are
+nested and however broken the tags are.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from itertools import repeat
 
 import numpy as np
@@ -30,9 +35,61 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN = frozenset("head script style template noscript svg math iframe object canvas textarea select title".split())
+# What stands between these tags is text up to the end tag, whatever it looks like.
+_RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
+# Elements that hold text or lists and tables of it; all others count as containers.
+_TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table thead tbody tfoot tr td th caption".split())
 # A start tag of the first kind ends an open element of the same row.
 _SIBLINGS = {t: row for row in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for t in row}
+# End tags of other elements do not close these.
+_CELLS = frozenset("td th caption table".split())
+_TABLE = _CELLS | {"tr", "thead", "tbody", "tfoot"}
+
 _NAME = re.compile("[a-z]+")
+# A tag up to its end; a quoted value may hold anything. Nothing is tried twice.
+_TAG = re.compile(r"""</?+([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>)))*+)>""")
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
+
+
+def _pieces(html: str) -> Iterator[tuple[str, str, str]]:
+    """A page as text (``"", text, ""``), start tags (``"<", name, attributes``) and end tags (``"/", name, ""``).
+
+    As in browsers, a comment, tag or script that never ends takes the rest of the page.
+    """
+    at, end = 0, len(html)
+    while at < end:
+        start = html.find("<", at)
+        if start < 0:
+            start = end
+        if start > at:
+            yield "", unescape(html[at:start]), ""
+        after = html[start + 1 : start + 3]
+        if html.startswith("<!--", start):
+            at = html.find("-->", start + 2) + 3
+            if at < 3:
+                return
+        elif after[:1].isalpha() and after[0].isascii() or after[:1] == "/" and after[1:].isalpha() and after.isascii():
+            tag = _TAG.match(html, start)
+            if tag is None:
+                return
+            name, at = tag[1].lower(), tag.end()
+            if after[0] == "/":
+                yield "/", name, ""
+                continue
+            yield "<", name, tag[2]
+            if name in _RAW:
+                close = re.compile(f"</{name}(?=[\\s/>])", re.IGNORECASE).search(html, at)
+                if close is None:
+                    return
+                at = close.start()
+        elif after[:1] in ("!", "?", "/") and after:
+            at = html.find(">", start) + 1
+            if at < 1:
+                return
+        else:
+            if start < end:
+                yield "", "<", ""
+            at = start + 1
 
 
 @dataclass(frozen=True)
@@ -42,34 +99,56 @@ class Block:
     main: bool  # carries, or lies in, an element with the attribute data-main
 
 
-class _Blocks(HTMLParser):
-    """Collects the leaf blocks of a page."""
+@dataclass
+class _Element:
+    tag: str
+    features: list[str]
+    hidden: bool
+    main: bool
+    container: int
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        # Open block-level elements: tag, features of it and all around it, hidden, main.
-        self.open: list[tuple[str, tuple[str, ...], bool, bool]] = [("", (), False, False)]
+
+class _Reader:
+    """Collects the leaf blocks of a page; of the features around a block, only the ``known`` ones."""
+
+    def __init__(self, known: Container[str] | None) -> None:
+        self.known = known
+        self.blocks: list[tuple[str, tuple[str, ...], bool, int]] = []
+        self.open = [_Element("", [], False, False, 0)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in self.open the elements of each tag are
+        self.around: dict[str, int] = {}  # features of open elements, with the number of elements that have them
+        self.sizes = [0]  # characters of text in each container, not those in containers inside it
         self.parts: list[str] = []
         self.linked = self.in_link = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split()) if self.parts else ""
         if text:
-            tag, around, _, main = self.open[-1]
+            own = self.open[-1]
             length = len(text)
             look = (
-                "own:" + tag,
+                "own:" + own.tag,
                 f"length:{min(length.bit_length(), 9)}",
                 f"links:{min(3, 4 * self.linked // length)}",
                 "ends:" + ("stop" if text[-1] in ".!?:\"'" else "open"),
             )
             if "©" in text:
                 look += ("copyright",)
-            self.blocks.append(Block(text, around + look, main))
+            self.sizes[own.container] += length
+            self.blocks.append((text, (*self.around, *look), own.main, own.container))
         self.parts, self.linked = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def close(self, depth: int) -> None:
+        """End the elements from ``depth`` on."""
+        while len(self.open) > depth:
+            element = self.open.pop()
+            self.places[element.tag].pop()
+            for feature in element.features:
+                self.around[feature] -= 1
+                if not self.around[feature]:
+                    del self.around[feature]
+
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _INLINE:
             self.in_link += tag == "a"
             return
@@ -80,46 +159,60 @@ class _Blocks(HTMLParser):
         self.in_link = 0
         if tag in _VOID:
             return
-        if tag in _SIBLINGS and self.open[-1][0] in _SIBLINGS[tag] or self.open[-1][0] == "p":
-            self.open.pop()
-        elif tag == "body" and self.open[-1][0] == "head":
-            self.open.pop()
-        _, around, hidden, main = self.open[-1]
-        new = ["in:" + tag]
-        for name, value in attrs:
-            if value and name in ("class", "id", "role"):
-                new += ["named:" + word for word in _NAME.findall(value.lower())]
+        last = self.open[-1].tag
+        if tag in _SIBLINGS and last in _SIBLINGS[tag] or last == "p" or tag == "body" and last == "head":
+            self.close(len(self.open) - 1)
+        outer = self.open[-1]
+        features, main = {"in:" + tag}, outer.main
+        for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
+            if name.lower() in ("class", "id", "role"):
+                features |= {"named:" + word for word in _NAME.findall("".join(values).lower())}
             main = main or name == "data-main"
-        around = tuple(dict.fromkeys(around + tuple(new))) if len(around) < 200 else around
-        self.open.append((tag, around, hidden or tag in _HIDDEN, main))
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
+        kept = [f for f in sorted(features) if self.known is None or f in self.known]
+        for feature in kept:
+            self.around[feature] = self.around.get(feature, 0) + 1
+        container = outer.container
+        if tag not in _TEXTUAL:
+            container = len(self.sizes)
+            self.sizes.append(0)
+        self.places[tag].append(len(self.open))
+        self.open.append(_Element(tag, kept, outer.hidden or tag in _HIDDEN, main, container))
+
+    def end(self, tag: str) -> None:
         if tag in _INLINE:
             self.in_link -= tag == "a" and self.in_link > 0
             return
         self.end_block()
-        for depth in range(len(self.open) - 1, max(0, len(self.open) - 100), -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                return
+        place = self.places[tag][-1] if self.places.get(tag) else 0
+        if tag not in _TABLE and any(self.places[cell][-1] > place for cell in _CELLS if self.places.get(cell)):
+            return
+        if place:
+            self.close(place)
 
-    def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
-            self.parts.append(data)
+    def text(self, text: str) -> None:
+        if not self.open[-1].hidden:
+            self.parts.append(text)
             if self.in_link:
-                self.linked += len(data)
+                self.linked += len(text)
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The visible leaf blocks of a page in page order, white space made single and trimmed."""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+def blocks_of(html: str, known: Container[str] | None = None) -> list[Block]:
+    """The visible leaf blocks of a page in page order, white space made single and trimmed.
+
+    ``known`` limits the features of surrounding elements to those that a model has.
+    """
+    reader = _Reader(known)
+    for kind, value, attributes in _pieces(html):
+        if kind == "<":
+            reader.start(value, attributes)
+        elif kind:
+            reader.end(value)
+        else:
+            reader.text(value)
+    reader.end_block()
+    total = max(1, sum(reader.sizes))
+    share = [f"share:{min(3, 8 * size // total)}" for size in reader.sizes]
+    return [Block(text, (*features, share[container]), main) for text, features, main, container in reader.blocks]
 
 
 @dataclass(frozen=True)
@@ -148,7 +241,7 @@ class ChainModel:
         return [*labels, label][::-1] if blocks else []
 
 
-def train(pages: list[str], steps: int = 300, penalty: float = 0.0003) -> ChainModel:
+def train(pages: list[str], steps: int = 300, penalty: float = 0.000001) -> ChainModel:
     """Fit the field to pages whose main elements carry ``data-main``, by gradient ascent on the likelihood.
 
     All pages advance together through the forward and backward sums, padded to
@@ -158,20 +251,21 @@ def train(pages: list[str], steps: int = 300, penalty: float = 0.0003) -> ChainM
     names = sorted({f for blocks in chains for b in blocks for f in b.features})
     place = {name: i for i, name in enumerate(names)}
     longest = max(map(len, chains))
-    seen = np.zeros((longest, len(chains), len(names)), np.float32)
     truth, real = np.zeros((2, longest, len(chains)))
     for c, blocks in enumerate(chains):
-        for t, block in enumerate(blocks):
-            seen[t, c, [place[f] for f in block.features]] = 1
-            truth[t, c], real[t, c] = block.main, 1
-    flat, total = seen.reshape(-1, len(names)), real.sum()
+        truth[: len(blocks), c], real[: len(blocks), c] = [b.main for b in blocks], 1
+    there, total = real > 0, real.sum()
+    seen = np.zeros((int(total), len(names)), np.float32)
+    for row, (t, c) in enumerate(np.argwhere(there)):
+        seen[row, [place[f] for f in chains[c][t].features]] = 1
     pairs = real[1:]
     known = np.array([[((truth[:-1] == a) * (truth[1:] == b) * pairs).sum() for b in (0, 1)] for a in (0, 1)])
 
     weights, ties = np.zeros(len(names)), np.zeros((2, 2))
     moments = np.full(len(names), 1e-8), np.full((2, 2), 1e-8)
     for _ in range(steps):
-        score = np.stack([np.zeros(truth.shape), (flat @ weights).reshape(truth.shape)], -1) * real[..., None]
+        score = np.zeros((*truth.shape, 2))
+        score[there, 1] = seen @ weights.astype(np.float32)
         ahead, back = np.zeros_like(score), np.zeros_like(score)
         ahead[0] = score[0]
         for t in range(1, longest):
@@ -186,11 +280,11 @@ def train(pages: list[str], steps: int = 300, penalty: float = 0.0003) -> ChainM
         both = ahead[:-1, :, :, None] + ties + (score + back)[1:, :, None, :] - whole[:, None, None]
         expected = (np.exp(np.minimum(both, 0)) * pairs[..., None, None]).sum((0, 1))
         for value, slope, moment in (
-            (weights, flat.T @ ((truth - inside) * real).ravel() / total - penalty * weights, moments[0]),
+            (weights, (truth - inside)[there].astype(np.float32) @ seen / total - penalty * weights, moments[0]),
             (ties, (known - expected) / total - penalty * ties, moments[1]),
         ):
             moment += slope**2
-            value += 0.3 * slope / np.sqrt(moment)
+            value += 1.0 * slope / np.sqrt(moment)
     return ChainModel(dict(zip(names, weights.tolist())), tuple(map(tuple, ties.tolist())))
 
 
@@ -199,30 +293,30 @@ def default_model() -> ChainModel:
     return train(labelled_pages())
 
 
-def extract_main_text(pages: DataFrame, model: ChainModel | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, trained: ChainModel | None = None) -> DataFrame:
     """The article of every page, without what surrounds it.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.
     Returns one row per input row: ``page_id``, ``url``, ``text`` (the blocks of the
     main text in page order, joined by line breaks), ``n_chars`` (its code points)
-    and ``n_blocks``. ``model`` defaults to one trained on the library's labelled
+    and ``n_blocks``. ``trained`` defaults to a model trained on the library's labelled
     pages; :func:`train` fits another to your own.
 
     A page that is null or empty, or has no block of main text, gives an empty
     text. Cut-off and badly nested pages are read as far as they go. Repeated rows
     each get a row; an empty table gives an empty result.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(model or default_model())
+    shared = pages.sparkSession.sparkContext.broadcast(trained or default_model())
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = shared.value.decode
+        model = shared.value
         for batch in batches:
             for run in ta.slices(batch.column("html")):
                 part = batch.slice(run.first, run.end - run.first)
                 found = []
                 for html in part.column("html").to_pylist():
-                    blocks = blocks_of(html or "")
-                    found.append([b.text for b, main in zip(blocks, decode(blocks)) if main])
+                    blocks = blocks_of(html or "", model.weights)
+                    found.append([b.text for b, main in zip(blocks, model.decode(blocks)) if main])
                 texts = ["\n".join(own) for own in found]
                 yield pa.RecordBatch.from_arrays(
                     [
