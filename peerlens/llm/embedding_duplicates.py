@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components, spanning_forest
-from .storage import stored
+from .storage import runs_of, stored, with_class
 from .text_arrays import combine
 
 TABLES, NEIGHBOURS = 8, 2
@@ -136,7 +136,8 @@ def _first_meeting(cell: int, own: np.ndarray) -> np.ndarray:
 def _compared(threshold: float):
     """Links within each run of rows of equal (cell, low, high); rows arrive sorted by them."""
 
-    def links(cell: int, low: int, high: int, rows: pa.Table) -> pa.RecordBatch:
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        cell, low, high = (rows.column(c)[0].as_py() for c in ("cell", "low", "high"))
         ids, copies, own = (rows.column(c).to_numpy() for c in ("id", "copies", "own"))
         vectors = _unit(rows.column("embedding"))
         linked = (vectors @ vectors.T >= threshold) & (ids[:, None] != ids[None, :])
@@ -152,23 +153,7 @@ def _compared(threshold: float):
             names=["a", "b", "gained"],
         )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, parts = None, []
-        for batch in batches:
-            keys = np.stack([batch.column(c).to_numpy() for c in ("cell", "low", "high")], 1)
-            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(keys)]):
-                if a == b:
-                    continue
-                if tuple(keys[a]) != key:
-                    if parts:
-                        yield links(*key, pa.Table.from_batches(parts))
-                    key, parts = tuple(keys[a].tolist()), []
-                parts.append(batch.slice(a, b - a))
-        if parts:
-            yield links(*key, pa.Table.from_batches(parts))
-
-    return run
+    return runs_of(["cell", "low", "high"], links)
 
 
 def near_duplicate_embeddings(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
@@ -216,11 +201,11 @@ def near_duplicate_embeddings(embeddings: DataFrame, threshold: float = 0.98) ->
         classes.select(*same, "id", "copies")
         .join(gained, "id", "left")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select(*same, (F.col("copies") - 1 + F.coalesce("gained", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        .select(*same, "copies", (F.col("copies") - 1 + F.coalesce("gained", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
+    rows = rows.select("vec_id", *[F.when(F.col("label").isNotNull(), F.col(c)).alias(c) for c in same])
     return (
-        rows.select("vec_id", *[F.when(F.col("label").isNotNull(), F.col(c)).alias(c) for c in same])
-        .join(found, same, "left")
+        with_class(rows, found, same)
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
     )

@@ -7,19 +7,22 @@ percent, and linked documents form groups.
 1. Documents with equal sets collapse into one class, so a text copied a million
    times costs one row from here on.
 2. Per class, the minima of universal hash functions over the set are cut into
-   bands of ``ROWS``. Classes that agree on a whole band are candidates; each is
-   tied to the smallest class of its band value, so a band value shared by n
-   classes gives n rows. There are as many bands as the threshold needs: two sets
+   bands of ``ROWS``. There are as many bands as the threshold needs: two sets
    exactly as similar as that share no band with a probability of at most 1 in
    80,000, more similar ones with far less.
-3. Candidates connected in this way form clusters, which are cut into blocks of
+3. Classes that agree on a whole band are compared by their signatures, one byte of
+   each minimum. The share of equal bytes tells how similar two sets are; pairs
+   below the threshold by more than chance explains are dropped. So pages that share
+   only a template do not reach the next step, however many there are, and no text
+   is sent for them.
+4. The remaining candidates form clusters, which are cut into blocks of
    bounded size. Every block is compared with itself and with the first block of
    its cluster: signatures rule documents out, and the remaining ones are compared
    on their full sets. A comparison returns a spanning forest of its links.
    This settles most of a large group at a cost in proportion to its size. The
    cluster is then cut again along the groups found so far, and only blocks of
    different groups meet, so that no link between two groups is missed.
-4. Groups are the connected components of those links.
+5. Groups are the connected components of those links.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from pyspark.sql import functions as F
 
 from . import text_arrays as ta
 from .components import connected_components, spanning_forest
-from .storage import stored
+from .storage import runs_of, stored, with_class
 
 SHINGLE_WORDS = 5
 ROWS = 6
@@ -45,6 +48,8 @@ COMPARED = 144
 # How far a similarity estimated from a signature may fall below the true one
 # before it is trusted to rule a pair out: five standard deviations.
 MARGIN = 5 * 0.5 / COMPARED**0.5
+# Signatures of one block of a band value, about; two blocks meet in a task.
+BLOCK_SIGNATURES = 1024
 # Documents and shingles of one block, about; two blocks meet in a task.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 256, 200_000
 
@@ -84,8 +89,12 @@ def _described(n_bands: int):
                 full = [i for i, s in enumerate(sets) if len(s)]
                 digest = np.zeros((2, len(sets)), np.uint64)
                 bands: list = [None] * len(sets)
+                minima: list = [None] * len(sets)
                 if full:
-                    keys = signatures([sets[i] for i in full], n_bands * ROWS).reshape(len(full), n_bands, ROWS)
+                    keys = signatures([sets[i] for i in full], n_bands * ROWS)
+                    for i, own in zip(full, keys.astype(np.uint8)):
+                        minima[i] = own.tobytes()
+                    keys = keys.reshape(len(full), n_bands, ROWS)
                     keys = ta.combine([keys[:, :, r] for r in range(ROWS)] + [np.arange(n_bands, dtype=np.uint64)[None, :]])
                     for i, own in zip(full, keys.view(np.int64)):
                         digest[:, i] = sets[i].sum(), ta.mix(sets[i]).sum()
@@ -97,8 +106,9 @@ def _described(n_bands: int):
                         pa.array(digest[0].view(np.int64)),
                         pa.array(digest[1].view(np.int64)),
                         pa.array(bands, pa.list_(pa.int64())),
+                        pa.array(minima, pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands"],
+                    names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands", "signature"],
                 )
 
     return run
@@ -135,6 +145,28 @@ def links_among(sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]
     return [(int(chosen[a]), int(chosen[b])) for a, b in spanning_forest(linked)]
 
 
+def _alike(threshold: int):
+    """Candidate links within each run of rows of equal (band, low, high); rows arrive sorted by them."""
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        ids, sizes = rows.column("id").to_numpy(), rows.column("n_shingles").to_numpy()
+        minima = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+        t, n = threshold / 100, minima.shape[1]
+        if len(ids) <= 64:
+            equal = (minima[:, None] == minima[None, :]).sum(2)
+        else:
+            equal = np.zeros((len(ids), len(ids)), np.uint16)
+            for column in np.ascontiguousarray(minima.T):
+                equal += column[:, None] == column[None, :]
+        # Five standard deviations below the threshold. The smaller set must also be large enough.
+        near = equal >= n * (t - 5 * (t * (1 - t) / n) ** 0.5)
+        near &= 100 * np.minimum.outer(sizes, sizes) >= threshold * np.maximum.outer(sizes, sizes)
+        np.fill_diagonal(near, False)
+        return _pairs([(int(ids[a]), int(ids[b])) for a, b in spanning_forest(near)])
+
+    return runs_of(["band", "low", "high"], links)
+
+
 def _confirmed(threshold: int):
     """Links within each run of rows of equal (cluster, low, high); rows arrive sorted by them."""
 
@@ -228,6 +260,19 @@ def _later_meetings(sized: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def candidate_links(classes: DataFrame, threshold: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the classes whose signatures allow for the threshold.
+
+    ``classes`` has ``id``, ``n_shingles``, ``bands`` and ``signature``.
+    """
+    members = classes.select("id", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").count().where("count > 1").select("band", F.ceil(F.col("count") / BLOCK_SIGNATURES).cast("int").alias("blocks"))
+    placed = members.join(shared, "band").withColumn("own", _block()).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("id", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    met = placed.join(classes.select("id", "n_shingles", "signature"), "id").repartition("band", "low", "high")
+    return met.sortWithinPartitions("band", "low", "high").mapInArrow(_alike(threshold), "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``threshold`` percent.
 
@@ -244,7 +289,7 @@ def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     """
     described = stored(
         documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _described(bands_for(threshold)), "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
+            _described(bands_for(threshold)), "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>, signature binary"
         ),
         "near-duplicates",
     )
@@ -252,13 +297,10 @@ def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     classes = stored(
         described.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*digest)
-        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"), F.count("*").alias("copies")),
         "near-duplicates",
     )
-    members = classes.select("id", F.explode("bands").alias("band"))
-    leaders = members.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    candidates = members.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    clusters = connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    clusters = connected_components(candidate_links(classes, threshold)).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     sizes = classes.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles"))
     sized = stored(clusters.join(sizes, "id"), "near-duplicates")
 
@@ -271,12 +313,10 @@ def near_duplicates(documents: DataFrame, threshold: int = 85) -> DataFrame:
     more = _links(later, threshold)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
 
-    named = classes.join(groups.withColumnRenamed("node", "id"), "id").select(*digest, "component")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "least_id", "doc_id"))
-    copies = classes.select(*digest, F.col("id").alias("least_id")).join(named, digest, "left")
+    copies = classes.select(*digest, "copies", F.col("id").alias("least_id")).join(groups.withColumnRenamed("node", "least_id"), "least_id", "left")
     return (
-        described.drop("bands")
-        .join(copies, digest, "left")
+        with_class(described.drop("bands", "signature"), copies, digest)
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
