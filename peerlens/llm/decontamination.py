@@ -24,16 +24,22 @@ from .storage import stored
 # which at least four words in five are equal, wherever the changed ones stand.
 MASKS = ("1110111", "11010000111", "110110011")
 LEAST_WORDS = 13
+# Items of fewer words than this are everyday phrases, which count only where they make up a whole line.
+LEAST_INSIDE = 8
 
 
 def short_masks(words: int) -> list[str]:
-    """Masks over a whole item of fewer than 13 words; one fits however one word in five was changed."""
+    """Masks over a whole item of fewer than 13 words; one fits however one word in five was changed.
+
+    Those between bars fit whole lines only.
+    """
     changed = words // 5
     parts = (1, words, 4)[changed]
-    return [
+    masks = [
         "".join("0" if i * parts // words in left_out else "1" for i in range(words))
         for left_out in combinations(range(parts), changed)
     ]
+    return [f"|{mask}|" for mask in masks] if words < LEAST_INSIDE else masks
 
 
 # Bits of the filter that keeps hashes absent from the benchmark out of the join:
@@ -43,15 +49,23 @@ _SLOTS = (0, 25)  # each hash sets two bits, the ones its 25 bits from here on n
 _BITMAP_BITS = 32768  # bits of one of Spark's bitmap rows
 
 
+def _whole_lines(texts: ta.Texts, found: ta.Words, at: np.ndarray, words: int) -> np.ndarray:
+    """Which of the runs of ``words`` words that begin at word ``at`` are all words of a line."""
+    line = np.cumsum(texts.data == 10)[found.starts] + np.repeat(np.arange(len(found.offsets) - 1), np.diff(found.offsets))
+    begins = np.r_[True, line[1:] != line[:-1], True]
+    return begins[at] & begins[at + words] & (line[at] == line[at + words - 1])
+
+
 def _seeds(found: ta.Words, masks: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each mask: text number, position in the text and hash of every place it fits."""
     text = np.repeat(np.arange(len(found.offsets) - 1), np.diff(found.offsets))
-    for mask in masks:
+    for named in masks:
+        mask = named.strip("|")
         n = len(found.hashes) - len(mask) + 1
         if n <= 0:
             continue
         parts = [found.hashes[k : n + k] for k, bit in enumerate(mask) if bit == "1"]
-        hashes = ta.combine(parts) + np.uint64(int("1" + mask, 2))
+        hashes = ta.combine(parts) + np.uint64(int("1" + mask, 2) + ((mask != named) << 32))
         fits = np.flatnonzero(text[:n] == text[len(mask) - 1 :])
         yield text[fits], fits - found.offsets[text[fits]], hashes[fits]
 
@@ -77,6 +91,9 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     )
 
 
+_NO_SEEDS = (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+
+
 def _suspects(bits, masks: list[str]):
     """Documents with hashes that pass the filter, and those hashes."""
 
@@ -84,9 +101,12 @@ def _suspects(bits, masks: list[str]):
         known = np.frombuffer(bits.value, np.uint8)
         for batch in batches:
             for texts in ta.slices(batch.column("text")):
-                found = []
-                for text, at, hashes in _seeds(ta.words(texts, lower=True), masks):
+                found, own = [], ta.words(texts, lower=True)
+                for mask in masks:
+                    text, at, hashes = next(_seeds(own, [mask]), _NO_SEEDS)
                     hit = np.arange(len(hashes))
+                    if mask[0] == "|":
+                        hit = hit[_whole_lines(texts, own, own.offsets[text] + at, len(mask) - 2)]
                     for shift in _SLOTS:
                         slot = hashes[hit] >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)
                         hit = hit[(known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1) > 0]
@@ -156,7 +176,8 @@ def benchmark_overlaps(
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored. Returns one row per document and item
     that share a run of at least ``least_words`` words (or the whole item, if it
-    is shorter) in which at least ``identity`` of the words are equal: ``doc_id``,
+    is shorter; as a whole line if it has fewer than eight words) in which at least
+    ``identity`` of the words are equal: ``doc_id``,
     ``item_id``, ``first_word`` (word position of the longest such run in the
     document), ``n_words``, ``n_equal`` and ``text_hash`` (``xxhash64`` of the
     document's text, to tell rows that share a doc_id apart).

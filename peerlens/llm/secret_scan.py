@@ -1,17 +1,21 @@
 """Finding credentials in documents through a trigram index.
 
 From each rule's regular expression follow the trigrams that a matching text must
-hold. Postings (trigram, document) are built for those trigrams, intersected per
-document, and only documents that satisfy a rule's demand are searched with it.
-Rules without any mandatory trigram are searched for in every text. Everything is
-built from Spark's SQL functions.
+hold, as a Boolean query. The index tells for each document which of these queries
+it satisfies; only then is it searched with the rule. It is kept beside the text, so
+no text is shuffled to meet its postings. Rules without any mandatory trigram are
+searched for in every text. Everything is built from Spark's SQL functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .line_quality import let
 from .spans import Rule, count, listed, no_spans, spans
 from .trigrams import trigram_query
 
@@ -32,25 +36,21 @@ RULES = (
 BASE_KINDS = ("assign", "access", "hex")
 
 
-def postings(documents: DataFrame, wanted: list[str]) -> DataFrame:
-    """The inverted index of the ``wanted`` trigrams: one row per trigram and document that holds it."""
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(lower.contains(t), F.lit(t)) for t in wanted]))
-    return documents.where("text is not null").select("doc_id", F.explode(held).alias("trigram"))
-
+def demands_met(text: Column, rules: tuple[Rule, ...]) -> Column:
+    """The kinds of ``rules`` whose trigram query the text satisfies; those without a query are left out.
 
-def candidates(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``doc_id`` and the kinds of rules (``rules``) whose trigram demand the document satisfies."""
+    This is the index read by document: of each set of trigrams that a rule demands
+    together, the next one is looked up only if the text holds those before it.
+    """
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
-    wanted = sorted({t for query in queries.values() for part in query for t in part})
-    held = postings(documents, wanted).groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
 
-    def satisfied(query: list[frozenset[str]]) -> Column:
-        demands = F.array(*[F.array(*map(F.lit, sorted(part))) for part in query])
-        return F.exists(demands, lambda part: F.size(F.array_except(part, F.col("held"))) == 0)
+    def kinds(lower: Column) -> Column:
+        def held(query: list[frozenset[str]]) -> Column:
+            return reduce(or_, [reduce(and_, [lower.contains(t) for t in sorted(part)]) for part in query])
 
-    kinds = F.array_compact(F.array(*[F.when(satisfied(q), F.lit(kind)) for kind, q in queries.items() if q]))
-    return held.select("doc_id", kinds.alias("rules")).where(F.size("rules") > 0)
+        return F.array_compact(F.array(*[F.when(held(query), F.lit(kind)) for kind, query in queries.items() if query]))
+
+    return let(F.lower(text), kinds)
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -65,17 +65,14 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     A null text counts as empty and has no span. Spans of different kinds may
     overlap. Repeated rows each get a row. An empty table gives an empty result.
     """
-    documents = documents.select("doc_id", "text")
-    found = candidates(documents, rules).withColumnRenamed("doc_id", "id")
     text = F.coalesce("text", F.lit(""))
+    indexed = documents.select("doc_id", "text", demands_met(text, rules).alias("rules"))
     parts = []
     for rank, rule in enumerate(rules):
         own = spans(text, rule, rank)
         searched = F.array_contains("rules", rule.kind)
         parts.append(F.when(searched, own).otherwise(no_spans()) if trigram_query(rule.pattern) else own)
-    every = documents.join(found, documents["doc_id"].eqNullSafe(found["id"]), "left").select(
-        "doc_id", F.array_sort(F.concat(*parts)).alias("found")
-    )
+    every = indexed.select("doc_id", F.array_sort(F.concat(*parts)).alias("found"))
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
     return every.select(
         "doc_id",
