@@ -28,21 +28,33 @@ def _parsed(api_pages: DataFrame) -> DataFrame:
     return api_pages.withColumn("__body", body).withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
+def with_records(api_pages: DataFrame) -> DataFrame:
+    """Add ``records``: how many a usable fetch holds (0 without ``data``), or null for any other fetch."""
+    size = F.coalesce(F.array_size(F.try_variant_get("__body", "$.data", "array<variant>")), F.lit(0))
+    return _parsed(api_pages).withColumn("records", F.when(F.col("usable"), size)).drop("__body", "usable")
+
+
 def latest_usable_fetches(api_pages: DataFrame) -> DataFrame:
     """One row per page with a usable fetch: the latest one, ties to the larger ``fetch_id``.
 
     A usable fetch has status 200 and a body that is a JSON object whose ``data`` is
-    an array or absent. The choice is an aggregate per page, so repeated log rows
-    and older fetches are dropped map-side before the shuffle.
+    an array or absent. Most pages were answered with status 200 once only. Those are
+    told by narrow columns, and their bodies stay where they are read; bodies of the
+    other pages are compared.
     """
-    usable = _parsed(api_pages).filter("usable")
-    best = usable.groupBy("endpoint", "skip").agg(
-        F.max_by(
-            F.struct("fetch_id", "__body"),
-            F.struct("fetched_at", "fetch_id"),
-        ).alias("w")
+    answered = api_pages.where("http_status = 200")
+    page = ["endpoint", "skip"]
+    contested = answered.groupBy(*page).count().where("count > 1").select(*page)
+    single = _parsed(answered.join(contested, page, "left_anti")).where("usable")
+    best = (
+        _parsed(answered.join(contested, page, "left_semi"))
+        .where("usable")
+        .groupBy(*page)
+        .agg(F.max_by(F.struct("fetch_id", "__body"), F.struct("fetched_at", "fetch_id")).alias("w"))
+    )
+    return single.select(*page, "fetch_id", F.col("__body").alias("body")).unionByName(
+        best.select(*page, "w.fetch_id", F.col("w.__body").alias("body"))
     )
-    return best.select("endpoint", "skip", F.col("w.fetch_id").alias("fetch_id"), F.col("w.__body").alias("body"))
 
 
 def pages_without_usable_fetch(api_pages: DataFrame) -> DataFrame:

@@ -1,56 +1,44 @@
-"""Reading a paged JSON API into a fetch log, on the executors.
-
-The registry API pages with ``limit`` and ``skip`` and signals the end with an
-empty page. :class:`PagedApiDataSource` (format ``paged_api``) reads a block of
-pages: its partitions split the block, each task fetches its pages in order and
-emits one fetch-log row per HTTP request, in the same shape as the stored fetch
-log (so :mod:`peerlens.sources.api_pages` turns it into records). A page is asked
-for again until it arrives: without end when the API throttles (or up to option
-``throttled_retries``), up to option ``retries`` after any other failure, and then
-an error is raised, so that no page is ever skipped. :func:`fetch_endpoint` reads
-block after block, saving each, until a page holds no records.
-
-The HTTP call is pluggable: option ``fetcher`` names a ``module:function`` that
-takes (url, timeout) and returns (status, body text); by default the standard
-library client is used.
+"""Fetching all pages of a paged JSON API into a fetch log.
+
+The registry API pages with ``limit`` and ``skip``. :func:`fetch_pages` works in
+rounds: each asks once, on the executors, for every page that has no good answer
+yet. All answers are stored before they are looked at, as rows of a fetch log, so
+nothing is asked twice for a lost executor or after a stop, and
+:mod:`peerlens.sources.api_pages` turns the log into records. What counts as good is
+decided there too. A throttled, failed or cut-off answer delays only its own page;
+one that never gets a good answer is reported, and all others are fetched.
+
+The API is anything with a method ``ask(pages, attempt)`` that returns a DataFrame of
+fetch-log rows, at most one per page. :class:`HttpApi` asks a server.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import importlib
-import json
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import count
+from typing import Protocol
+from urllib import error, request
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from .. import schemas
 from ..sinks.tables import TableStore
+from .api_pages import with_records
 
-FETCH_LOG_DDL = (
-    "fetch_id bigint, endpoint string, skip bigint, page_limit int, fetched_at timestamp_ntz, "
-    "http_status int, body string"
-)
 ATTEMPTS_PER_PAGE = 1_000_000  # spacing of the fetch ids of two pages
 
 
-def _holds_records(body: str | None) -> bool:
-    """Whether a response body is a JSON object with a list of records, possibly empty."""
-    try:
-        parsed = json.loads(body or "")
-    except ValueError:
-        return False
-    return isinstance(parsed, dict) and isinstance(parsed.get("data"), list)
+class Api(Protocol):
+    def ask(self, pages: DataFrame, attempt: int) -> DataFrame: ...
 
 
 def http_fetch(url: str, timeout: float) -> tuple[int, str | None]:
     """GET ``url``; the status and the body text (None when the request failed outright)."""
-    from urllib import error, request
-
     try:
         with request.urlopen(url, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", errors="replace")
@@ -60,110 +48,98 @@ def http_fetch(url: str, timeout: float) -> tuple[int, str | None]:
         return 0, None
 
 
-def _load_fetcher(spec: str | None):
-    if not spec:
-        return http_fetch
-    module, _, name = spec.partition(":")
-    return getattr(importlib.import_module(module), name)
-
-
-class _PageRange(InputPartition):
-    def __init__(self, first_page: int, last_page: int):
-        super().__init__((first_page, last_page))
-        self.first_page = first_page
-        self.last_page = last_page
-
-
-class PagedApiReader(DataSourceReader):
-    def __init__(self, options: dict[str, str]):
-        self.url = options["url"].rstrip("/")
-        self.endpoint = options["endpoint"]
-        self.page_size = int(options.get("page_size", "50"))
-        self.start_page = int(options.get("start_page", "0"))
-        self.pages = int(options.get("pages", "1"))
-        self.partitions_wanted = max(1, int(options.get("partitions", "1")))
-        self.retries = int(options.get("retries", "3"))
-        self.throttled_retries = int(options.get("throttled_retries", "-1"))
-        self.backoff = float(options.get("backoff", "5"))
-        self.pause = float(options.get("pause", "0"))
-        self.timeout = float(options.get("timeout", "30"))
-        self.query = options.get("query", "")
-        self.fetcher_spec = options.get("fetcher")
-
-    def partitions(self):
-        n = min(self.partitions_wanted, self.pages)
-        step = -(-self.pages // n)
-        out = []
-        for i in range(n):
-            first = self.start_page + i * step
-            last = min(self.start_page + self.pages, first + step)
-            if first < last:
-                out.append(_PageRange(first, last))
-        return out
-
-    def read(self, partition: _PageRange) -> Iterator[tuple]:
-        fetch = _load_fetcher(self.fetcher_spec)
-        for page in range(partition.first_page, partition.last_page):
-            skip = page * self.page_size
-            url = f"{self.url}/{self.endpoint}?limit={self.page_size}&skip={skip}"
-            if self.query:
-                url = f"{url}&{self.query}"
-            for attempt in count():
-                status, body = fetch(url, self.timeout)
-                fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                yield (page * ATTEMPTS_PER_PAGE + attempt, self.endpoint, skip, self.page_size, fetched_at, status, body)
-                if status == 200 and _holds_records(body):
-                    break
-                throttled = status == 429 and self.throttled_retries < 0
-                if not throttled and attempt >= (self.throttled_retries if status == 429 else self.retries):
-                    raise RuntimeError(f"{url} failed {attempt + 1} times, last with status {status}")
-                time.sleep(self.backoff)
-            if self.pause:
-                time.sleep(self.pause)
-
-
-class PagedApiDataSource(DataSource):
-    """Format ``paged_api``: one fetch-log row per HTTP request for a block of pages."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "paged_api"
-
-    def schema(self) -> str:
-        return FETCH_LOG_DDL
-
-    def reader(self, schema) -> PagedApiReader:
-        return PagedApiReader(self.options)
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(PagedApiDataSource)
-
-
-def read_page_block(spark: SparkSession, options: dict[str, str]) -> DataFrame:
-    register(spark)
-    return spark.read.format("paged_api").options(**options).load().select(
-        *[F.col(f.name).cast(f.dataType) for f in schemas.API_PAGES.fields]
+class HttpApi:
+    """An API at ``url``, asked by ``connections`` tasks at a time with ``pause`` seconds between their requests.
+
+    ``query`` is added to every address. ``fetch`` takes (url, timeout) and returns
+    (status, body text).
+    """
+
+    def __init__(
+        self,
+        url: str,
+        query: str = "",
+        connections: int = 4,
+        pause: float = 0.5,
+        timeout: float = 30,
+        fetch: Callable[[str, float], tuple[int, str | None]] = http_fetch,
+    ):
+        self.url, self.query, self.connections = url.rstrip("/"), query, connections
+        self.pause, self.timeout, self.fetch = pause, timeout, fetch
+
+    def _address(self, endpoint: str, limit: int, skip: int) -> str:
+        return f"{self.url}/{endpoint}?limit={limit}&skip={skip}" + (f"&{self.query}" if self.query else "")
+
+    def ask(self, pages: DataFrame, attempt: int) -> DataFrame:
+        def answers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for page in batch.itertuples():
+                    status, body = self.fetch(self._address(page.endpoint, page.page_limit, page.skip), self.timeout)
+                    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    fetch_id = page.skip // page.page_limit * ATTEMPTS_PER_PAGE + attempt
+                    row = (fetch_id, page.endpoint, page.skip, page.page_limit, now, status, body)
+                    yield pd.DataFrame([row], columns=schemas.API_PAGES.fieldNames())
+                    time.sleep(self.pause)
+
+        wanted = pages.select("endpoint", "skip", "page_limit").repartition(self.connections)
+        return wanted.mapInPandas(answers, schemas.API_PAGES)
+
+
+def fetch_pages(
+    store: TableStore, name: str, pages: DataFrame, api: Api, wait: float = 5, most_requests: int | None = None
+) -> DataFrame:
+    """Ask ``api`` for every page until it answers well; return the fetch log.
+
+    ``pages`` has ``endpoint``, ``skip`` and ``page_limit``. Between rounds of requests
+    ``wait`` seconds pass. A page is given up when the API has no more answers for
+    it, or after ``most_requests`` (by default never). The rounds are kept in
+    ``store`` under ``name``; a stopped fetch goes on with the round it was in.
+    """
+    rounds = []
+    for attempt in count():
+        asked = pages
+        table = f"{name}_round_{attempt:06d}"
+        answers = store.ensure(table, lambda: api.ask(asked, attempt).select(*schemas.API_PAGES.fieldNames()))
+        rounds.append(store.location(table))
+        bad = with_records(answers).where("records is null").select("endpoint", "skip")
+        if bad.isEmpty() or attempt + 1 == most_requests:
+            return store.spark.read.schema(schemas.API_PAGES).parquet(*rounds)
+        pages = pages.join(bad, ["endpoint", "skip"], "left_semi")
+        time.sleep(wait)
+
+
+def page_ledger(pages: DataFrame, log: DataFrame) -> DataFrame:
+    """What became of each page: requests, how many were throttled, and the good answer with its records.
+
+    ``fetch_id`` and ``records`` are null for a page without a good answer.
+    """
+    asked = with_records(log).groupBy("endpoint", "skip").agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("http_status") == 429).alias("throttled"),
+        F.max(F.when(F.col("records").isNotNull(), F.col("fetch_id"))).alias("fetch_id"),
+        F.max("records").cast("long").alias("records"),
+    )
+    return (
+        pages.select("endpoint", "skip")
+        .join(asked, ["endpoint", "skip"], "left")
+        .select("endpoint", "skip", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("requests", "throttled")], "fetch_id", "records")
     )
 
 
-def fetch_endpoint(spark: SparkSession, store: TableStore, options: dict[str, str], block_pages: int = 32) -> DataFrame:
-    """Fetch all pages of one endpoint block by block into ``store``; return their fetch log.
+def fetch_endpoint(
+    store: TableStore, endpoint: str, page_size: int, api: Api, block_pages: int = 32, wait: float = 5, most_requests: int | None = None
+) -> DataFrame:
+    """Fetch an endpoint of unknown length, ``block_pages`` pages at a time; return its fetch log.
 
-    Each block is saved before it is inspected, so Spark never fetches a page
-    twice, and a stopped fetch goes on after its last saved block. Only a page
-    without records ends the endpoint: a page that keeps failing raises an error.
+    It ends with the first block that has a page without records, or in which no
+    page got a good answer.
     """
-    endpoint = options["endpoint"]
-    start = int(options.get("start_page", "0"))
-    saved = []
-    while True:
-        block = {**options, "start_page": str(start), "pages": str(block_pages)}
-        name = f"fetch_{endpoint}_{start:09d}"
-        log = store.ensure(name, lambda: read_page_block(spark, block))
-        saved.append(store.location(name))
-        records = F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")
-        good = log.filter("http_status = 200").select(F.array_size(records).alias("records"))
-        if good.filter("records = 0").limit(1).count() > 0:
-            return spark.read.schema(schemas.API_PAGES).parquet(*saved)
-        start += block_pages
+    logs = []
+    for block in count():
+        first = block * block_pages
+        pages = store.spark.range(first, first + block_pages).select(
+            F.lit(endpoint).alias("endpoint"), (F.col("id") * page_size).alias("skip"), F.lit(page_size).alias("page_limit")
+        )
+        logs.append(fetch_pages(store, f"fetch_{endpoint}_{first:09d}", pages, api, wait, most_requests))
+        if page_ledger(pages, logs[-1]).agg(F.coalesce(F.min("records"), F.lit(0))).first()[0] == 0:
+            return reduce(DataFrame.unionByName, logs)
