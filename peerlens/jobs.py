@@ -481,6 +481,15 @@ def incremental_network_mart(spark: SparkSession, folder: str) -> DataFrame:
     return store.write("mart_network_peering_summary", updated)
 
 
+def incremental_market_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrected market mart after a refresh and after closing the ports reported down."""
+    loaded, store, stored = _refresh_run(spark, folder)
+    connections = loaded.tables["network_ixlan_connections"]
+    closed = store.write("closed_ports", load_reports.ports_reported_down(connections, loaded.records))
+    new = RawTables(**loaded.tables).with_tables(network_ixlan_connections=load_reports.with_ports_closed(connections, closed))
+    return models.incremental_market_mart(store, stored, new, models.moved_networks(stored, new, loaded, closed))
+
+
 # --- streaming ----------------------------------------------------------------------------
 # Each stream goes on where it stopped when it is given the ``run_folder`` of its last run.
 

@@ -160,41 +160,28 @@ def mart_ix_traffic_summary(internet_exchanges: DataFrame, connections: DataFram
     return joined.select(*_ix_mart_columns("members"))
 
 
-def exchange_live_rollup(ix_lans: DataFrame, connections: DataFrame) -> DataFrame:
-    """Per exchange, measures over the live connections on its LANs, with distinct members.
-
-    Connections are reduced per (LAN, network) before meeting the LAN table, then per
-    (exchange, network), so the distinct member count is a plain count of rows.
+def per_exchange(ix_lans: DataFrame, pairs: DataFrame, members: Column, measures: list[Column]) -> DataFrame:
+    """Roll (LAN, network) rows up to exchanges, through their LANs.
+
+    ``pairs`` has one row per LAN and network with a connection in any state. Returns
+    ``lan_ix_id``, ``members`` (networks for which that column, over the summed
+    ``measures``, is true), the measures, and ``empty_lans``: LANs without any
+    connection. An exchange whose LANs carry only down connections has neither. Rows
+    are summed per exchange and network first, so a network on several LANs of an
+    exchange counts once.
     """
-    pairs = rollups.lan_network_rollup(connections)
-    lans = ix_lans.select("ixlan_id", F.col("ix_id").alias("lan_ix_id")).filter(F.col("lan_ix_id").isNotNull())
+    lans = ix_lans.where("ix_id is not null").select("ixlan_id", F.col("ix_id").alias("lan_ix_id"))
     per_member = (
-        pairs.join(lans, "ixlan_id", "inner")
+        lans.join(pairs.withColumn("used", F.lit(True)), "ixlan_id", "left")
         .groupBy("lan_ix_id", "net_id")
-        .agg(*rollups.merge_measures())
-    )
-    return per_member.groupBy("lan_ix_id").agg(
-        F.count(F.lit(1)).alias("members"),
-        *rollups.merge_measures(),
+        .agg(F.count_if(F.col("used").isNull()).alias("empty_lans"), *measures)
     )
+    return per_member.groupBy("lan_ix_id").agg(F.count_if(members).alias("members"), F.sum("empty_lans").alias("empty_lans"), *measures)
 
 
-def exchange_presence(ix_lans: DataFrame, connections: DataFrame) -> DataFrame:
-    """Per exchange id of the LAN table: LANs, and LANs without any connection.
-
-    An exchange whose LANs carry only down connections has no kept row and is left
-    out of the LAN-based marts; one with an empty LAN or no LAN at all stays.
-    """
-    counts = rollups.lan_connection_counts(connections)
-    return (
-        ix_lans.select("ixlan_id", "ix_id")
-        .join(counts, "ixlan_id", "left")
-        .groupBy(F.col("ix_id").alias("presence_ix_id"))
-        .agg(
-            F.count(F.lit(1)).alias("lans"),
-            F.count_if(F.col("all_connections").isNull()).alias("empty_lans"),
-        )
-    )
+def _kept_by_lans(live: str) -> Column:
+    """Keep an exchange without LANs, with an empty LAN, or with a live connection."""
+    return F.col("lan_ix_id").isNull() | (F.col("empty_lans") > 0) | (F.coalesce(F.col(live), F.lit(0)) > 0)
 
 
 def mart_ix_traffic_linked(internet_exchanges: DataFrame, ix_lans: DataFrame, connections: DataFrame) -> DataFrame:
@@ -205,17 +192,8 @@ def mart_ix_traffic_linked(internet_exchanges: DataFrame, ix_lans: DataFrame, co
     unknown exchanges, count nowhere.
     """
     ixs = stg_internet_exchanges(internet_exchanges)
-    live = exchange_live_rollup(ix_lans, connections)
-    presence = exchange_presence(ix_lans, connections)
-    joined = (
-        ixs.join(live, ixs.ix_id == live.lan_ix_id, "left")
-        .join(presence, ixs.ix_id == presence.presence_ix_id, "left")
-        .filter(
-            F.col("lans").isNull()
-            | (F.col("empty_lans") > 0)
-            | (F.coalesce(F.col("live_connections"), F.lit(0)) > 0)
-        )
-    )
+    measured = per_exchange(ix_lans, rollups.lan_network_rollup(connections), F.col("live_connections") > 0, rollups.merge_measures())
+    joined = ixs.join(measured, ixs.ix_id == measured.lan_ix_id, "left").where(_kept_by_lans("live_connections"))
     return joined.select(*_ix_mart_columns("members"))
 
 
@@ -269,7 +247,7 @@ def _market_totals(kept: DataFrame, extra: list[Column]) -> DataFrame:
     )
 
 
-def _market_columns() -> list[Column]:
+def market_columns() -> list[Column]:
     return [
         "country",
         "region",
@@ -317,7 +295,7 @@ def mart_geographic_analytics(
             F.count_if(F.col("coincident_fac").isNotNull()).alias("total_facilities"),
         ],
     )
-    return totals.select(*_market_columns())
+    return totals.select(*market_columns())
 
 
 def mart_geographic_linked(
@@ -373,7 +351,7 @@ def mart_geographic_linked(
 
     totals = _market_totals(kept, [])
     joined = totals.join(ix_counts, ["country", "region"], "left").join(fac_counts, ["country", "region"], "left")
-    return joined.select(*_market_columns())
+    return joined.select(*market_columns())
 
 
 # ---------------------------------------------------------------------------
@@ -492,48 +470,21 @@ def view_ix_traffic_summary(internet_exchanges: DataFrame, ix_lans: DataFrame, c
     LAN, or a LAN without connections, stays with zero counts; one whose connections
     are all marked down disappears.
     """
-    live_flag = F.coalesce(F.col("operational"), F.lit(True))
-    pairs = (
-        connections.filter(live_flag)
-        .groupBy("ixlan_id", "net_id")
-        .agg(
-            F.count(F.lit(1)).alias("connections"),
-            F.sum("speed").alias("speed_sum"),
-            F.count("speed").alias("speed_count"),
-        )
-    )
-    lans = ix_lans.select("ixlan_id", F.col("ix_id").alias("lan_ix_id")).filter(F.col("lan_ix_id").isNotNull())
-    per_exchange = (
-        pairs.join(lans, "ixlan_id", "inner")
-        .groupBy("lan_ix_id", "net_id")
-        .agg(F.sum("connections").alias("connections"), F.sum("speed_sum").alias("speed_sum"), F.sum("speed_count").alias("speed_count"))
-        .groupBy("lan_ix_id")
-        .agg(
-            F.count(F.lit(1)).alias("connected_networks"),
-            F.sum("connections").alias("connections"),
-            F.sum("speed_sum").alias("speed_sum"),
-            F.sum("speed_count").alias("speed_count"),
-        )
-    )
-    all_counts = rollups.lan_connection_counts(connections)
-    presence = (
-        ix_lans.select("ixlan_id", "ix_id")
-        .join(all_counts, "ixlan_id", "left")
-        .groupBy(F.col("ix_id").alias("presence_ix_id"))
-        .agg(F.count(F.lit(1)).alias("lans"), F.count_if(F.col("all_connections").isNull()).alias("empty_lans"))
+    live = F.coalesce(F.col("operational"), F.lit(True))
+    speed = F.when(live, F.col("speed"))
+    pairs = connections.groupBy("ixlan_id", "net_id").agg(
+        F.count_if(live).alias("connections"), F.sum(speed).alias("speed_sum"), F.count(speed).alias("speed_count")
     )
+    sums = [F.sum(name).alias(name) for name in ("connections", "speed_sum", "speed_count")]
+    measured = per_exchange(ix_lans, pairs, F.col("connections") > 0, sums)
     ixs = internet_exchanges.select("ix_id", F.col("name").alias("ix_name"), "city", "country")
-    joined = (
-        ixs.join(per_exchange, ixs.ix_id == per_exchange.lan_ix_id, "left")
-        .join(presence, ixs.ix_id == presence.presence_ix_id, "left")
-        .filter(F.col("lans").isNull() | (F.col("empty_lans") > 0) | (F.coalesce(F.col("connections"), F.lit(0)) > 0))
-    )
+    joined = ixs.join(measured, ixs.ix_id == measured.lan_ix_id, "left").where(_kept_by_lans("connections"))
     return joined.select(
         "ix_id",
         "ix_name",
         "city",
         "country",
-        _zero("connected_networks").alias("connected_networks"),
+        _zero("members").alias("connected_networks"),
         _zero("connections").alias("total_connections"),
         F.col("speed_sum").cast("bigint").alias("total_bandwidth_mbps"),
         _mean("speed_sum", "speed_count").alias("avg_connection_speed_mbps"),

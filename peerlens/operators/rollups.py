@@ -58,22 +58,12 @@ def network_rollup(connections: DataFrame) -> DataFrame:
 
 
 def lan_network_rollup(connections: DataFrame) -> DataFrame:
-    """One row per (``ixlan_id``, ``net_id``) with live connections, and their measures.
+    """One row per (``ixlan_id``, ``net_id``) with a connection in any state, and the live ones' measures.
 
     Grouping on both keys spreads a hot LAN over many tasks; the partial aggregate
     runs before the shuffle.
     """
-    live = _live()
-    return (
-        connections.filter(live)
-        .groupBy("ixlan_id", "net_id")
-        .agg(*live_measures(F.lit(True)))
-    )
-
-
-def lan_connection_counts(connections: DataFrame) -> DataFrame:
-    """One row per ``ixlan_id`` with its number of connections in any state."""
-    return connections.groupBy("ixlan_id").agg(F.count(F.lit(1)).alias("all_connections"))
+    return connections.groupBy("ixlan_id", "net_id").agg(*live_measures(_live()))
 
 
 ADDITIVE = [

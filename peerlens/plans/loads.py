@@ -9,16 +9,17 @@ Every load follows the same steps on the records of one endpoint:
    a JSON null stays NULL;
 3. **pick**: per key the admitted record with the highest ``seq`` wins (lowest for
    facilities, which are never updated);
-4. **merge**: the winners are merged with the stored table by a full outer join on
-   the key. Updated keys keep their audit times, new keys get ``load_ts``; nothing
-   is deleted.
+4. **merge**: the winners take the place of the stored rows with their keys. Updated
+   keys keep their audit times, new keys get ``load_ts``; nothing is deleted.
 
-All steps are DataFrame operations; the stored table is read once and the result
-is the whole new table, ready to be written all-or-nothing.
+All steps are DataFrame operations. The winners can be stored before they are merged,
+so that records are checked once for both; the result is the whole new table, ready to
+be written all-or-nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,14 +33,18 @@ from ..functions.addresses import is_valid_ipv4, is_valid_ipv6
 class LoadResult:
     """Outcome of one load.
 
-    ``table`` is the whole new table; ``winners`` the mapped winning records that
-    were applied (key, columns and ``seq``); ``rejects`` the refused records
-    (endpoint, seq, record_id, reason, record).
+    ``winners`` are the mapped winning records that are applied (key, columns and
+    ``seq``), ``rejects`` the refused records (endpoint, seq, record_id, reason,
+    record). ``merge`` makes the whole new table from the winners.
     """
 
-    table: DataFrame
     winners: DataFrame
     rejects: DataFrame
+    merge: Callable[[DataFrame], DataFrame]
+
+    @property
+    def table(self) -> DataFrame:
+        return self.merge(self.winners)
 
 
 def _rec() -> Column:
@@ -89,27 +94,27 @@ def _pick(mapped: DataFrame, key: str, highest: bool = True) -> DataFrame:
     return mapped.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
+def _with_rows(stored: DataFrame, new: DataFrame, schema) -> DataFrame:
+    """``stored`` and the ``new`` rows, with the columns of ``schema``."""
+    typed = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return stored.select(*schema.fieldNames()).unionByName(typed)
+
+
 def merge_upsert(stored: DataFrame, winners: DataFrame, schema, load_ts: Column) -> DataFrame:
     """Stored rows with the winners applied: insert new keys, overwrite every payload column of old ones.
 
-    The side is chosen by a presence marker, not ``coalesce``, so an update to NULL
-    sticks. Audit times of updated keys stay; new keys get ``load_ts`` for both.
+    A winner takes the place of the whole stored row, so an update to NULL sticks.
+    Audit times of updated keys stay; new keys get ``load_ts`` for both. The stored
+    table only meets the winners' keys: while these are few, Spark sends them to its
+    files and moves none of its rows.
     """
     key = schema.fieldNames()[0]
-    payload = [c for c in schema.fieldNames() if c not in (key, "created_at", "updated_at")]
-    s = stored.select(*schema.fieldNames(), F.lit(True).alias("__stored")).alias("s")
-    w = winners.select(key, *payload, F.lit(True).alias("__new")).alias("w")
-    joined = s.join(w, F.col(f"s.{key}") == F.col(f"w.{key}"), "full_outer")
-    is_new = F.coalesce(F.col("w.__new"), F.lit(False))
-    was_stored = F.coalesce(F.col("s.__stored"), F.lit(False))
-    cols = [F.when(is_new, F.col(f"w.{key}")).otherwise(F.col(f"s.{key}")).alias(key)]
-    for c in payload:
-        cols.append(F.when(is_new, F.col(f"w.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-    for c in ("created_at", "updated_at"):
-        if c in schema.fieldNames():
-            cols.append(F.when(was_stored, F.col(f"s.{c}")).otherwise(load_ts).alias(c))
-    names = [key, *payload, "created_at", "updated_at"]
-    return joined.select(*[col.cast(schema[name].dataType).alias(name) for col, name in zip(cols, names)])
+    keys = winners.select(key)
+    times = stored.join(keys, key, "left_semi").select(key, "created_at", "updated_at", F.lit(True).alias("was_stored"))
+    changed = winners.drop("created_at", "updated_at").join(times, key, "left")
+    for name in ("created_at", "updated_at"):
+        changed = changed.withColumn(name, F.when(F.col("was_stored"), F.col(name)).otherwise(load_ts))
+    return _with_rows(stored.join(keys, key, "left_anti"), changed, schema)
 
 
 def _mapped(checked: DataFrame, columns: list[tuple[str, Column]]) -> DataFrame:
@@ -149,8 +154,7 @@ def load_organizations(records: DataFrame, stored: DataFrame, load_ts: Column) -
         + [(c, _value(c, "string", "")) for c in ORG_TEXT],
     )
     winners = _pick(mapped, "org_id")
-    table = merge_upsert(stored, winners, schemas.ORGANIZATIONS, load_ts)
-    return LoadResult(table, winners, _rejects(checked, "org"))
+    return LoadResult(winners, _rejects(checked, "org"), lambda w: merge_upsert(stored, w, schemas.ORGANIZATIONS, load_ts))
 
 
 # --- exchanges ---------------------------------------------------------------------
@@ -180,8 +184,7 @@ def load_exchanges(records: DataFrame, stored: DataFrame, load_ts: Column) -> Lo
         ],
     )
     winners = _pick(mapped, "ix_id")
-    table = merge_upsert(stored, winners, schemas.INTERNET_EXCHANGES, load_ts)
-    return LoadResult(table, winners, _rejects(checked, "ix"))
+    return LoadResult(winners, _rejects(checked, "ix"), lambda w: merge_upsert(stored, w, schemas.INTERNET_EXCHANGES, load_ts))
 
 
 # --- facilities ----------------------------------------------------------------------
@@ -209,15 +212,12 @@ def load_facilities(records: DataFrame, stored: DataFrame, load_ts: Column) -> L
     stored_ids = stored.select(F.col("facility_id").alias("__sid"))
     fresh = mapped.join(stored_ids, mapped.facility_id == stored_ids.__sid, "left_anti")
     winners = _pick(fresh, "facility_id", highest=False)
-    inserted = winners.select(
-        *[c for c in schemas.ASSET_FACILITIES.fieldNames() if c not in ("created_at", "updated_at")],
-        load_ts.alias("created_at"),
-        load_ts.alias("updated_at"),
-    )
-    table = stored.select(*schemas.ASSET_FACILITIES.fieldNames()).unionByName(
-        inserted.select([F.col(f.name).cast(f.dataType) for f in schemas.ASSET_FACILITIES.fields])
-    )
-    return LoadResult(table, winners, _rejects(checked, "fac"))
+
+    def merge(new: DataFrame) -> DataFrame:
+        new = new.withColumns({"created_at": load_ts, "updated_at": load_ts})
+        return _with_rows(stored, new, schemas.ASSET_FACILITIES)
+
+    return LoadResult(winners, _rejects(checked, "fac"), merge)
 
 
 # --- networks --------------------------------------------------------------------------
@@ -285,11 +285,11 @@ def load_networks(
     accepted = judged.filter(~F.col("asn_taken")).select(winners.columns)
     refused = judged.filter("asn_taken").select("seq", "record_id")
 
-    table = merge_upsert(stored, accepted, schemas.NETWORKS, load_ts)
     asn_rejects = refused.join(
         checked.select("seq", "rec"), "seq"
     ).select(F.lit("net").alias("endpoint"), "seq", "record_id", F.lit("asn_taken").alias("reason"), F.to_json("rec").alias("record"))
-    return LoadResult(table, accepted, _rejects(checked, "net").unionByName(asn_rejects))
+    rejects = _rejects(checked, "net").unionByName(asn_rejects)
+    return LoadResult(accepted, rejects, lambda w: merge_upsert(stored, w, schemas.NETWORKS, load_ts))
 
 
 # --- LANs ------------------------------------------------------------------------------
@@ -320,8 +320,7 @@ def load_lans(
         ],
     )
     winners = _pick(mapped, "ixlan_id")
-    table = merge_upsert(stored, winners, schemas.IX_LANS, load_ts)
-    return LoadResult(table, winners, _rejects(checked, "ixlan"))
+    return LoadResult(winners, _rejects(checked, "ixlan"), lambda w: merge_upsert(stored, w, schemas.IX_LANS, load_ts))
 
 
 # --- facility links ---------------------------------------------------------------------
@@ -369,22 +368,14 @@ def load_facility_links(
         [("facility_id", J.as_integer(_rec(), "fac_id")), ("network_id", J.as_integer(_rec(), "net_id"))],
     )
     first = pairs.groupBy("facility_id", "network_id").agg(F.min("seq").alias("seq"))
-    stored_pairs = stored.select(F.col("facility_id").alias("sf"), F.col("network_id").alias("sn")).distinct()
-    fresh = first.join(
-        stored_pairs, (first.facility_id == stored_pairs.sf) & (first.network_id == stored_pairs.sn), "left_anti"
-    )
-    inserted = fresh.select(
-        new_link_id(F.col("facility_id"), F.col("network_id")).alias("id"),
-        "facility_id",
-        "network_id",
-        load_ts.alias("created_at"),
-    )
-    table = stored.select(*schemas.FACILITY_NETWORK_MAP.fieldNames()).unionByName(
-        inserted.select([F.col(f.name).cast(f.dataType) for f in schemas.FACILITY_NETWORK_MAP.fields])
-    )
-    winners = first.select("facility_id", "network_id", "seq")
-    rejects = _rejects(checked, "netfac")
-    return LoadResult(table, winners, rejects)
+
+    def merge(pairs: DataFrame) -> DataFrame:
+        known = stored.join(pairs.select("facility_id", "network_id"), ["facility_id", "network_id"], "left_semi")
+        fresh = pairs.join(known.select("facility_id", "network_id"), ["facility_id", "network_id"], "left_anti")
+        fresh = fresh.withColumns({"id": new_link_id(F.col("facility_id"), F.col("network_id")), "created_at": load_ts})
+        return _with_rows(stored, fresh, schemas.FACILITY_NETWORK_MAP)
+
+    return LoadResult(first.select("facility_id", "network_id", "seq"), _rejects(checked, "netfac"), merge)
 
 
 # --- connections --------------------------------------------------------------------------
@@ -460,5 +451,4 @@ def load_connections(
     checked = connection_checks(records, networks, lans)
     mapped = _mapped(checked, connection_columns())
     winners = _pick(mapped, "netixlan_id")
-    table = merge_upsert(stored, winners, schemas.NETWORK_IXLAN_CONNECTIONS, load_ts)
-    return LoadResult(table, winners, _rejects(checked, "netixlan"))
+    return LoadResult(winners, _rejects(checked, "netixlan"), lambda w: merge_upsert(stored, w, schemas.NETWORK_IXLAN_CONNECTIONS, load_ts))

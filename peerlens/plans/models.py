@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import marts, quality
+from ..operators import market_counts, marts, quality
 from ..operators.staging import STAGING_SOURCES, staging_view_sql
 from ..sinks.tables import TableStore
 from ..tables import RawTables
@@ -182,3 +182,43 @@ def incremental_network_mart(previous: DataFrame, stored: RawTables, loaded: Loa
     recomputed = marts.mart_network_peering_summary(new_networks, loaded.tables["organizations"], new_connections)
     kept = previous.join(affected, F.col("network_id") == F.col("affected_id"), "left_anti")
     return kept.unionByName(recomputed.select(*marts.NETWORK_MART_COLUMNS))
+
+
+def moved_networks(old: RawTables, new: RawTables, loaded: LoadedTables, closed_ports: DataFrame) -> DataFrame:
+    """Networks whose part in the market mart may differ between two states of the tables.
+
+    They have an applied record, an owner with one, a changed or closed port, a port on a
+    LAN that changed or whose exchange is new, or a new link to a facility or to one that
+    is new.
+    """
+    lans = new.ix_lans.join(loaded.winners["internet_exchanges"].select("ix_id"), "ix_id", "left_semi").select("ixlan_id")
+    lans = lans.unionByName(loaded.winners["ix_lans"].select("ixlan_id"))
+    on_lans = [t.network_ixlan_connections.join(lans, "ixlan_id", "left_semi").select("net_id") for t in (old, new)]
+    new_facilities = loaded.winners["asset_facilities"].select("facility_id")
+    parts = [
+        affected_networks(old, loaded),
+        closed_ports.select("net_id"),
+        *on_lans,
+        loaded.winners["facility_network_map"].select("network_id"),
+        new.facility_network_map.join(new_facilities, "facility_id", "left_semi").select("network_id"),
+    ]
+    return reduce(DataFrame.union, parts).toDF("network_id").distinct()
+
+
+def incremental_market_mart(store: TableStore, old: RawTables, new: RawTables, moved: DataFrame) -> DataFrame:
+    """Bring the corrected market mart in ``store`` from the tables ``old`` to ``new``.
+
+    The mart is kept with its counted keys. What the ``moved`` networks brought to their
+    markets is taken back and what they bring now is added; markets without such a
+    network keep their rows. Both are replaced by new versions of their tables.
+    """
+    keys = store.ensure("market_keys", lambda: market_counts.market_keys(old))
+    previous = store.ensure("mart_geographic_linked", lambda: market_counts.market_mart(keys))
+    moved = store.write("moved_networks", moved)
+    lost = store.write("market_keys_lost", market_counts.market_keys(old, moved))
+    gained = store.write("market_keys_gained", market_counts.market_keys(new, moved))
+    keys = store.write("market_keys", market_counts.changed_keys(keys, lost, gained))
+    market = ["country", "region"]
+    touched = lost.select(*market).unionByName(gained.select(*market)).distinct()
+    redone = market_counts.market_mart(keys.join(touched, market, "left_semi"))
+    return store.write("mart_geographic_linked", previous.join(touched, market, "left_anti").unionByName(redone))

@@ -152,22 +152,22 @@ def load_tables(
     records = records_for(store, api_pages, needed)
     out = LoadedTables({}, {}, {}, records)
     for wave in LOAD_WAVES:
-        writes = []
-        for name in (n for n in wave if n in needed):
-            with_reports = keep_reports or name in wanted
-            parts = [name] + ([f"{name}__winners", f"{name}__rejects"] if with_reports else [])
-            if all(store.has(p) for p in parts):
-                continue
-            result = run_load(name, records, stored, out.tables, ts)
-            writes.append((name, result.table))
-            if with_reports:
-                writes += [(f"{name}__rejects", result.rejects), (f"{name}__winners", result.winners)]
-        write_concurrently(store, writes)
-        for name in (n for n in wave if n in needed):
+        due = [name for name in wave if name in needed]
+        reported = [name for name in due if keep_reports or name in wanted]
+        results = {name: run_load(name, records, stored, out.tables, ts) for name in due}
+        reports = [
+            (f"{name}__{part}", getattr(results[name], part))
+            for name in reported
+            for part in ("winners", "rejects")
+            if not store.has(f"{name}__{part}")
+        ]
+        write_concurrently(store, reports)
+        for name in reported:
+            out.winners[name], out.rejects[name] = store.read(f"{name}__winners"), store.read(f"{name}__rejects")
+        tables = [(name, results[name].merge(out.winners.get(name, results[name].winners))) for name in due if not store.has(name)]
+        write_concurrently(store, tables)
+        for name in due:
             out.tables[name] = store.read(name)
-            if keep_reports or name in wanted:
-                out.winners[name] = store.read(f"{name}__winners")
-                out.rejects[name] = store.read(f"{name}__rejects")
     return out
 
 

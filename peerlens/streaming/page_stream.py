@@ -4,8 +4,9 @@ Fetch-log rows arrive in any order, repeated, and pages are fetched again later.
 Each micro-batch (``foreachBatch``) keeps, per page, the latest usable fetch seen
 so far; when a batch brings a newer fetch of a page, the records of the old
 fetch are taken back and those of the new one applied. Only the keys those
-records touch are recomputed, so a batch costs in proportion to what it brings,
-not to the tables.
+records touch are recomputed. The connection stream keeps its tables in key buckets
+with change files on top (:mod:`peerlens.sinks.keyed_table`), so a batch writes what
+it changes and no more; every ``COMPACT_AFTER`` batches the changes are folded in.
 
 State is a set of tables versioned by batch id in a shared folder: batch ``b``
 reads the last committed batch before it and publishes its own tables, then a
@@ -17,6 +18,7 @@ and the final tables do not depend on how the stream was cut into batches.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,11 +30,14 @@ from ..functions import json_fields as J
 from ..operators import marts
 from ..plans import loads
 from ..plans.refresh import LOAD_ORDER, needed_for, ntz_literal, run_load, write_concurrently
-from ..sinks.tables import TableStore, exists
+from ..sinks.keyed_table import KeyedTable
+from ..sinks.tables import TableStore, exists, read_text, write_text
 from ..sources.api_pages import _parsed
 from ..tables import RawTables
 
 _COMMITTED = "_COMMITTED"
+_TABLES = "tables.json"
+COMPACT_AFTER = 20
 
 
 def api_page_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,39 +79,26 @@ def _records_of(pages: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class PageDelta:
-    """What a batch changes: the new page and record state, and the records taken back and added."""
-
-    pages: DataFrame
-    records: DataFrame
-    removed: DataFrame
-    added: DataFrame
-    changed: DataFrame
-
-
-def apply_page_batch(
-    batch_rows: DataFrame, pages: DataFrame, records: DataFrame, endpoints: list[str] | None
-) -> PageDelta:
-    """Fold one batch of fetch-log rows into the per-page state.
+def changed_pages(batch_rows: DataFrame, pages: DataFrame, endpoints: list[str] | None) -> DataFrame:
+    """Pages for which a batch of fetch-log rows has a later fetch (or an equally late one with a larger id).
 
     ``pages`` holds the winning fetch (endpoint, skip, fetched_at, fetch_id) of every
-    page seen so far and ``records`` the records of those fetches. A page changes
-    when the batch has a fetch that is later (or equally late with a larger id).
+    page seen so far. The new winners come with their ``body``.
     """
     incoming = _best_in_batch(batch_rows, endpoints)
     current = pages.select("endpoint", "skip", F.col("fetched_at").alias("c_at"), F.col("fetch_id").alias("c_id"))
     compared = incoming.join(current, ["endpoint", "skip"], "left")
     newer = F.col("c_at").isNull() | (F.struct("fetched_at", "fetch_id") > F.struct("c_at", "c_id"))
-    changed = compared.filter(newer).select("endpoint", "skip", "fetched_at", "fetch_id", "body")
-    changed_keys = changed.select("endpoint", "skip")
-    new_pages = pages.join(changed_keys, ["endpoint", "skip"], "left_anti").unionByName(
-        changed.select("endpoint", "skip", "fetched_at", "fetch_id")
-    )
-    removed = records.join(changed_keys, ["endpoint", "skip"], "left_semi")
-    added = _records_of(changed)
-    new_records = records.join(changed_keys, ["endpoint", "skip"], "left_anti").unionByName(added)
-    return PageDelta(new_pages, new_records, removed, added, changed_keys)
+    return compared.filter(newer).select("endpoint", "skip", "fetched_at", "fetch_id", "body")
+
+
+def apply_page_batch(batch_rows: DataFrame, pages: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold one batch of fetch-log rows into the winning fetches of all pages and their records."""
+    changed = changed_pages(batch_rows, pages, None)
+    keys = changed.select("endpoint", "skip")
+    kept = pages.join(keys, ["endpoint", "skip"], "left_anti")
+    new_pages = kept.unionByName(changed.select("endpoint", "skip", "fetched_at", "fetch_id"))
+    return new_pages, records.join(keys, ["endpoint", "skip"], "left_anti").unionByName(_records_of(changed))
 
 
 def _empty_pages(spark: SparkSession) -> DataFrame:
@@ -171,6 +163,26 @@ class BatchState:
             seed.commit(0)
         return seed.store(0)
 
+    def save_tables(self, batch_id: int, tables: dict[str, KeyedTable]) -> None:
+        text = json.dumps({name: table.to_json() for name, table in tables.items()})
+        write_text(self.spark, f"{self._batch_root(batch_id)}/{_TABLES}", text)
+
+    def tables(self, batch_id: int) -> dict[str, KeyedTable]:
+        """The keyed tables as of a committed batch."""
+        text = read_text(self.spark, f"{self._batch_root(batch_id)}/{_TABLES}")
+        return {name: KeyedTable.from_json(table) for name, table in json.loads(text).items()}
+
+    def tables_before(self, batch_id: int, create: Callable[[str], dict[str, KeyedTable]]) -> dict[str, KeyedTable]:
+        """The keyed tables before ``batch_id``; ``create`` makes the first ones under a folder."""
+        before = self.last_committed_before(batch_id)
+        if before is not None:
+            return self.tables(before)
+        seed = BatchState(self.spark, f"{self.root}/seed")
+        if not seed.committed(0):
+            seed.save_tables(0, create(f"{self.root}/tables"))
+            seed.commit(0)
+        return seed.tables(0)
+
     def committed_ids(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.root)
@@ -224,66 +236,56 @@ class ConnectionStreamConfig:
     mart_lans: DataFrame | None = None
 
 
-def _touched_ids(delta: PageDelta) -> DataFrame:
-    ids = delta.removed.select("endpoint", "record_id").unionByName(delta.added.select("endpoint", "record_id"))
-    return ids.filter((F.col("endpoint") == "netixlan") & F.col("record_id").isNotNull()).select(
-        F.col("record_id").alias("netixlan_id")
-    ).distinct()
-
-
 def connection_batch_function(state: BatchState, cfg: ConnectionStreamConfig, with_mart: bool = False) -> Callable:
     """The ``foreachBatch`` function that keeps the connection table (and optionally the exchange mart) current."""
     spark = state.spark
     ts = ntz_literal(cfg.load_ts)
-
-    def initial(store: TableStore) -> None:
-        seed = [
-            ("pages", _empty_pages(spark)),
-            ("records", _empty_records(spark)),
-            ("rejects", _empty_rejects(spark)),
-            ("connections", cfg.stored_connections),
-        ]
+    page = ["endpoint", "skip"]
+
+    def create(folder: str) -> dict[str, KeyedTable]:
+        tables = {
+            "pages": KeyedTable.create(_empty_pages(spark), f"{folder}/pages", page),
+            "records": KeyedTable.create(_empty_records(spark), f"{folder}/records", page),
+            "rejects": KeyedTable.create(_empty_rejects(spark), f"{folder}/rejects", page),
+            "connections": KeyedTable.create(cfg.stored_connections, f"{folder}/connections", ["netixlan_id"]),
+        }
         if with_mart:
-            seed.append(("mart", marts.mart_ix_traffic_linked(cfg.internet_exchanges, cfg.mart_lans, cfg.stored_connections)))
-        write_concurrently(store, seed)
+            mart = marts.mart_ix_traffic_linked(cfg.internet_exchanges, cfg.mart_lans, cfg.stored_connections)
+            tables["mart"] = KeyedTable.create(mart.select(*marts.IX_MART_COLUMNS), f"{folder}/mart", ["ix_id"])
+        return tables
 
     def process(batch_rows: DataFrame, batch_id: int) -> None:
         if state.committed(batch_id):
             return
-        prev = state.previous(batch_id, initial)
-        delta = apply_page_batch(batch_rows, prev.read("pages"), prev.read("records"), ["netixlan"])
-        out = state.store(batch_id)
-        kept_rejects = prev.read("rejects").join(delta.changed, ["endpoint", "skip"], "left_anti")
-        write_concurrently(
-            out,
-            [
-                ("pages", delta.pages),
-                ("records", delta.records),
-                ("rejects", kept_rejects.unionByName(_connection_rejects(delta.added, cfg.networks, cfg.ix_lans))),
-                ("touched", _touched_ids(delta)),
-            ],
-        )
-        records, touched = out.read("records"), out.read("touched")
-        old_table = prev.read("connections")
+        tables = state.tables_before(batch_id, create)
+        if len(tables["pages"].changes) >= COMPACT_AFTER:
+            tables = {name: table.compacted(spark) for name, table in tables.items()}
+        old = {name: table.read(spark) for name, table in tables.items()}
+        work = state.store(batch_id)
+
+        changed = work.write("changed", changed_pages(batch_rows, old["pages"], ["netixlan"]))
+        added = work.write("added", _records_of(changed))
+        removed = old["records"].join(changed.select(page), page, "left_semi")
+        ids = removed.select("record_id").unionByName(added.select("record_id")).where("record_id is not null")
+        touched = work.write("touched", ids.select(F.col("record_id").alias("netixlan_id")).distinct())
+
+        tables["pages"] = tables["pages"].changed(changed, changed)
+        tables["records"] = tables["records"].changed(changed, added)
+        tables["rejects"] = tables["rejects"].changed(changed, _connection_rejects(added, cfg.networks, cfg.ix_lans))
+        records = tables["records"].read(spark)
         fresh = _connection_rows_for(touched, records, cfg.stored_connections, cfg.networks, cfg.ix_lans, ts)
-        table = old_table.join(touched, "netixlan_id", "left_anti").unionByName(fresh)
-        new_table = out.write("connections", table)
+        tables["connections"] = tables["connections"].changed(touched, fresh)
+
         if with_mart:
-            lans = cfg.mart_lans.select("ixlan_id", "ix_id")
-            moved_lans = (
-                old_table.join(touched, "netixlan_id", "left_semi").select("ixlan_id")
-                .unionByName(fresh.select("ixlan_id"))
-                .distinct()
-            )
-            affected_ix = lans.join(moved_lans, "ixlan_id", "left_semi").select("ix_id").distinct()
-            ix_sub = cfg.internet_exchanges.join(affected_ix, "ix_id", "left_semi")
-            lan_sub = cfg.mart_lans.join(affected_ix, "ix_id", "left_semi")
-            conn_sub = new_table.join(lan_sub.select("ixlan_id"), "ixlan_id", "left_semi")
-            recomputed = marts.mart_ix_traffic_linked(ix_sub, lan_sub, conn_sub)
-            mart = prev.read("mart").join(affected_ix, "ix_id", "left_anti").unionByName(
-                recomputed.select(*marts.IX_MART_COLUMNS)
+            connections = tables["connections"].read(spark)
+            lans = [c.join(touched, "netixlan_id", "left_semi").select("ixlan_id") for c in (old["connections"], connections)]
+            moved = cfg.mart_lans.join(lans[0].unionByName(lans[1]).distinct(), "ixlan_id", "left_semi").select("ix_id").distinct()
+            own_lans = cfg.mart_lans.join(moved, "ix_id", "left_semi")
+            recomputed = marts.mart_ix_traffic_linked(
+                cfg.internet_exchanges.join(moved, "ix_id", "left_semi"), own_lans, connections.join(own_lans, "ixlan_id", "left_semi")
             )
-            out.write("mart", mart)
+            tables["mart"] = tables["mart"].changed(moved, recomputed)
+        state.save_tables(batch_id, tables)
         state.commit(batch_id)
 
     return process
@@ -305,6 +307,8 @@ def final_table(state: BatchState, name: str, fallback: DataFrame) -> DataFrame:
     last = state.latest()
     if last is None:
         return fallback
+    if exists(state.spark, state.store(last).path(_TABLES)):
+        return state.tables(last)[name].read(state.spark)
     return state.store(last).read(name)
 
 
@@ -328,9 +332,9 @@ def reject_counts_batch_function(state: BatchState, stored: RawTables, load_ts:
         if state.committed(batch_id):
             return
         prev = state.previous(batch_id, seed)
-        delta = apply_page_batch(batch_rows, prev.read("pages"), prev.read("records"), None)
+        pages, records = apply_page_batch(batch_rows, prev.read("pages"), prev.read("records"))
         out = state.store(batch_id)
-        write_concurrently(out, [("pages", delta.pages), ("records", delta.records)])
+        write_concurrently(out, [("pages", pages), ("records", records)])
         current = out.read("records")
         new: dict[str, DataFrame] = {}
         rejects = []
