@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas
-from .operators import approx, capacity, graph, marts, membership, pairs, quality, reports, staging
-from .plans import load_reports, models, refresh
+from .operators import approx, capacity, graph, marts, membership, pairs, profiles, quality, reports, staging
+from .plans import load_reports, models, refresh, refresh_reports
 from .sinks.tables import TableStore
 from .sources import api_pages
 from .streaming import page_stream
@@ -283,6 +283,19 @@ def facilities_behind_top_exchanges(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def network_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Network documents, also written as one line of JSON each."""
+    documents = profiles.network_profiles(_raw(spark, folder))
+    store = TableStore(spark, new_run_folder(spark, "profiles"))
+    documents = store.write("network_profiles", documents)
+    documents.write.option("ignoreNullFields", "false").json(store.path("network_profiles_json"))
+    return documents
+
+
+def city_hubs(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.city_hubs(_raw(spark, folder))
+
+
 def shared_exchange_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.shared_exchange_pairs(membership_of(_raw(spark, folder)))
 
@@ -442,6 +455,16 @@ def close_down_ports(spark: SparkSession, folder: str) -> DataFrame:
     return closed
 
 
+def refresh_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    loaded, _, stored = _refresh_run(spark, folder, keep_reports=False)
+    return refresh_reports.change_feed(stored.as_dict(), loaded.tables)
+
+
+def refresh_health(spark: SparkSession, folder: str) -> DataFrame:
+    loaded, _, _ = _refresh_run(spark, folder)
+    return refresh_reports.refresh_health(read_api_log(spark, folder), load_reports.quarantine_bad_records(loaded.rejects))
+
+
 def refresh_all(
     spark: SparkSession, folder: str, namespace: str = "analytics", run_folder: str | None = None
 ) -> DataFrame:

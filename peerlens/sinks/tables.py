@@ -44,6 +44,12 @@ def read_text(spark: SparkSession, path: str) -> str:
     return spark.read.text(path, wholetext=True).first()[0]
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     """Paths of the committed versions of a table, oldest first."""
     fs, jpath = _fs(spark, table_path)
