@@ -5,13 +5,13 @@ Materialising that network-to-network graph would square the member list of ever
 LAN, and one LAN carries about a tenth of all ports. Both jobs therefore walk the
 bipartite graph of networks and LANs instead: one network-to-network hop is a hop
 to a LAN and back. Each iteration is two joins and two grouped minimums over the
-edge list; the loop runs on the driver, one step per graph hop, and the working
-state is checkpointed so that lineage stays short and a lost executor only
-recomputes the current step.
+edge list; the loop runs on the driver, and the working state is checkpointed so that
+lineage stays short and a lost executor only recomputes the current step.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -43,20 +43,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every network of the bipartite edge list with the smallest network id of its component.
 
     Min-label propagation: a LAN takes the smallest label of its networks, a network
-    the smallest label of its LANs. Labels only decrease, so the loop ends when no
-    network label changes; it needs about one step per hop of the graph's diameter.
+    the smallest label of its LANs, and then the label of the network that its label
+    names. The second step doubles the reach of a label, so long chains of LANs need
+    few rounds. Labels only decrease; the loop ends when none changes.
     """
     edges = _cut(edges)
     labels = _cut(edges.select("net_id").distinct().withColumn("label", F.col("net_id")))
     while True:
         lan_labels = edges.join(labels, "net_id").groupBy("ixlan_id").agg(F.min("label").alias("lan_label"))
         proposed = edges.join(lan_labels, "ixlan_id").groupBy("net_id").agg(F.min("lan_label").alias("proposed"))
+        lowered = _cut(
+            labels.join(proposed, "net_id", "left").select("net_id", F.col("label").alias("before"), F.least("label", "proposed").alias("label"))
+        )
+        named = lowered.select(F.col("net_id").alias("label"), F.col("label").alias("label_of_label"))
         updated = _cut(
-            labels.join(proposed, "net_id", "left").select(
-                "net_id",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed"),
-            )
+            lowered.join(named, "label", "left")
+            .select("net_id", "before", F.least("label", "label_of_label").alias("label"))
+            .withColumn("changed", F.col("label") < F.col("before"))
         )
         changed = updated.filter("changed").limit(1).count()
         labels = updated.select("net_id", "label")
@@ -97,29 +100,21 @@ def hop_distances(edges: DataFrame, source: DataFrame) -> DataFrame:
 
     Each round moves the frontier to its LANs not yet seen and from there to
     networks not yet reached; the distance of a network is the round that first
-    reaches it. Visited state lives in checkpointed frames, never on the driver.
+    reaches it. A round writes only what it adds.
     """
     edges = _cut(edges)
-    reached = _cut(source.select("net_id", F.lit(0).alias("hops")))
-    frontier = reached.select("net_id")
-    seen_lans = None
+    reached = [_cut(source.select("net_id", F.lit(0).alias("hops")))]
+    seen_lans: list[DataFrame] = []
     for hop in count(1):
-        lans = edges.join(frontier, "net_id", "left_semi").select("ixlan_id").distinct()
-        if seen_lans is not None:
-            lans = lans.join(seen_lans, "ixlan_id", "left_anti")
-        lans = _cut(lans)
-        seen_lans = lans if seen_lans is None else _cut(seen_lans.unionByName(lans))
-        nxt = (
-            edges.join(lans, "ixlan_id", "left_semi")
-            .select("net_id")
-            .distinct()
-            .join(reached, "net_id", "left_anti")
-        )
-        nxt = _cut(nxt)
-        if nxt.limit(1).count() == 0:
-            return reached
-        reached = _cut(reached.unionByName(nxt.withColumn("hops", F.lit(hop))))
-        frontier = nxt
+        lans = edges.join(reached[-1], "net_id", "left_semi").select("ixlan_id").distinct()
+        if seen_lans:
+            lans = lans.join(reduce(DataFrame.unionByName, seen_lans), "ixlan_id", "left_anti")
+        seen_lans.append(_cut(lans))
+        found = edges.join(seen_lans[-1], "ixlan_id", "left_semi").select("net_id").distinct()
+        found = found.join(reduce(DataFrame.unionByName, reached), "net_id", "left_anti")
+        reached.append(_cut(found.withColumn("hops", F.lit(hop))))
+        if reached[-1].isEmpty():
+            return reduce(DataFrame.unionByName, reached)
 
 
 def network_hop_distance(
