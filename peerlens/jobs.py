@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas
-from .operators import approx, capacity, graph, marts, membership, pairs, profiles, quality, reports, staging
+from .operators import approx, capacity, expansion, graph, marts, membership, pairs, profiles, quality, reports, staging
 from .plans import load_reports, models, refresh, refresh_reports
 from .sinks.tables import TableStore
 from .sources import api_pages
@@ -300,6 +300,12 @@ def shared_exchange_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.shared_exchange_pairs(membership_of(_raw(spark, folder)))
 
 
+def facility_expansion_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    t = _raw(spark, folder)
+    links = membership.network_facility_links(t.facility_network_map, t.asset_facilities)
+    return expansion.facility_expansion_candidates(links.join(t.networks, "network_id", "left_semi"))
+
+
 def peering_partner_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.peering_partner_candidates(membership_of(_raw(spark, folder)), k=5)
 
