@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import schemas
-from .operators import approx, capacity, expansion, graph, marts, membership, pairs, profiles, quality, reports, staging
+from .operators import approx, capacity, expansion, graph, market_counts, marts, membership, pairs, profiles, quality, reports, route_servers, staging
 from .plans import load_reports, models, refresh, refresh_reports
 from .sinks.tables import TableStore
 from .sources import api_pages
@@ -50,10 +50,7 @@ def geo_mart(t: RawTables) -> DataFrame:
 
 
 def geo_mart_linked(t: RawTables) -> DataFrame:
-    return marts.mart_geographic_linked(
-        t.networks, t.organizations, t.network_ixlan_connections, t.ix_lans, t.internet_exchanges,
-        t.facility_network_map, t.asset_facilities,
-    )
+    return market_counts.market_mart(market_counts.market_keys(t))
 
 
 def facility_mart(t: RawTables) -> DataFrame:
@@ -306,6 +303,11 @@ def facility_expansion_candidates(spark: SparkSession, folder: str) -> DataFrame
     return expansion.facility_expansion_candidates(links.join(t.networks, "network_id", "left_semi"))
 
 
+def route_server_reach(spark: SparkSession, folder: str) -> DataFrame:
+    t = _raw(spark, folder)
+    return route_servers.route_server_reach(t.networks, t.network_ixlan_connections, t.ix_lans)
+
+
 def peering_partner_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.peering_partner_candidates(membership_of(_raw(spark, folder)), k=5)
 

@@ -2,106 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Cells of the table of facilities and networks that one task holds, about.
-CELLS = 20_000_000
+from .blocks import Places, compare_with_all, network_starts
 
 
-class _Block:
-    """A block of networks, and how many networks at each facility they already meet."""
+class _Newcomers:
+    """For a block of networks, how many tenants of each facility they already meet."""
 
-    def __init__(self, networks: np.ndarray, facilities: np.ndarray):
+    def __init__(self, k: int, networks: np.ndarray, facilities: np.ndarray):
+        self.k = k
         self.networks, own = np.unique(networks, return_inverse=True)
-        self.facilities = np.zeros(0, np.int64)
-        self.present = np.zeros((0, len(self.networks)), bool)
-        self.met = np.zeros((0, len(self.networks)), np.int32)
-        self.tenants = np.zeros(0, np.int64)
-        places = self._places(facilities)
-        self.present[places, own] = True
-
-    def _places(self, facilities: np.ndarray) -> np.ndarray:
-        """Rows of the given facilities; those not seen before get new ones."""
-        new = np.setdiff1d(facilities, self.facilities)
-        self.facilities = np.append(self.facilities, new)
-        self.present, self.met = (np.pad(table, ((0, len(new)), (0, 0))) for table in (self.present, self.met))
-        self.tenants = np.pad(self.tenants, (0, len(new)))
-        order = np.argsort(self.facilities)
-        return order[np.searchsorted(self.facilities, facilities, sorter=order)]
+        empty = (0, len(self.networks))
+        self.places = Places(present=np.zeros(empty, bool), met=np.zeros(empty, np.int32), tenants=np.zeros(0, np.int64))
+        at = self.places.rows(facilities)
+        self.places.tables["present"][at, own] = True
 
     def add(self, networks: np.ndarray, facilities: np.ndarray) -> None:
-        """Count other networks, sorted and each with all its facilities, wherever they are tenants."""
-        at = self._places(facilities)
-        firsts = np.flatnonzero(np.r_[True, networks[1:] != networks[:-1]])
-        meets = np.logical_or.reduceat(self.present[at], firsts)
+        at = self.places.rows(facilities)
+        tables, firsts = self.places.tables, network_starts(networks)
+        meets = np.logical_or.reduceat(tables["present"][at], firsts)
         meets = np.repeat(meets, np.diff(np.r_[firsts, len(networks)]), axis=0)
         order = np.argsort(at, kind="stable")
         places, starts, counts = np.unique(at[order], return_index=True, return_counts=True)
-        self.met[places] += np.add.reduceat(meets[order], starts, dtype=np.int32)
-        self.tenants[places] += counts
+        tables["met"][places] += np.add.reduceat(meets[order], starts, dtype=np.int32)
+        tables["tenants"][places] += counts
 
-    def best(self, k: int) -> pa.RecordBatch:
-        """The ``k`` facilities with most new networks for each network, smaller ids first among equals."""
-        order = np.argsort(self.facilities)
-        new = np.where(self.present, 0, self.tenants[:, None] - self.met)[order].T
-        ranked = np.argsort(-new, axis=1, kind="stable")[:, :k]
+    def result(self) -> pa.RecordBatch:
+        tables, order = self.places.tables, np.argsort(self.places.ids)
+        new = np.where(tables["present"], 0, tables["tenants"][:, None] - tables["met"])[order].T
+        ranked = np.argsort(-new, axis=1, kind="stable")[:, : self.k]
         new = np.take_along_axis(new, ranked, 1)
         network, rank = np.nonzero(new > 0)
-        columns = [self.networks[network], rank.astype(np.int32) + 1, self.facilities[order][ranked[network, rank]], new[network, rank]]
+        columns = [self.networks[network], rank.astype(np.int32) + 1, self.places.ids[order][ranked[network, rank]], new[network, rank]]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["network_id", "rank", "facility_id", "new_networks"])
 
 
-def _candidates(k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come by group: first those of its own networks, then those of all, by network.
-        group, block, own, rest = None, None, [], np.zeros((2, 0), np.int64)
-        for batch in batches:
-            groups, others = batch.column("group").to_numpy(), batch.column("other").to_numpy(zero_copy_only=False)
-            links = np.stack([batch.column(c).to_numpy() for c in ("network_id", "facility_id")])
-            cuts = np.flatnonzero((groups[1:] != groups[:-1]) | (others[1:] != others[:-1])) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(groups)]):
-                if a == b:
-                    continue
-                if groups[a] != group:
-                    if block:
-                        block.add(*rest)
-                        yield block.best(k)
-                    group, block, own, rest = groups[a], None, [], np.zeros((2, 0), np.int64)
-                if not others[a]:
-                    own.append(links[:, a:b])
-                    continue
-                block = block or _Block(*np.concatenate(own, 1))
-                rest = np.concatenate([rest, links[:, a:b]], 1)
-                whole = np.searchsorted(rest[0], rest[0, -1])  # the last network may go on in the next batch
-                if whole:
-                    block.add(*rest[:, :whole])
-                    rest = rest[:, whole:]
-        if block:
-            block.add(*rest)
-            yield block.best(k)
-
-    return run
-
-
 def facility_expansion_candidates(links: DataFrame, k: int = 5) -> DataFrame:
     """For each network, the ``k`` facilities where it would meet the most networks it meets nowhere yet.
 
     ``links`` has distinct pairs of ``network_id`` and ``facility_id``. Ranked by new
     networks descending, then facility id ascending; facilities without any are left
-    out. Networks are cut into blocks. Each block sees all links once, counts at every
-    facility the tenants that its networks already meet, and returns only the best, so no
-    row per network and facility is ever sent. Blocks get smaller with the number of
-    facilities, which bounds the memory of a task.
+    out. A block of networks returns only its best, so no row per network and facility
+    is ever sent.
     """
-    sizes = links.agg(F.count_distinct("network_id"), F.count_distinct("facility_id")).first()
-    blocks = -(-sizes[0] * max(sizes[1], 1) // CELLS) or 1
-    group = F.pmod(F.xxhash64("network_id"), F.lit(blocks)).cast("int")
-    own = links.select(group.alias("group"), F.lit(False).alias("other"), "network_id", "facility_id")
-    every = links.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("group"), F.lit(True).alias("other"), "network_id", "facility_id")
-    placed = own.unionByName(every).repartition("group").sortWithinPartitions("group", "other", "network_id")
-    return placed.mapInArrow(_candidates(k), "network_id long, rank int, facility_id long, new_networks long")
+    pairs = links.select("network_id", "facility_id")
+    return compare_with_all(pairs, partial(_Newcomers, k), "network_id long, rank int, facility_id long, new_networks long")

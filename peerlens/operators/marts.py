@@ -209,15 +209,15 @@ GEO_MART_COLUMNS = [
 ]
 
 
-def kept_network_markets(networks: DataFrame, organizations: DataFrame, connections: DataFrame) -> DataFrame:
-    """Networks kept by the market marts, with their market and connection rollup.
+def kept_network_markets(networks: DataFrame, organizations: DataFrame, connections: DataFrame, **more: Column) -> DataFrame:
+    """Networks kept by the market marts, with their market and connection rollup (and ``more`` aggregates by name).
 
     Market = the network's cleaned country and its owner's cleaned region
     (``Unknown`` without owner). Networks whose connections are all down are dropped.
     """
     nets = stg_networks(networks).select("network_id", "org_id", "clean_country")
     owners = _owners(organizations).select("owner_id", "org_region")
-    roll = rollups.network_rollup(connections)
+    roll = rollups.network_rollup(connections, **more)
     return (
         nets.join(owners, nets.org_id == owners.owner_id, "left")
         .join(roll, nets.network_id == roll.net_id, "left")
@@ -231,6 +231,7 @@ def kept_network_markets(networks: DataFrame, organizations: DataFrame, connecti
             "live_bandwidth",
             "rs_connections",
             "dual_stack",
+            *more,
         )
     )
 
@@ -298,62 +299,6 @@ def mart_geographic_analytics(
     return totals.select(*market_columns())
 
 
-def mart_geographic_linked(
-    networks: DataFrame,
-    organizations: DataFrame,
-    connections: DataFrame,
-    ix_lans: DataFrame,
-    internet_exchanges: DataFrame,
-    facility_network_map: DataFrame,
-    asset_facilities: DataFrame,
-) -> DataFrame:
-    """Corrected market mart: exchanges through the LANs of live connections, facilities through the map.
-
-    The exchange and facility branches are counted apart from the connection
-    measures and joined back on the market, so counting facilities never multiplies
-    a connection.
-    """
-    kept = kept_network_markets(networks, organizations, connections)
-    markets = kept.select("network_id", "country", "region")
-
-    lans = ix_lans.select("ixlan_id", "ix_id")
-    ix_ids = internet_exchanges.select("ix_id").filter(F.col("ix_id").isNotNull()).distinct()
-    live_lan_members = (
-        connections.filter(F.col("operational") == F.lit(True)).select("net_id", "ixlan_id").distinct()
-    )
-    network_exchanges = (
-        live_lan_members.join(lans, "ixlan_id", "inner")
-        .join(ix_ids, "ix_id", "left_semi")
-        .select("net_id", "ix_id")
-        .distinct()
-    )
-    ix_counts = (
-        network_exchanges.join(markets, network_exchanges.net_id == markets.network_id, "inner")
-        .select("country", "region", "ix_id")
-        .distinct()
-        .groupBy("country", "region")
-        .agg(F.count(F.lit(1)).alias("total_ixs"))
-    )
-
-    fac_ids = asset_facilities.select("facility_id").filter(F.col("facility_id").isNotNull()).distinct()
-    network_facilities = (
-        facility_network_map.select("facility_id", F.col("network_id").alias("tenant_id"))
-        .join(fac_ids, "facility_id", "left_semi")
-        .distinct()
-    )
-    fac_counts = (
-        network_facilities.join(markets, network_facilities.tenant_id == markets.network_id, "inner")
-        .select("country", "region", "facility_id")
-        .distinct()
-        .groupBy("country", "region")
-        .agg(F.count(F.lit(1)).alias("total_facilities"))
-    )
-
-    totals = _market_totals(kept, [])
-    joined = totals.join(ix_counts, ["country", "region"], "left").join(fac_counts, ["country", "region"], "left")
-    return joined.select(*market_columns())
-
-
 # ---------------------------------------------------------------------------
 # Facility mart
 # ---------------------------------------------------------------------------

@@ -43,8 +43,8 @@ def live_measures(live: Column) -> list[Column]:
     ]
 
 
-def network_rollup(connections: DataFrame) -> DataFrame:
-    """One row per ``net_id``: all connections, live measures and live LAN count.
+def network_rollup(connections: DataFrame, **more: Column) -> DataFrame:
+    """One row per ``net_id``: all connections, live measures, live LAN count and ``more`` aggregates by name.
 
     ``all_connections`` counts every connection whatever its state, which tells a
     network with no connection (no row here) from one whose connections are all down.
@@ -54,6 +54,7 @@ def network_rollup(connections: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("all_connections"),
         F.count_distinct(F.when(live, F.col("ixlan_id"))).alias("live_lans"),
         *live_measures(live),
+        *[value.alias(name) for name, value in more.items()],
     )
 
 

@@ -1,4 +1,4 @@
-"""Facilities worth entering, against plain sets."""
+"""Jobs that compare every network with all others, against plain sets."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ import pytest
 
 from conftest import data_dir
 from peerlens import jobs
-from peerlens.operators import expansion
+from peerlens.operators import blocks, expansion
 
 
-@pytest.mark.parametrize("name, cells", [("sf0.01", expansion.CELLS), ("sf0.01", 9_000), ("odd", 2_000)])
+@pytest.mark.parametrize("name, cells", [("sf0.01", blocks.CELLS), ("sf0.01", 9_000), ("odd", 2_000)])
 def test_equals_plain_sets(spark, monkeypatch, name, cells):
-    monkeypatch.setattr(expansion, "CELLS", cells)
+    monkeypatch.setattr(blocks, "CELLS", cells)
     folder = f"{data_dir()}/{name}"
     networks = set(pd.read_parquet(f"{folder}/networks.parquet")["network_id"])
     facilities = set(pd.read_parquet(f"{folder}/asset_facilities.parquet")["facility_id"])
@@ -34,3 +34,24 @@ def test_equals_plain_sets(spark, monkeypatch, name, cells):
 def test_no_links(spark):
     links = spark.createDataFrame([], "network_id long, facility_id long")
     assert expansion.facility_expansion_candidates(links).count() == 0
+
+
+@pytest.mark.parametrize("name, cells", [("sf0.01", blocks.CELLS), ("sf0.001", 300), ("odd", 2_000)])
+def test_route_server_reach(spark, monkeypatch, name, cells):
+    monkeypatch.setattr(blocks, "CELLS", cells)
+    folder = f"{data_dir()}/{name}"
+    networks = set(pd.read_parquet(f"{folder}/networks.parquet")["network_id"])
+    lans = set(pd.read_parquet(f"{folder}/ix_lans.parquet")["ixlan_id"])
+    ports = pd.read_parquet(f"{folder}/network_ixlan_connections.parquet")
+    ports = ports[ports["operational"].eq(True) & ports["net_id"].isin(networks) & ports["ixlan_id"].isin(lans)]
+    served = ports[ports["is_rs_peer"].eq(True)]
+    found = {r[0]: tuple(r)[1:] for r in jobs.route_server_reach(spark, folder).collect()}
+    at, rs_at = (p.groupby("net_id")["ixlan_id"].agg(set).to_dict() for p in (ports, served))
+    on, rs_on = (p.groupby("ixlan_id")["net_id"].agg(set).to_dict() for p in (ports, served))
+    expected = {}
+    for network, own in at.items():
+        rs_own = rs_at.get(network, set())
+        met = set().union(*(on[lan] for lan in own)) - {network}
+        reached = set().union(*(rs_on[lan] for lan in rs_own)) - {network}
+        expected[network] = (len(own), len(rs_own), len(reached), len(met - reached))
+    assert found == expected

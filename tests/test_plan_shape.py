@@ -41,3 +41,15 @@ def test_scans_read_only_needed_columns(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<net_id:bigint,ixlan_id:bigint,speed:int,operational:boolean>" in plan
     assert "notes" not in plan and "ipaddr" not in plan
+
+
+@pytest.mark.parametrize("name", ["ix_mart_linked", "geo_mart_linked", "network_mart", "facility_mart"])
+def test_marts_scan_connections_once(spark, name):
+    df = getattr(jobs, name)(read_raw_tables(spark, f"{data_dir()}/sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("/network_ixlan_connections.parquet") == 1
+
+
+def test_view_scans_connections_once(spark):
+    df = jobs.view_ix_traffic_summary(spark, f"{data_dir()}/sf0.001")
+    assert df._jdf.queryExecution().executedPlan().toString().count("/network_ixlan_connections.parquet") == 1
