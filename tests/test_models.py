@@ -36,6 +36,6 @@ def test_previews_show_the_first_rows_of_the_marts(spark):
     networks = jobs.mart_network_peering_summary(spark, folder).orderBy("network_id").limit(5).collect()
     columns = ("network_name", "total_peering_connections", "peering_tier")
     assert [tuple(row.get(c) for c in columns) for row in shown.pop("network_columns")] == [tuple(r[c] for c in columns) for r in networks]
-    assert len(shown) == len(MART_NAMES) and all(len(rows) == 3 for rows in shown.values())
+    assert {name: len(rows) for name, rows in shown.items()} == {name: min(3, getattr(jobs, name)(spark, folder).count()) for name in MART_NAMES}
     facilities = jobs.mart_facility_analytics(spark, folder).orderBy("facility_id").limit(3).collect()
-    assert [r.facility_name for r in facilities] in [[row.get("facility_name") for row in rows] for rows in shown.values()]
+    assert [row["facility_name"] for row in shown["mart_facility_analytics"]] == [r.facility_name for r in facilities]
