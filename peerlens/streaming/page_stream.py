@@ -4,7 +4,7 @@ Fetch-log rows arrive in any order, repeated, and pages are fetched again later.
 Each micro-batch (``foreachBatch``) keeps, per page, the latest usable fetch seen
 so far; when a batch brings a newer fetch of a page, the records of the old
 fetch are taken back and those of the new one applied. Only the keys those
-records touch are recomputed. The connection stream keeps its tables in key buckets
+records touch are recomputed. The streams keep their tables in key buckets
 with change files on top (:mod:`peerlens.sinks.keyed_table`), so a batch writes what
 it changes and no more; every ``COMPACT_AFTER`` batches the changes are folded in.
 
@@ -29,14 +29,14 @@ from .. import schemas
 from ..functions import json_fields as J
 from ..operators import marts
 from ..plans import loads
-from ..plans.refresh import LOAD_ORDER, needed_for, ntz_literal, run_load, write_concurrently
+from ..plans.refresh import ENDPOINT_OF, LOAD_ORDER, PARENTS, ntz_literal, run_load, write_concurrently
 from ..sinks.keyed_table import KeyedTable
 from ..sinks.tables import TableStore, exists, read_text, write_text
 from ..sources.api_pages import _parsed
 from ..tables import RawTables
 
 _COMMITTED = "_COMMITTED"
-_TABLES = "tables.json"
+_TABLES, _OUTCOMES = "tables.json", "outcomes.json"
 COMPACT_AFTER = 20
 
 
@@ -92,15 +92,6 @@ def changed_pages(batch_rows: DataFrame, pages: DataFrame, endpoints: list[str]
     return compared.filter(newer).select("endpoint", "skip", "fetched_at", "fetch_id", "body")
 
 
-def apply_page_batch(batch_rows: DataFrame, pages: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold one batch of fetch-log rows into the winning fetches of all pages and their records."""
-    changed = changed_pages(batch_rows, pages, None)
-    keys = changed.select("endpoint", "skip")
-    kept = pages.join(keys, ["endpoint", "skip"], "left_anti")
-    new_pages = kept.unionByName(changed.select("endpoint", "skip", "fetched_at", "fetch_id"))
-    return new_pages, records.join(keys, ["endpoint", "skip"], "left_anti").unionByName(_records_of(changed))
-
-
 def _empty_pages(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [], "endpoint string, skip bigint, fetched_at timestamp_ntz, fetch_id bigint"
@@ -152,17 +143,6 @@ class BatchState:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         fs.create(path, True).close()
 
-    def previous(self, batch_id: int, build_seed: Callable[[TableStore], None]) -> TableStore:
-        """State before ``batch_id``: the last committed batch, or the seed state made by ``build_seed``."""
-        before = self.last_committed_before(batch_id)
-        if before is not None:
-            return self.store(before)
-        seed = BatchState(self.spark, f"{self.root}/seed")
-        if not seed.committed(0):
-            build_seed(seed.store(0))
-            seed.commit(0)
-        return seed.store(0)
-
     def save_tables(self, batch_id: int, tables: dict[str, KeyedTable]) -> None:
         text = json.dumps({name: table.to_json() for name, table in tables.items()})
         write_text(self.spark, f"{self._batch_root(batch_id)}/{_TABLES}", text)
@@ -307,9 +287,8 @@ def final_table(state: BatchState, name: str, fallback: DataFrame) -> DataFrame:
     last = state.latest()
     if last is None:
         return fallback
-    if exists(state.spark, state.store(last).path(_TABLES)):
-        return state.tables(last)[name].read(state.spark)
-    return state.store(last).read(name)
+    tables = state.tables(last)
+    return tables[name].read(state.spark) if name in tables else state.store(last).read(name)
 
 
 # --- refusal counts --------------------------------------------------------------------------
@@ -318,37 +297,50 @@ def final_table(state: BatchState, name: str, fallback: DataFrame) -> DataFrame:
 def reject_counts_batch_function(state: BatchState, stored: RawTables, load_ts: dt.datetime) -> Callable:
     """The ``foreachBatch`` function that keeps refusal counts per endpoint and reason current.
 
-    Page state is updated incrementally; refusals are then decided over the current
-    records with the load rules, because a refusal can depend on other records
-    (parents loaded in the same refresh, ASNs taken by earlier winners).
+    A refusal can depend on other records of the same refresh: parents loaded with it,
+    ASNs taken by earlier winners. So the load rules decide over all current records of
+    an endpoint, but only for endpoints of which the batch changes a page, and for those
+    whose parents were loaded anew. The outcome of all others stays as it was.
     """
     spark = state.spark
     ts = ntz_literal(load_ts)
+    page = ["endpoint", "skip"]
 
-    def seed(store: TableStore) -> None:
-        write_concurrently(store, [("pages", _empty_pages(spark)), ("records", _empty_records(spark))])
+    def create(folder: str) -> dict[str, KeyedTable]:
+        return {
+            "pages": KeyedTable.create(_empty_pages(spark), f"{folder}/pages", page),
+            "records": KeyedTable.create(_empty_records(spark), f"{folder}/records", page),
+        }
 
     def process(batch_rows: DataFrame, batch_id: int) -> None:
         if state.committed(batch_id):
             return
-        prev = state.previous(batch_id, seed)
-        pages, records = apply_page_batch(batch_rows, prev.read("pages"), prev.read("records"))
-        out = state.store(batch_id)
-        write_concurrently(out, [("pages", pages), ("records", records)])
-        current = out.read("records")
+        before = state.last_committed_before(batch_id)
+        # Where the new table and the refusal counts of each load are.
+        outcomes = {} if before is None else json.loads(read_text(spark, state.store(before).path(_OUTCOMES)))
+        tables = state.tables_before(batch_id, create)
+        if len(tables["pages"].changes) >= COMPACT_AFTER:
+            tables = {name: table.compacted(spark) for name, table in tables.items()}
+        work = state.store(batch_id)
+        changed = work.write("changed", changed_pages(batch_rows, tables["pages"].read(spark), None))
+        tables["pages"] = tables["pages"].changed(changed, changed)
+        tables["records"] = tables["records"].changed(changed, _records_of(changed))
+
+        records = tables["records"].read(spark)
+        due = {r["endpoint"] for r in changed.select("endpoint").distinct().collect()}
         new: dict[str, DataFrame] = {}
-        rejects = []
-        for name in needed_for(list(LOAD_ORDER)):
-            result = run_load(name, current, stored, new, ts)
-            new[name] = out.write(f"new_{name}", result.table)
-            rejects.append(result.rejects)
-        counts = rejects[0]
-        for part in rejects[1:]:
-            counts = counts.unionByName(part)
-        out.write(
-            "reject_counts",
-            counts.groupBy("endpoint", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("records")),
-        )
+        redone: set[str] = set()
+        for name in LOAD_ORDER:
+            if name not in outcomes or ENDPOINT_OF[name] in due or redone & set(PARENTS[name]):
+                result = run_load(name, records, stored, new, ts)
+                counts = result.rejects.groupBy("endpoint", "reason").agg(F.count("*").alias("records"))
+                write_concurrently(work, [(f"new_{name}", result.table), (f"refused_{name}", counts)])
+                outcomes[name] = [work.location(f"new_{name}"), work.location(f"refused_{name}")]
+                redone.add(name)
+            new[name] = spark.read.parquet(outcomes[name][0])
+        work.write("reject_counts", spark.read.parquet(*[refused for _, refused in outcomes.values()]))
+        write_text(spark, work.path(_OUTCOMES), json.dumps(outcomes))
+        state.save_tables(batch_id, tables)
         state.commit(batch_id)
 
     return process

@@ -10,7 +10,7 @@ import pytest
 from conftest import assert_same_rows, data_dir
 from peerlens import jobs
 from peerlens.operators import marts
-from peerlens.plans import load_reports
+from peerlens.plans import load_reports, refresh
 from peerlens.streaming import page_stream
 from peerlens.tables import new_run_folder
 
@@ -88,6 +88,17 @@ def test_reject_count_stream_equals_quarantine(spark, folder, shuffled_parts):
     assert_same_rows(got, expected[["endpoint", "reason", "records"]])
 
 
+def test_a_page_reruns_only_the_loads_that_depend_on_it(spark, folder):
+    stored, load_ts, _ = jobs._stream_inputs(spark, folder, new_run_folder(spark, "stream-test"))
+    pages = pd.read_parquet(f"{folder}/api_pages.parquet")
+    last = pages[(pages["endpoint"] == "ixlan") & (pages["http_status"] == 200)].iloc[[-1]]
+    incoming, state_root = tempfile.mkdtemp(prefix="pages-in-"), tempfile.mkdtemp(prefix="stream-state-")
+    _write_parts(None, incoming, 0, [pages.drop(last.index), last.assign(fetch_id=10**9, fetched_at=pages["fetched_at"].max())])
+    state = _stream(spark, incoming, state_root, lambda st: page_stream.reject_counts_batch_function(st, stored, load_ts))
+    loaded = [{name for name in refresh.LOAD_ORDER if state.store(batch).has(f"new_{name}")} for batch in (0, 1)]
+    assert loaded == [set(refresh.LOAD_ORDER), {"ix_lans", "network_ixlan_connections"}]
+
+
 def test_connection_stream_quarantine_equals_batch_rejects(spark, folder, shuffled_parts):
     stored, load_ts, parents = jobs._stream_inputs(spark, folder, new_run_folder(spark, "stream-test"))
     cfg = page_stream.ConnectionStreamConfig(
