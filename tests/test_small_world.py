@@ -13,7 +13,8 @@ import datetime as dt
 import pytest
 
 from peerlens import schemas
-from peerlens.operators import marts
+from peerlens.operators import market_counts, marts
+from peerlens.tables import RawTables
 
 TS = dt.datetime(2024, 1, 1)
 
@@ -103,13 +104,7 @@ def test_market_marts(world):
     )
     assert (stored["US"]["total_networks"], stored["US"]["total_ixs"], stored["US"]["total_facilities"]) == (1, 1, 1)
     assert (stored["Unknown"]["region"], stored["Unknown"]["total_networks"], stored["Unknown"]["total_ixs"], stored["Unknown"]["total_facilities"]) == ("Unknown", 1, 0, 0)
-    linked = _by(
-        marts.mart_geographic_linked(
-            w["networks"], w["organizations"], w["network_ixlan_connections"], w["ix_lans"], w["internet_exchanges"],
-            w["facility_network_map"], w["asset_facilities"],
-        ),
-        "country",
-    )
+    linked = _by(market_counts.market_mart(market_counts.market_keys(RawTables(**w))), "country")
     assert (linked["US"]["total_networks"], linked["US"]["total_ixs"], linked["US"]["total_facilities"]) == (1, 1, 1)
     assert (linked["Unknown"]["total_ixs"], linked["Unknown"]["total_facilities"]) == (0, 1)
 
