@@ -326,15 +326,18 @@ def load_lans(
 # --- facility links ---------------------------------------------------------------------
 
 
-def new_link_id(facility_id: Column, network_id: Column) -> Column:
-    """Id of a new facility-map row, derived from its pair: unique per pair and stable across reruns.
+def with_link_ids(pairs: DataFrame, stored: DataFrame, groups: int = 1024) -> DataFrame:
+    """New facility-map rows with an ``id`` each, above all ids of the ``stored`` rows.
 
-    Stored ids are small serial numbers; derived ids start at 2^32 and cannot meet
-    them while facility ids stay below 2^31 and network ids below 2^32.
+    ``pairs`` holds each (facility, network) once. Pairs are numbered within groups by
+    hash and the groups take turns, so ids are unique and the same in every run, however
+    large the ids of facilities and networks are, and no task numbers all pairs.
     """
-    fits = (facility_id < 2**31) & (network_id < 2**32)
-    link = F.shiftleft(facility_id.cast("bigint"), 32) + network_id.cast("bigint")
-    return F.when(fits, link).otherwise(F.raise_error(F.lit("facility or network id too large for a link id")).cast("bigint"))
+    last = stored.agg(F.greatest(F.coalesce(F.max("id"), F.lit(0)), F.lit(0)).alias("last")).scalar()
+    numbered = pairs.withColumn("__group", F.pmod(F.xxhash64("facility_id", "network_id"), F.lit(groups)))
+    order = Window.partitionBy("__group").orderBy("facility_id", "network_id")
+    turn = (F.row_number().over(order) - 1).cast("bigint")
+    return numbered.withColumn("id", last + turn * groups + F.col("__group") + 1).drop("__group")
 
 
 def load_facility_links(
@@ -372,7 +375,7 @@ def load_facility_links(
     def merge(pairs: DataFrame) -> DataFrame:
         known = stored.join(pairs.select("facility_id", "network_id"), ["facility_id", "network_id"], "left_semi")
         fresh = pairs.join(known.select("facility_id", "network_id"), ["facility_id", "network_id"], "left_anti")
-        fresh = fresh.withColumns({"id": new_link_id(F.col("facility_id"), F.col("network_id")), "created_at": load_ts})
+        fresh = with_link_ids(fresh, stored).withColumn("created_at", load_ts)
         return _with_rows(stored, fresh, schemas.FACILITY_NETWORK_MAP)
 
     return LoadResult(first.select("facility_id", "network_id", "seq"), _rejects(checked, "netfac"), merge)
