@@ -38,3 +38,8 @@ def test_each_new_link_gets_an_id_of_its_own(spark, folder):
     found = jobs.load_facility_links(spark, folder).toPandas()
     assert len(found) == 6 and found["id"].is_unique and found["id"].min() == LARGE * 4
     assert not found.duplicated(["facility_id", "network_id"]).any()
+
+
+def test_incremental_market_mart(spark, folder):
+    found = jobs.incremental_market_mart(spark, folder).select("country", "total_networks", "total_facilities").collect()
+    assert [tuple(r) for r in found] == [("US", 3, 2)]
