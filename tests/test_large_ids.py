@@ -43,3 +43,8 @@ def test_each_new_link_gets_an_id_of_its_own(spark, folder):
 def test_incremental_market_mart(spark, folder):
     found = jobs.incremental_market_mart(spark, folder).select("country", "total_networks", "total_facilities").collect()
     assert [tuple(r) for r in found] == [("US", 3, 2)]
+
+
+def test_quarantine_bad_records(spark, folder):
+    found = jobs.quarantine_bad_records(spark, folder).select("endpoint", "seq", "reason").collect()
+    assert [tuple(r) for r in found] == [("netfac", 12, "no_parent")]
