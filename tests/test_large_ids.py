@@ -48,3 +48,9 @@ def test_incremental_market_mart(spark, folder):
 def test_quarantine_bad_records(spark, folder):
     found = jobs.quarantine_bad_records(spark, folder).select("endpoint", "seq", "reason").collect()
     assert [tuple(r) for r in found] == [("netfac", 12, "no_parent")]
+
+
+def test_refresh_all(spark, folder):
+    found = jobs.refresh_all(spark, folder, namespace="large_ids").select("table_name", "row_count").collect()
+    counts = dict(map(tuple, found))
+    assert counts["facility_network_map"] == 6 and counts["networks"] == 3 and len(counts) == 11
