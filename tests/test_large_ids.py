@@ -54,3 +54,9 @@ def test_refresh_all(spark, folder):
     found = jobs.refresh_all(spark, folder, namespace="large_ids").select("table_name", "row_count").collect()
     counts = dict(map(tuple, found))
     assert counts["facility_network_map"] == 6 and counts["networks"] == 3 and len(counts) == 11
+
+
+def test_refresh_change_feed(spark, folder):
+    found = jobs.refresh_change_feed(spark, folder).select("table_name", "column_name", "change", "new_value").collect()
+    new = [(str(v), c) for f in (LARGE + 10, LARGE + 11) for n in range(3) for v, c in ((f, "facility_id"), (LARGE + n, "network_id"))]
+    assert sorted((r.new_value, r.column_name) for r in found) == sorted(new[2:])
