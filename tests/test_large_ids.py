@@ -60,3 +60,8 @@ def test_refresh_change_feed(spark, folder):
     found = jobs.refresh_change_feed(spark, folder).select("table_name", "column_name", "change", "new_value").collect()
     new = [(str(v), c) for f in (LARGE + 10, LARGE + 11) for n in range(3) for v, c in ((f, "facility_id"), (LARGE + n, "network_id"))]
     assert sorted((r.new_value, r.column_name) for r in found) == sorted(new[2:])
+
+
+def test_refresh_health(spark, folder):
+    found = jobs.refresh_health(spark, folder).select("endpoint", "records", "refused").collect()
+    assert [tuple(r) for r in found] == [("netfac", 13, 1)]
