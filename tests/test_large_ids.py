@@ -8,6 +8,8 @@ import json
 import pytest
 
 from peerlens import jobs, schemas
+from peerlens.sinks.versions import VersionedTables
+from peerlens.tables import new_run_folder
 
 TS = dt.datetime(2024, 1, 1)
 LARGE = 2**40
@@ -65,3 +67,12 @@ def test_refresh_change_feed(spark, folder):
 def test_refresh_health(spark, folder):
     found = jobs.refresh_health(spark, folder).select("endpoint", "records", "refused").collect()
     assert [tuple(r) for r in found] == [("netfac", 13, 1)]
+
+
+def test_both_versions_of_the_tables_can_be_kept(spark, folder):
+    loaded, _, stored = jobs._refresh_run(spark, folder)
+    tables = VersionedTables(spark, new_run_folder(spark, "versions"))
+    for version in (stored.as_dict(), loaded.tables):
+        tables.write("facility_network_map", version["facility_network_map"])
+    tables.clean_up()
+    assert [r.row_count for r in tables.census().collect()] == [6]
