@@ -76,3 +76,8 @@ def test_both_versions_of_the_tables_can_be_kept(spark, folder):
         tables.write("facility_network_map", version["facility_network_map"])
     tables.clean_up()
     assert [r.row_count for r in tables.census().collect()] == [6]
+
+
+def test_stream_reject_counts(spark, folder):
+    found = jobs.stream_reject_counts(spark, folder).select("endpoint", "reason", "records").collect()
+    assert [tuple(r) for r in found] == [("netfac", "no_parent", 1)]
