@@ -81,3 +81,8 @@ def test_both_versions_of_the_tables_can_be_kept(spark, folder):
 def test_stream_reject_counts(spark, folder):
     found = jobs.stream_reject_counts(spark, folder).select("endpoint", "reason", "records").collect()
     assert [tuple(r) for r in found] == [("netfac", "no_parent", 1)]
+
+
+def test_upsert_change_report(spark, folder):
+    found = jobs.upsert_change_report(spark, folder).select("table_name", "inserted", "unchanged", "rejected").collect()
+    assert ("facility_network_map", 5, 1, 1) in [tuple(r) for r in found]
