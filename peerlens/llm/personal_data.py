@@ -95,8 +95,8 @@ def _scanned(documents: DataFrame, columns: list[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     base = F.array_sort(F.concat(*[spans(text, rule, rank) for rank, rule in enumerate(RULES)]))
     rows = documents.select(F.struct(*[documents[c] for c in columns]).alias("document"), documents["text"].alias("text"))
-    found = rows.select("*", F.when(text.rlike("[0-9@]"), base).otherwise(no_spans()).alias("base"))
-    mentions = F.when(text.rlike("[0-9]"), _mentions(text, F.col("base")))
+    found = rows.select("*", base.alias("base"))
+    mentions = _mentions(text, F.col("base"))
     found = found.select("document", "base", mentions.alias("mentions"))
     return stored(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
 
