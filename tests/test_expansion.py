@@ -7,12 +7,13 @@ import pytest
 
 from conftest import data_dir
 from peerlens import jobs
-from peerlens.operators import blocks, expansion
+from peerlens.operators import blocks, expansion, route_servers
 
 
 @pytest.mark.parametrize("name, cells", [("sf0.01", blocks.CELLS), ("sf0.01", 9_000), ("odd", 2_000)])
 def test_equals_plain_sets(spark, monkeypatch, name, cells):
     monkeypatch.setattr(blocks, "CELLS", cells)
+    monkeypatch.setattr(route_servers, "_BITS", 1)
     folder = f"{data_dir()}/{name}"
     networks = set(pd.read_parquet(f"{folder}/networks.parquet")["network_id"])
     facilities = set(pd.read_parquet(f"{folder}/asset_facilities.parquet")["facility_id"])
@@ -39,6 +40,7 @@ def test_no_links(spark):
 @pytest.mark.parametrize("name, cells", [("sf0.01", blocks.CELLS), ("sf0.001", 300), ("odd", 2_000)])
 def test_route_server_reach(spark, monkeypatch, name, cells):
     monkeypatch.setattr(blocks, "CELLS", cells)
+    monkeypatch.setattr(route_servers, "_BITS", 1)
     folder = f"{data_dir()}/{name}"
     networks = set(pd.read_parquet(f"{folder}/networks.parquet")["network_id"])
     lans = set(pd.read_parquet(f"{folder}/ix_lans.parquet")["ixlan_id"])
