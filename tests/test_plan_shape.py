@@ -17,7 +17,7 @@ JOBS = [
     "exchange_outage_impact", "port_address_conflicts",
 ]
 # peering_partner_candidates is left out on purpose: it compares blocks of networks
-# with numpy in grouped pandas tasks, which is faster than shuffling network pairs.
+# with numpy inside tasks, which is faster than shuffling network pairs.
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]
 
 
@@ -53,3 +53,8 @@ def test_marts_scan_connections_once(spark, name):
 def test_view_scans_connections_once(spark):
     df = jobs.view_ix_traffic_summary(spark, f"{data_dir()}/sf0.001")
     assert df._jdf.queryExecution().executedPlan().toString().count("/network_ixlan_connections.parquet") == 1
+
+
+def test_partner_search_sends_members_as_lists(spark):
+    plan = jobs.peering_partner_candidates(spark, f"{data_dir()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list(network_id" in plan and "FlatMapGroupsInPandas" not in plan
