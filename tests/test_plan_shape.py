@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -58,3 +60,8 @@ def test_view_scans_connections_once(spark):
 def test_partner_search_sends_members_as_lists(spark):
     plan = jobs.peering_partner_candidates(spark, f"{data_dir()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "collect_list(network_id" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_exchange_pairs_are_counted_where_their_exchange_is(spark):
+    plan = jobs.shared_exchange_pairs(spark, f"{data_dir()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(ix_a" in plan and not re.search(r"hashpartitioning\(ix_a#\w+, ix_b", plan)
