@@ -58,8 +58,9 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
 
     def _write(self, rows: DataFrame, buckets) -> dict[str, list[int]]:
+        # Every task writes its own file per bucket, so that no row of a large table is shuffled.
         folder = f"{self.root}/base-{uuid.uuid4().hex}"
-        rows.withColumn(_BUCKET, self._bucket()).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(folder)
+        rows.withColumn(_BUCKET, self._bucket()).write.partitionBy(_BUCKET).parquet(folder)
         return {folder: list(buckets)}
 
     def _read(self, spark: SparkSession, buckets: list[int] | None) -> DataFrame:

@@ -57,3 +57,10 @@ def test_a_table_may_be_empty(spark):
     assert table.read(spark).count() == 0
     one = spark.createDataFrame([(1, 1, "a")], SCHEMA)
     assert table.changed(one, one).compacted(spark).read(spark).count() == 1
+
+
+def test_new_tables_are_written_without_moving_rows(spark, tmp_path):
+    rows = spark.range(1000).repartition(2)
+    table = KeyedTable.create(rows, str(tmp_path / "table"), ["id"], buckets=4)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2 * 4
+    assert sorted(r.id for r in table.read(spark).collect()) == list(range(1000))
