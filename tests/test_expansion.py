@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -13,6 +14,8 @@ from peerlens.operators import blocks, expansion, route_servers
 @pytest.mark.parametrize("name, cells", [("sf0.01", blocks.CELLS), ("sf0.01", 9_000), ("odd", 2_000)])
 def test_equals_plain_sets(spark, monkeypatch, name, cells):
     monkeypatch.setattr(blocks, "CELLS", cells)
+    monkeypatch.setattr(expansion, "LARGEST", 8 if cells == 9_000 else 64)
+    monkeypatch.setattr(expansion, "_BLOCK_NETWORKS", 150)
     monkeypatch.setattr(route_servers, "_BITS", 1)
     folder = f"{data_dir()}/{name}"
     networks = set(pd.read_parquet(f"{folder}/networks.parquet")["network_id"])
@@ -32,6 +35,32 @@ def test_equals_plain_sets(spark, monkeypatch, name, cells):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_networks_that_meet_few_others_are_not_compared_with_all(spark, monkeypatch):
+    compared = []
+
+    def compare(rows, make, *args, **more):
+        if make.func is expansion._Newcomers:
+            compared.append(rows.count())
+        return blocks.compare_with_all(rows, make, *args, **more)
+
+    monkeypatch.setattr(expansion, "compare_with_all", compare)
+    # Ten towns of three networks, which all are at the two facilities of their town.
+    links = [(10 * town + n, 2 * town + f) for town in range(10) for n in range(3) for f in range(2)]
+    found = expansion.facility_expansion_candidates(spark.createDataFrame(links, "network_id long, facility_id long")).collect()
+    assert compared == [0]
+    best = {r["facility_id"] for r in found if r["network_id"] == 10}
+    assert best == {0, 1, 4, 5, 6} and {r["new_networks"] for r in found} == {3}
+
+
+def test_tenants_are_counted_in_slices(monkeypatch):
+    monkeypatch.setattr(expansion, "_WORDS", 1)
+    block = expansion._Largest(1, np.array([1, 2, 2]), np.array([7, 7, 8]))
+    tenants = np.arange(100, 300)
+    at = np.where(tenants < 180, 7, np.where(tenants < 250, 8, 9))
+    block.add(np.ones(200, int), at, np.full(200, 5), tenants)
+    assert block.new[0].tolist() == [120, 50]
+
+
 def test_no_links(spark):
     links = spark.createDataFrame([], "network_id long, facility_id long")
     assert expansion.facility_expansion_candidates(links).count() == 0
