@@ -3,7 +3,7 @@
 Each mart is defined by a join of parents to their connections followed by a
 grouping. Written literally, that join repeats every connection once per facility
 tenant or market member; here connections are first rolled up per network (or per
-LAN and network) and only the rollups are joined, which gives the same numbers
+exchange) and only the rollups are joined, which gives the same numbers
 with far less data moved. Semantics that the literal form has are kept on purpose:
 
 * the live filter runs after the outer join, so a parent without connections stays
@@ -160,23 +160,33 @@ def mart_ix_traffic_summary(internet_exchanges: DataFrame, connections: DataFram
     return joined.select(*_ix_mart_columns("members"))
 
 
-def per_exchange(ix_lans: DataFrame, pairs: DataFrame, members: Column, measures: list[Column]) -> DataFrame:
-    """Roll (LAN, network) rows up to exchanges, through their LANs.
+def per_exchange(ix_lans: DataFrame, connections: DataFrame, live: Column, measures: list[Column]) -> DataFrame:
+    """Roll connections up to exchanges, through their LANs.
 
-    ``pairs`` has one row per LAN and network with a connection in any state. Returns
-    ``lan_ix_id``, ``members`` (networks for which that column, over the summed
-    ``measures``, is true), the measures, and ``empty_lans``: LANs without any
-    connection. An exchange whose LANs carry only down connections has neither. Rows
-    are summed per exchange and network first, so a network on several LANs of an
-    exchange counts once.
+    Returns ``lan_ix_id``, ``members`` (networks with a connection for which ``live`` is
+    true; unknown networks count as one), the ``measures`` over the connections, and
+    ``empty_lans``: LANs without any connection. An exchange whose LANs carry only down
+    connections has neither.
+
+    Connections take their exchange from the few LANs where they are read. Measures are
+    summed there, and of the connections themselves only the distinct pairs of exchange and
+    network are shuffled, once.
     """
     lans = ix_lans.where("ix_id is not null").select("ixlan_id", F.col("ix_id").alias("lan_ix_id"))
-    per_member = (
-        lans.join(pairs.withColumn("used", F.lit(True)), "ixlan_id", "left")
-        .groupBy("lan_ix_id", "net_id")
-        .agg(F.count_if(F.col("used").isNull()).alias("empty_lans"), *measures)
+    unnamed = F.count_if(F.col("ixlan_id").isNull())
+    numbers = lans.groupBy("lan_ix_id").agg((F.count_distinct("ixlan_id") + unnamed).alias("lans"))
+    unknown = F.max(F.when(live & F.col("net_id").isNull(), 1).otherwise(0))
+    used = (
+        connections.join(lans, "ixlan_id")
+        .groupBy("lan_ix_id")
+        .agg(
+            (F.count_distinct(F.when(live, F.col("net_id"))) + unknown).alias("members"),
+            F.count_distinct("ixlan_id").alias("used_lans"),
+            *measures,
+        )
     )
-    return per_member.groupBy("lan_ix_id").agg(F.count_if(members).alias("members"), F.sum("empty_lans").alias("empty_lans"), *measures)
+    empty = F.col("lans") - F.coalesce("used_lans", F.lit(0))
+    return numbers.join(used, "lan_ix_id", "left").withColumn("empty_lans", empty).drop("lans", "used_lans")
 
 
 def _kept_by_lans(live: str) -> Column:
@@ -192,7 +202,8 @@ def mart_ix_traffic_linked(internet_exchanges: DataFrame, ix_lans: DataFrame, co
     unknown exchanges, count nowhere.
     """
     ixs = stg_internet_exchanges(internet_exchanges)
-    measured = per_exchange(ix_lans, rollups.lan_network_rollup(connections), F.col("live_connections") > 0, rollups.merge_measures())
+    live = F.col("operational") == F.lit(True)
+    measured = per_exchange(ix_lans, connections, live, rollups.live_measures(live))
     joined = ixs.join(measured, ixs.ix_id == measured.lan_ix_id, "left").where(_kept_by_lans("live_connections"))
     return joined.select(*_ix_mart_columns("members"))
 
@@ -417,11 +428,8 @@ def view_ix_traffic_summary(internet_exchanges: DataFrame, ix_lans: DataFrame, c
     """
     live = F.coalesce(F.col("operational"), F.lit(True))
     speed = F.when(live, F.col("speed"))
-    pairs = connections.groupBy("ixlan_id", "net_id").agg(
-        F.count_if(live).alias("connections"), F.sum(speed).alias("speed_sum"), F.count(speed).alias("speed_count")
-    )
-    sums = [F.sum(name).alias(name) for name in ("connections", "speed_sum", "speed_count")]
-    measured = per_exchange(ix_lans, pairs, F.col("connections") > 0, sums)
+    sums = [F.count_if(live).alias("connections"), F.sum(speed).alias("speed_sum"), F.count(speed).alias("speed_count")]
+    measured = per_exchange(ix_lans, connections, live, sums)
     ixs = internet_exchanges.select("ix_id", F.col("name").alias("ix_name"), "city", "country")
     joined = ixs.join(measured, ixs.ix_id == measured.lan_ix_id, "left").where(_kept_by_lans("connections"))
     return joined.select(

@@ -1,9 +1,8 @@
 """Per-key rollups of connections that the marts share.
 
 Connections are by far the largest table, with one LAN holding about a tenth of all
-rows and one network a few percent. Reducing them to one row per network (or per
-LAN and network) first keeps every later join small: each rollup is a hash
-aggregate with a map-side partial step, so hot keys are combined before the
+rows and one network a few percent. Reducing them to one row per network first
+keeps every later join small: each rollup is a hash aggregate with a map-side partial step, so hot keys are combined before the
 shuffle instead of being sent whole to one task.
 """
 
@@ -56,40 +55,3 @@ def network_rollup(connections: DataFrame, **more: Column) -> DataFrame:
         *live_measures(live),
         *[value.alias(name) for name, value in more.items()],
     )
-
-
-def lan_network_rollup(connections: DataFrame) -> DataFrame:
-    """One row per (``ixlan_id``, ``net_id``) with a connection in any state, and the live ones' measures.
-
-    Grouping on both keys spreads a hot LAN over many tasks; the partial aggregate
-    runs before the shuffle.
-    """
-    return connections.groupBy("ixlan_id", "net_id").agg(*live_measures(_live()))
-
-
-ADDITIVE = [
-    "live_connections",
-    "live_bandwidth",
-    "rs_connections",
-    "dual_stack",
-    "ipv4_only",
-    "ipv6_only",
-    "c100g",
-    "c10g",
-    "c1g",
-]
-
-
-def merge_measures(weight: Column | None = None) -> list[Column]:
-    """Re-aggregate rollup rows: sum the additive measures, min/max the times.
-
-    ``weight`` multiplies each additive measure, for joins that repeat a rollup row
-    (a facility pair stored twice counts its connections twice).
-    """
-    out = []
-    for name in ADDITIVE:
-        value = F.col(name) if weight is None else F.col(name) * weight
-        out.append(F.sum(value).alias(name))
-    out.append(F.max("last_added").alias("last_added"))
-    out.append(F.min("first_added").alias("first_added"))
-    return out

@@ -94,12 +94,22 @@ def _pick(mapped: DataFrame, key: str, highest: bool = True) -> DataFrame:
     return mapped.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
-def _with_rows(stored: DataFrame, new: DataFrame, schema) -> DataFrame:
+def with_rows(stored: DataFrame, new: DataFrame, schema) -> DataFrame:
     """``stored`` and the ``new`` rows, with the columns of ``schema``."""
     typed = new.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return stored.select(*schema.fieldNames()).unionByName(typed)
 
 
+def with_audit_times(stored: DataFrame, winners: DataFrame, key: str, load_ts: Column) -> DataFrame:
+    """The winners with the audit times of the stored rows with their keys; new keys get ``load_ts`` for both."""
+    keys = winners.select(key)
+    times = stored.join(keys, key, "left_semi").select(key, "created_at", "updated_at", F.lit(True).alias("was_stored"))
+    changed = winners.drop("created_at", "updated_at").join(times, key, "left")
+    for name in ("created_at", "updated_at"):
+        changed = changed.withColumn(name, F.when(F.col("was_stored"), F.col(name)).otherwise(load_ts))
+    return changed
+
+
 def merge_upsert(stored: DataFrame, winners: DataFrame, schema, load_ts: Column) -> DataFrame:
     """Stored rows with the winners applied: insert new keys, overwrite every payload column of old ones.
 
@@ -109,12 +119,8 @@ def merge_upsert(stored: DataFrame, winners: DataFrame, schema, load_ts: Column)
     files and moves none of its rows.
     """
     key = schema.fieldNames()[0]
-    keys = winners.select(key)
-    times = stored.join(keys, key, "left_semi").select(key, "created_at", "updated_at", F.lit(True).alias("was_stored"))
-    changed = winners.drop("created_at", "updated_at").join(times, key, "left")
-    for name in ("created_at", "updated_at"):
-        changed = changed.withColumn(name, F.when(F.col("was_stored"), F.col(name)).otherwise(load_ts))
-    return _with_rows(stored.join(keys, key, "left_anti"), changed, schema)
+    changed = with_audit_times(stored, winners, key, load_ts)
+    return with_rows(stored.join(winners.select(key), key, "left_anti"), changed, schema)
 
 
 def _mapped(checked: DataFrame, columns: list[tuple[str, Column]]) -> DataFrame:
@@ -215,7 +221,7 @@ def load_facilities(records: DataFrame, stored: DataFrame, load_ts: Column) -> L
 
     def merge(new: DataFrame) -> DataFrame:
         new = new.withColumns({"created_at": load_ts, "updated_at": load_ts})
-        return _with_rows(stored, new, schemas.ASSET_FACILITIES)
+        return with_rows(stored, new, schemas.ASSET_FACILITIES)
 
     return LoadResult(winners, _rejects(checked, "fac"), merge)
 
@@ -376,7 +382,7 @@ def load_facility_links(
         known = stored.join(pairs.select("facility_id", "network_id"), ["facility_id", "network_id"], "left_semi")
         fresh = pairs.join(known.select("facility_id", "network_id"), ["facility_id", "network_id"], "left_anti")
         fresh = with_link_ids(fresh, stored).withColumn("created_at", load_ts)
-        return _with_rows(stored, fresh, schemas.FACILITY_NETWORK_MAP)
+        return with_rows(stored, fresh, schemas.FACILITY_NETWORK_MAP)
 
     return LoadResult(first.select("facility_id", "network_id", "seq"), _rejects(checked, "netfac"), merge)
 

@@ -63,7 +63,8 @@ class KeyedTable:
         rows.withColumn(_BUCKET, self._bucket()).write.partitionBy(_BUCKET).parquet(folder)
         return {folder: list(buckets)}
 
-    def _read(self, spark: SparkSession, buckets: list[int] | None) -> DataFrame:
+    def _read(self, spark: SparkSession, buckets: list[int] | None, columns: tuple[Column | str, ...] = ()) -> DataFrame:
+        columns = columns or tuple(_struct(self.schema).fieldNames())
         parts = []
         for folder, own in self.base.items():
             wanted = own if buckets is None else sorted(set(own) & set(buckets))
@@ -75,17 +76,25 @@ class KeyedTable:
             rows = rows if buckets is None else rows.where(self._bucket().isin(buckets))
             parts.append(rows.withColumn(_VERSION, F.lit(version)))
         if not parts:
-            return spark.createDataFrame([], _struct(self.schema))
-        rows = reduce(DataFrame.unionByName, parts)
+            return spark.createDataFrame([], _struct(self.schema)).select(*columns)
+        rows = reduce(DataFrame.unionByName, [part.select(*columns, _VERSION) for part in parts])
         if not self.changes:
             return rows.drop(_VERSION)
         latest = self.changed_keys(spark).groupBy(*self.key).agg(F.max(_VERSION).alias(_LATEST))
         current = F.col(_LATEST).isNull() | (F.col(_VERSION) >= F.col(_LATEST))
-        return rows.join(latest, list(self.key), "left").where(current).select(*_struct(self.schema).fieldNames())
+        return rows.join(latest, list(self.key), "left").where(current).select(*rows.drop(_VERSION).columns)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of this version."""
-        return self._read(spark, None)
+    def read(self, spark: SparkSession, *columns: Column | str) -> DataFrame:
+        """The rows of this version, or only ``columns`` of them.
+
+        Such columns must include the key. They are computed before changes are merged in,
+        so that short ones make little data to shuffle.
+        """
+        return self._read(spark, None, columns)
+
+    def last_change(self, spark: SparkSession) -> DataFrame:
+        """The rows that the last change gave."""
+        return spark.read.schema(_struct(self.schema)).parquet(f"{self.changes[-1]}/rows")
 
     def changed_keys(self, spark: SparkSession) -> DataFrame:
         """Keys of all changes not folded in yet, with the number of the change."""

@@ -184,19 +184,18 @@ class BatchState:
 # --- connections --------------------------------------------------------------------------
 
 
-def _connection_rows_for(
-    keys: DataFrame, records: DataFrame, stored: DataFrame, networks: DataFrame, lans: DataFrame, load_ts: Column
-) -> DataFrame:
-    """Final connection rows of the keys in ``keys`` (column ``netixlan_id``) from the current records."""
-    relevant = records.filter(F.col("endpoint") == "netixlan").join(
-        keys.select(F.col("netixlan_id").alias("record_id")), "record_id", "left_semi"
-    )
-    checked = loads.connection_checks(relevant, networks, lans)
+def _connection_winners(records: DataFrame, networks: DataFrame, lans: DataFrame) -> DataFrame:
+    """The record that counts for each connection: the admitted one with the highest ``seq``."""
+    checked = loads.connection_checks(records, networks, lans)
     mapped = checked.filter(F.col("reason").isNull()).select("seq", *[c.alias(n) for n, c in loads.connection_columns()])
     w = Window.partitionBy("netixlan_id").orderBy(F.col("seq").desc())
-    winners = mapped.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
-    base = stored.join(keys, "netixlan_id", "left_semi")
-    return loads.merge_upsert(base, winners, schemas.NETWORK_IXLAN_CONNECTIONS, load_ts)
+    return mapped.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+
+
+def _mart_columns() -> list[Column | str]:
+    """The columns of a connection that the exchange mart needs. It asks only whether a port has an address, not for its text."""
+    present = [F.when(F.col(name).isNotNull(), F.lit("")).alias(name) for name in ("ipaddr4", "ipaddr6")]
+    return ["netixlan_id", "net_id", "ixlan_id", "speed", "is_rs_peer", "operational", "created_at", *present]
 
 
 @dataclass
@@ -217,22 +216,35 @@ class ConnectionStreamConfig:
 
 
 def connection_batch_function(state: BatchState, cfg: ConnectionStreamConfig, with_mart: bool = False) -> Callable:
-    """The ``foreachBatch`` function that keeps the connection table (and optionally the exchange mart) current."""
+    """The ``foreachBatch`` function that keeps the connection table (and optionally the exchange mart) current.
+
+    The stored table can be far larger than a batch, so whole rows of it are read again only
+    for connections that lost their last admitted record. The first batch makes the mart, later
+    ones recompute the exchanges whose connections they change.
+    """
     spark = state.spark
     ts = ntz_literal(cfg.load_ts)
     page = ["endpoint", "skip"]
 
     def create(folder: str) -> dict[str, KeyedTable]:
-        tables = {
+        return {
             "pages": KeyedTable.create(_empty_pages(spark), f"{folder}/pages", page),
             "records": KeyedTable.create(_empty_records(spark), f"{folder}/records", page),
             "rejects": KeyedTable.create(_empty_rejects(spark), f"{folder}/rejects", page),
             "connections": KeyedTable.create(cfg.stored_connections, f"{folder}/connections", ["netixlan_id"]),
         }
-        if with_mart:
-            mart = marts.mart_ix_traffic_linked(cfg.internet_exchanges, cfg.mart_lans, cfg.stored_connections)
-            tables["mart"] = KeyedTable.create(mart.select(*marts.IX_MART_COLUMNS), f"{folder}/mart", ["ix_id"])
-        return tables
+
+    def new_mart(old: KeyedTable, connections: KeyedTable, keys: DataFrame, mart: KeyedTable | None) -> KeyedTable:
+        ports = connections.read(spark, *_mart_columns())
+        if mart is None:
+            whole = marts.mart_ix_traffic_linked(cfg.internet_exchanges, cfg.mart_lans, ports)
+            return KeyedTable.create(whole.select(*marts.IX_MART_COLUMNS), f"{state.root}/tables/mart", ["ix_id"])
+        left = old.read(spark, "netixlan_id", "ixlan_id").join(keys, "netixlan_id", "left_semi")
+        lans = left.select("ixlan_id").unionByName(connections.last_change(spark).select("ixlan_id")).distinct()
+        moved = cfg.mart_lans.join(lans, "ixlan_id", "left_semi").select("ix_id").distinct()
+        own_lans = cfg.mart_lans.join(moved, "ix_id", "left_semi")
+        exchanges = cfg.internet_exchanges.join(moved, "ix_id", "left_semi")
+        return mart.changed(moved, marts.mart_ix_traffic_linked(exchanges, own_lans, ports))
 
     def process(batch_rows: DataFrame, batch_id: int) -> None:
         if state.committed(batch_id):
@@ -240,31 +252,28 @@ def connection_batch_function(state: BatchState, cfg: ConnectionStreamConfig, wi
         tables = state.tables_before(batch_id, create)
         if len(tables["pages"].changes) >= COMPACT_AFTER:
             tables = {name: table.compacted(spark) for name, table in tables.items()}
-        old = {name: table.read(spark) for name, table in tables.items()}
         work = state.store(batch_id)
+        seen, connections = tables["records"].read(spark), tables["connections"]
 
-        changed = work.write("changed", changed_pages(batch_rows, old["pages"], ["netixlan"]))
-        added = work.write("added", _records_of(changed))
-        removed = old["records"].join(changed.select(page), page, "left_semi")
-        ids = removed.select("record_id").unionByName(added.select("record_id")).where("record_id is not null")
-        touched = work.write("touched", ids.select(F.col("record_id").alias("netixlan_id")).distinct())
-
+        changed = work.write("changed", changed_pages(batch_rows, tables["pages"].read(spark), ["netixlan"]))
         tables["pages"] = tables["pages"].changed(changed, changed)
-        tables["records"] = tables["records"].changed(changed, added)
+        tables["records"] = tables["records"].changed(changed, _records_of(changed))
+        added = tables["records"].last_change(spark)
         tables["rejects"] = tables["rejects"].changed(changed, _connection_rejects(added, cfg.networks, cfg.ix_lans))
-        records = tables["records"].read(spark)
-        fresh = _connection_rows_for(touched, records, cfg.stored_connections, cfg.networks, cfg.ix_lans, ts)
-        tables["connections"] = tables["connections"].changed(touched, fresh)
+
+        removed = seen.join(changed.select(page), page, "left_semi").select("record_id").where("record_id is not null")
+        touched = removed.unionByName(added.select("record_id")).distinct()
+        others = seen.join(changed.select(page), page, "left_anti").join(touched, "record_id", "left_semi")
+        winners = work.write("winners", _connection_winners(added.unionByName(others), cfg.networks, cfg.ix_lans))
+        gone = removed.select(F.col("record_id").alias("netixlan_id")).distinct()
+        gone = work.write("gone", gone.join(winners, "netixlan_id", "left_anti"))
+        restored = cfg.stored_connections.join(gone, "netixlan_id", "left_semi")
+        fresh = loads.with_audit_times(cfg.stored_connections, winners, "netixlan_id", ts)
+        keys = winners.select("netixlan_id").unionByName(gone)
+        tables["connections"] = connections.changed(keys, loads.with_rows(restored, fresh, schemas.NETWORK_IXLAN_CONNECTIONS))
 
         if with_mart:
-            connections = tables["connections"].read(spark)
-            lans = [c.join(touched, "netixlan_id", "left_semi").select("ixlan_id") for c in (old["connections"], connections)]
-            moved = cfg.mart_lans.join(lans[0].unionByName(lans[1]).distinct(), "ixlan_id", "left_semi").select("ix_id").distinct()
-            own_lans = cfg.mart_lans.join(moved, "ix_id", "left_semi")
-            recomputed = marts.mart_ix_traffic_linked(
-                cfg.internet_exchanges.join(moved, "ix_id", "left_semi"), own_lans, connections.join(own_lans, "ixlan_id", "left_semi")
-            )
-            tables["mart"] = tables["mart"].changed(moved, recomputed)
+            tables["mart"] = new_mart(connections, tables["connections"], keys, tables.get("mart"))
         state.save_tables(batch_id, tables)
         state.commit(batch_id)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from peerlens.sinks.keyed_table import KeyedTable
 
 SCHEMA = "id long, part int, name string"
@@ -64,3 +66,11 @@ def test_new_tables_are_written_without_moving_rows(spark, tmp_path):
     table = KeyedTable.create(rows, str(tmp_path / "table"), ["id"], buckets=4)
     assert len(list(tmp_path.rglob("*.parquet"))) == 2 * 4
     assert sorted(r.id for r in table.read(spark).collect()) == list(range(1000))
+
+
+def test_chosen_columns_are_read_with_changes_merged_in(spark, tmp_path):
+    table = KeyedTable.create(spark.createDataFrame([(1, 1, "one"), (2, 1, "two")], SCHEMA), str(tmp_path), ["id"], buckets=4)
+    changed = table.changed(spark.createDataFrame([(2,), (3,)], "id long"), spark.createDataFrame([(3, 1, "three")], SCHEMA))
+    found = changed.read(spark, "id", F.length("name").alias("size"))
+    assert found.columns == ["id", "size"] and sorted(tuple(r) for r in found.collect()) == [(1, 3), (3, 5)]
+    assert [tuple(r) for r in changed.last_change(spark).collect()] == [(3, 1, "three")]

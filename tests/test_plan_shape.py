@@ -65,3 +65,11 @@ def test_partner_search_sends_members_as_lists(spark):
 def test_exchange_pairs_are_counted_where_their_exchange_is(spark):
     plan = jobs.shared_exchange_pairs(spark, f"{data_dir()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(ix_a" in plan and not re.search(r"hashpartitioning\(ix_a#\w+, ix_b", plan)
+
+
+@pytest.mark.parametrize("name", ["ix_mart_linked", "view_ix_traffic_summary"])
+def test_exchange_marts_shuffle_connections_once(spark, name):
+    source = f"{data_dir()}/sf0.001"
+    df = jobs.ix_mart_linked(read_raw_tables(spark, source)) if name == "ix_mart_linked" else jobs.view_ix_traffic_summary(spark, source)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\((ixlan_id|net_id)#", plan)

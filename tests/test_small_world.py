@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from peerlens import schemas
 from peerlens.operators import market_counts, marts
@@ -118,3 +119,17 @@ def test_facility_mart(world):
     assert (seven["total_bandwidth_mbps"], seven["avg_networks_per_org"], seven["avg_connections_per_network"]) == (100000, 2.0, 1.0)
     one = got[1]
     assert (one["networks_present"], one["avg_networks_per_org"], one["avg_connections_per_network"]) == (0, 0.0, 0.0)
+
+
+def test_exchange_members_with_odd_rows(spark):
+    """A network on two LANs counts once, unknown ones together as one; a LAN without ports keeps its exchange."""
+    lans = [(11, 1), (12, 1), (21, 2), (31, 3), (32, 3), (None, 4), (41, 4), (99, None)]
+    ports = [(11, 5, True), (12, 5, True), (12, None, True), (11, None, True), (11, 6, False), (21, 5, False), (31, 5, None), (41, 5, False), (99, 7, True), (None, 7, True)]
+    found = marts.per_exchange(
+        spark.createDataFrame(lans, "ixlan_id long, ix_id long"),
+        spark.createDataFrame(ports, "ixlan_id long, net_id long, live boolean"),
+        F.col("live"),
+        [F.count_if("live").alias("ports")],
+    )
+    rows = {r.lan_ix_id: (r.members, r.ports, r.empty_lans) for r in found.collect()}
+    assert rows == {1: (2, 4, 0), 2: (0, 0, 0), 3: (0, 0, 1), 4: (0, 0, 1)}

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import tempfile
 
 import pandas as pd
 import pytest
 
 from conftest import assert_same_rows, data_dir
-from peerlens import jobs
+from peerlens import jobs, schemas
 from peerlens.operators import marts
 from peerlens.plans import load_reports, refresh
 from peerlens.streaming import page_stream
@@ -112,3 +114,28 @@ def test_connection_stream_quarantine_equals_batch_rejects(spark, folder, shuffl
     loaded, _, _ = jobs._refresh_run(spark, folder, ["network_ixlan_connections"])
     expected = loaded.rejects["network_ixlan_connections"].select("seq", "reason").toPandas()
     assert_same_rows(got, expected)
+
+
+def test_a_withdrawn_record_gives_the_stored_connection_back(spark, tmp_path):
+    time = dt.datetime(2024, 1, 1)
+    ports = [(1, 5, 11, "198.18.0.1", None, 1000, 0, False, "", True, time, time), (2, 6, 12, None, None, 1000, 0, False, "", True, time, time)]
+    stored = spark.createDataFrame(ports, schemas.NETWORK_IXLAN_CONNECTIONS)
+    lans = spark.createDataFrame([(11, 1), (12, 2)], "ixlan_id long, ix_id long")
+    exchanges = spark.createDataFrame([(i, f"IX {i}", "", "DE", "Europe", "", "", "", time, time) for i in (1, 2)], schemas.INTERNET_EXCHANGES)
+    networks = spark.createDataFrame([(5,), (6,)], "network_id long")
+    cfg = page_stream.ConnectionStreamConfig(stored, networks, lans, time, internet_exchanges=exchanges, mart_lans=lans)
+    state = page_stream.BatchState(spark, f"{tmp_path}/state")
+    process = page_stream.connection_batch_function(state, cfg, with_mart=True)
+
+    def batch(number: int, *records: dict) -> list[tuple]:
+        page = (number, "netixlan", 0, 50, time + dt.timedelta(hours=number), 200, json.dumps({"data": records}))
+        process(spark.createDataFrame([page], schemas.API_PAGES), number)
+        connections = page_stream.final_table(state, "connections", stored)
+        mart = page_stream.final_table(state, "mart", stored)
+        assert_same_rows(mart, marts.mart_ix_traffic_linked(exchanges, lans, connections).toPandas())
+        return sorted((r.netixlan_id, r.ixlan_id, r.speed) for r in connections.collect())
+
+    moved = {"id": 1, "net_id": 5, "ixlan_id": 12, "speed": 10000}
+    assert batch(1, moved, {**moved, "id": 3}) == [(1, 12, 10000), (2, 12, 1000), (3, 12, 10000)]
+    assert "mart" not in page_stream.BatchState(spark, f"{state.root}/seed").tables(0)  # made once, by the first batch
+    assert batch(2, {**moved, "id": 2, "speed": 5}) == [(1, 11, 1000), (2, 12, 1000)]
